@@ -17,6 +17,7 @@ from domuscope.ml import partials
 from domuscope.runtime import checkpoint, ship_package
 
 BLOCK_ROWS = 16_384
+_SAMPLE_ROWS = 16_384
 _BLOCKS_PER_PARTITION = 64
 _MERGED_AT_ONCE = 32
 _MAX_PENDING_CHANGES = 10
@@ -80,6 +81,7 @@ class TrainingBlocks:
         self.labels, distinct_rows = _inspect(numbers, label)
         blocks = max(1, math.ceil(distinct_rows / block_rows))
         self.partitions = min(blocks, max(self.cores, math.ceil(blocks / _BLOCKS_PER_PARTITION)))
+        self._sample_blocks = math.ceil(_SAMPLE_ROWS / block_rows)
         key = F.xxhash64(*names)
         packed = (
             numbers.groupBy(*names)
@@ -100,9 +102,10 @@ class TrainingBlocks:
         self._frame.unpersist()
 
     def sample(self) -> Block:
-        """One block: a uniform sample of the distinct rows, and always the same one."""
-        first = self._frame.where(F.col("key") == 0)
-        return next(_read(self._pending, first.toArrow().to_batches()))
+        """The first blocks: a bounded, uniform sample of the distinct rows, always the same one."""
+        first = self._frame.where(F.col("key") < self._sample_blocks)
+        rows = Block.joined(list(_read(self._pending, first.toArrow().to_batches())))
+        return rows.take(np.argsort(rows.keys))
 
     def change(self, change: Callable[[Block], Block], now: bool = False) -> None:
         """Apply ``change`` to every block from here on.

@@ -193,7 +193,7 @@ class BestCut:
             cell = bins * np.intp(nodes) + node_of_row
             result[0, start:end] = np.bincount(cell, rows.weights, end - start)
             result[1, start:end] = np.bincount(cell, sums, end - start)
-        return result.reshape(2, -1, nodes)
+        return result.reshape(2, self._offsets[-1], nodes)
 
     def choose(self, histograms: np.ndarray, nodes: Nodes) -> Splits:
         every = np.arange(len(nodes.numbers))

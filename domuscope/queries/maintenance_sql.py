@@ -32,7 +32,7 @@ INDICATOR_EDITION = f"""(
             AS fields
         FROM indicator_csv)
     WHERE len(fields) = 9 AND code_commune IS NOT NULL
-    QUALIFY line_no = max(line_no) OVER (PARTITION BY code_commune))"""
+    QUALIFY row_number() OVER (PARTITION BY code_commune ORDER BY line_no DESC) = 1)"""
 
 MERGED_INDICATORS = f"""
     WITH stored AS {FILLED_INDICATORS}, edition AS {INDICATOR_EDITION}

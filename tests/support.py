@@ -63,7 +63,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(range(table.num_columns), key=lambda at: table.field(at).type == pa.float64())
 
     def order(row: tuple) -> list:
-        return [(row[at] is None, _coarse(row[at])) for at in exact_first]
+        coarse = [(row[at] is None, _coarse(row[at])) for at in exact_first]
+        return [*coarse, *[value for value in row if isinstance(value, float)]]
 
     return sorted(zip(*[column.to_pylist() for column in table.columns]), key=order)
 
