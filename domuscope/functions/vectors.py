@@ -1,10 +1,11 @@
 """Handing rows of numbers to NumPy, one Arrow batch at a time."""
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domuscope.runtime import ship_package
@@ -12,7 +13,12 @@ from domuscope.runtime import ship_package
 
 def vector(names: Sequence[str]) -> Column:
     """The named columns as one array of doubles."""
-    return F.array(*[F.col(name).cast("double") for name in names])
+    return F.array(*names).cast("array<double>")
+
+
+def is_complete(names: Sequence[str]) -> Column:
+    """Whether all the named columns hold finite numbers; null if one of them is null."""
+    return F.expr(" + ".join(f"abs(double(`{name}`))" for name in names)) < math.inf
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -22,6 +28,14 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def sample_vectors(rows: DataFrame, names: Sequence[str], size: int, distinct: int) -> np.ndarray:
+    """A matrix of at most ``size`` of the roughly ``distinct`` different rows, chosen by their hash."""
+    draw = F.xxhash64(*names)
+    last_draw = min(int((2 * size / distinct - 0.5) * 2**64), 2**63 - 1)
+    drawn = rows.select(*names).where(draw <= last_draw).distinct().orderBy(draw).limit(size)
+    return np.column_stack([column.to_numpy() for column in drawn.toArrow().columns]).astype(float)
+
+
 def apply_to_vectors(
     function: Callable[[np.ndarray], np.ndarray], names: Sequence[str], kind: str = "double"
 ) -> Column:

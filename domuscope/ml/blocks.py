@@ -3,7 +3,7 @@
 import functools
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 from typing import Any, Self
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domuscope.functions.statistics import stable_mean
-from domuscope.functions.vectors import as_matrix, vector
+from domuscope.functions.vectors import as_matrix, is_complete, sample_vectors, vector
 from domuscope.ml import partials
 from domuscope.runtime import checkpoint, ship_package
 
@@ -52,6 +52,10 @@ class Block:
         return Block(*[np.concatenate(arrays, axis=-1) for arrays in parts])
 
 
+Encoding = Callable[[np.ndarray], np.ndarray]
+Change = Callable[[Block], Block]
+
+
 @dataclass(frozen=True)
 class LabelSummary:
     """The number of training rows, and the mean and range of their labels."""
@@ -62,38 +66,65 @@ class LabelSummary:
     high: float | None
 
 
-class TrainingBlocks:
-    """The rows of one fit, as cached blocks spread over the cluster. Use it in a ``with`` block.
+class TrainingSet:
+    """The rows of one fit: the summary of their labels, a sample of them, and their blocks.
+
+    Equal rows become one weighted row before any shuffle, and a row's block follows from its content.
+    Blocks are therefore of even size however skewed the rows are, and come out the same whatever the
+    input's order and partitioning, and whichever tasks are retried.
 
-    Equal rows become one weighted row before the shuffle, and a row's block follows from its
-    content. Blocks are therefore of even size however skewed the rows are, and come out the same
-    whatever the input's order and partitioning, and whichever tasks are retried.
+    Raises:
+        ValueError: A row lacks a feature or its label.
     """
 
-    def __init__(
-        self, rows: DataFrame, features: Sequence[str], label: str, block_rows: int = BLOCK_ROWS
-    ):
-        self.spark = rows.sparkSession
-        self.cores = self.spark.sparkContext.defaultParallelism
-        ship_package(self.spark)
-        names = [*features, label]
-        numbers = rows.select([F.col(name).cast("double") for name in names])
-        self.labels, distinct_rows = _inspect(numbers, label)
-        blocks = max(1, math.ceil(distinct_rows / block_rows))
-        self.partitions = min(blocks, max(self.cores, math.ceil(blocks / _BLOCKS_PER_PARTITION)))
-        self._sample_blocks = math.ceil(_SAMPLE_ROWS / block_rows)
-        key = F.xxhash64(*names)
+    def __init__(self, rows: DataFrame, features: Sequence[str], label: str):
+        self._names = names = [*features, label]
+        self._rows = rows.select([F.col(name).cast("double") for name in names])
+        *summary, complete, self._distinct = self._rows.agg(
+            F.count("*"),
+            stable_mean(F.col(label)),
+            F.min(label),
+            F.max(label),
+            F.count_if(is_complete(names)),
+            F.approx_count_distinct(F.xxhash64(*names)),
+        ).first()
+        self.labels = LabelSummary(*summary)
+        if complete < self.labels.count:
+            raise ValueError(f"{self.labels.count - complete} training rows lack a value; fill them first")
+
+    def sample(self, size: int = _SAMPLE_ROWS) -> np.ndarray:
+        """Up to ``size`` distinct rows, always the same ones, with the label last."""
+        return sample_vectors(self._rows, self._names, size, self._distinct)
+
+    def blocks(self, encode: Encoding, block_rows: int = BLOCK_ROWS) -> "TrainingBlocks":
+        """Pack all rows, with their features as ``encode`` gives them. Use it in a ``with`` block."""
+        spark, names = self._rows.sparkSession, self._names
+        ship_package(spark)
+        count = max(1, math.ceil(self._distinct / block_rows))
+        cores = spark.sparkContext.defaultParallelism
+        partitions = min(count, max(cores, math.ceil(count / _BLOCKS_PER_PARTITION)))
         packed = (
-            numbers.groupBy(*names)
+            self._rows.groupBy(names)
             .agg(F.count("*").alias("_copies"))
-            .select(vector(names).alias("row"), "_copies", key.alias("key"))
-            .withColumn("block", F.pmod("key", F.lit(blocks)).cast("int"))
-            .repartitionById(self.partitions, "block")
+            .select(F.array(names).alias("row"), "_copies", F.xxhash64(*names).alias("key"))
+            .withColumn("block", F.pmod("key", F.lit(count)).cast("int"))
+            .repartitionById(partitions, "block")
             .groupBy("block")
-            .applyInArrow(lambda block: _pack(block, len(names)), partials.SCHEMA)
+            .applyInArrow(lambda rows: _pack(rows, len(names), encode), partials.SCHEMA)
         )
-        self._frame = checkpoint(packed).persist()
-        self._pending: tuple[Callable[[Block], Block], ...] = ()
+        return TrainingBlocks(checkpoint(packed).persist(), partitions, self.labels.count)
+
+
+class TrainingBlocks:
+    """Cached blocks of ``count`` rows in all, backed by a checkpoint that outlives any executor."""
+
+    def __init__(self, frame: DataFrame, partitions: int, count: int):
+        self.spark = frame.sparkSession
+        self.cores = self.spark.sparkContext.defaultParallelism
+        self.partitions = partitions
+        self.count = count
+        self._frame = frame
+        self._pending: tuple[Change, ...] = ()
 
     def __enter__(self) -> Self:
         return self
@@ -101,20 +132,14 @@ class TrainingBlocks:
     def __exit__(self, *error: object) -> None:
         self._frame.unpersist()
 
-    def sample(self) -> Block:
-        """The first blocks: a bounded, uniform sample of the distinct rows, always the same one."""
-        first = self._frame.where(F.col("key") < self._sample_blocks)
-        rows = Block.joined(list(_read(self._pending, first.toArrow().to_batches())))
-        return rows.take(np.argsort(rows.keys))
-
-    def change(self, change: Callable[[Block], Block], now: bool = False) -> None:
+    def change(self, change: Change) -> None:
         """Apply ``change`` to every block from here on.
 
-        Unless it is wanted ``now``, a change is replayed in each pass until several have gathered,
-        which is cheaper than rewriting all blocks each time.
+        A change is replayed in each pass until several have gathered, which is cheaper than rewriting
+        all blocks each time.
         """
         self._pending += (change,)
-        if now or len(self._pending) >= _MAX_PENDING_CHANGES:
+        if len(self._pending) >= _MAX_PENDING_CHANGES:
             pending, outdated = self._pending, self._frame
 
             def changed(batches: partials.Batches) -> partials.Keyed:
@@ -125,12 +150,11 @@ class TrainingBlocks:
             outdated.unpersist()
 
     def emit(self, task: Callable[[Block], partials.Keyed]) -> DataFrame:
-        """The keyed values that ``task`` makes of each partition's rows, of which there are at
-        most about a million."""
+        """The keyed values that ``task`` makes of each partition, which has at most 64 blocks."""
         pending = self._pending
 
         def on_partition(batches: partials.Batches) -> partials.Keyed:
-            blocks = list(_read(pending, batches))
+            blocks = [_apply(pending, block) for _, block in partials.decode(batches)]
             return task(Block.joined(blocks)) if blocks else ()
 
         return partials.emit(self._frame, on_partition)
@@ -158,41 +182,15 @@ class TrainingBlocks:
         return partials.merge(parts, combine, max(lanes, self.cores), lanes)
 
 
-def _inspect(numbers: DataFrame, label: str) -> tuple[LabelSummary, int]:
-    """The labels' summary and an estimate of the number of distinct rows."""
-    everything = sum(F.abs(name) for name in numbers.columns)
-    *summary, complete, distinct = numbers.agg(
-        F.count("*"),
-        stable_mean(F.col(label)),
-        F.min(label),
-        F.max(label),
-        F.count_if(everything < math.inf),
-        F.approx_count_distinct(F.xxhash64(*numbers.columns)),
-    ).first()
-    labels = LabelSummary(*summary)
-    if complete < labels.count:
-        raise ValueError(f"{labels.count - complete} training rows lack a value; fill them first")
-    return labels, distinct
-
-
-def _pack(rows: pa.Table, width: int) -> pa.Table:
+def _pack(rows: pa.Table, width: int, encode: Encoding) -> pa.Table:
     rows = rows.sort_by("key")
     values = np.ascontiguousarray(as_matrix(rows["row"], width).T)
     weights, keys = rows["_copies"].to_numpy().astype(float), rows["key"].to_numpy()
-    block = Block(values[:-1], values[-1], weights, keys.view(np.uint64))
+    block = Block(encode(values[:-1]), values[-1], weights, keys.view(np.uint64))
     return pa.Table.from_batches([partials.encode(rows["block"][0].as_py(), block)])
 
 
-def _apply(changes: Sequence[Callable[[Block], Block]], block: Block) -> Block:
+def _apply(changes: Sequence[Change], block: Block) -> Block:
     for change in changes:
         block = change(block)
     return block
-
-
-def _read(changes: Sequence[Callable[[Block], Block]], batches: partials.Batches) -> Iterator[Block]:
-    return (_apply(changes, block) for _, block in partials.decode(batches))
-
-
-def with_features(transform: Callable[[np.ndarray], np.ndarray]) -> Callable[[Block], Block]:
-    """The change that replaces a block's features by their ``transform``."""
-    return lambda block: replace(block, features=transform(block.features))

@@ -5,6 +5,7 @@ only ever pass between the tasks of one running job; nothing is stored in this f
 """
 
 import functools
+import gc
 import itertools
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -14,13 +15,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from domuscope.runtime import ship_package
 
 Batches = Iterable[pa.RecordBatch]
 Keyed = Iterable[tuple[int, Any]]
 
-SCHEMA = "key long, source long, value binary"
+SCHEMA = T.StructType().add("key", T.LongType()).add("source", T.LongType()).add("value", T.BinaryType())
 
 
 def encode(key: int, value: Any) -> pa.RecordBatch:
@@ -38,8 +40,22 @@ def decode(batches: Batches) -> Iterator[tuple[int, Any]]:
 
 def emit(rows: DataFrame, task: Callable[[Batches], Keyed]) -> DataFrame:
     """The keyed values that ``task`` makes of each partition of ``rows``."""
+
+    def run(batches: Batches) -> Batches:
+        _settle_worker()
+        return itertools.starmap(encode, task(batches))
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: itertools.starmap(encode, task(batches)), SCHEMA)
+    return rows.mapInArrow(run, SCHEMA)
+
+
+@functools.cache
+def _settle_worker() -> None:
+    """Exempt the loaded modules from the garbage collection that a worker runs after every task.
+
+    Scanning them takes longer than a boosting pass does.
+    """
+    gc.freeze()
 
 
 def regroup(partials: DataFrame, tasks: int, lanes: int = 1) -> DataFrame:

@@ -1,5 +1,6 @@
 """Random draws keyed by what they are for, so that any task can repeat them."""
 
+import functools
 import math
 
 import numpy as np
@@ -20,16 +21,30 @@ def _poisson_ladder() -> np.ndarray:
 _LADDER = _poisson_ladder()
 
 
-def uniform(*keys: np.ndarray | int) -> np.ndarray:
-    """Numbers strictly between 0 and 1, one per combination of the broadcast ``keys``."""
+def _mix(*keys: np.ndarray | int) -> np.ndarray:
+    """Hash the broadcast ``keys`` with the SplitMix64 generator (Steele, Lea and Flood 2014)."""
     state = np.zeros(1, np.uint64)
     for key in keys:
-        # The SplitMix64 generator (Steele, Lea and Flood 2014).
-        state = state + np.asarray(key).astype(np.uint64) + 0x9E3779B97F4A7C15
+        state = state + 0x9E3779B97F4A7C15 + np.asarray(key).astype(np.uint64, copy=False)
         state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
         state = (state ^ (state >> 27)) * 0x94D049BB133111EB
         state ^= state >> 31
-    return ((state >> 24).astype(np.int64) + 0.5) * 2.0**-40
+    return state
+
+
+def uniform(*keys: np.ndarray | int) -> np.ndarray:
+    """Numbers strictly between 0 and 1, one per combination of the broadcast ``keys``."""
+    return ((_mix(*keys) >> 24).view(np.int64) + 0.5) * 2.0**-40
+
+
+@functools.lru_cache(maxsize=16)
+def _feature_keys(purpose: tuple[int, ...], features: int) -> np.ndarray:
+    return _mix(*purpose, np.arange(features))
+
+
+def uniform_per_feature(purpose: tuple[int, ...], nodes: np.ndarray, features: int) -> np.ndarray:
+    """A node-by-feature matrix of :func:`uniform` numbers."""
+    return uniform(_feature_keys(purpose, features) + nodes.astype(np.uint64)[:, None])
 
 
 def resample(rows: Block, seed: int, tree: int) -> Block:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from domuscope import columns as C
 from domuscope.functions.vectors import apply_to_vectors
 from domuscope.ml.base import Model, Regressor, Storable, Untrained
-from domuscope.ml.blocks import BLOCK_ROWS, LabelSummary, TrainingBlocks, with_features
+from domuscope.ml.blocks import BLOCK_ROWS, LabelSummary, TrainingSet
 from domuscope.ml.trees.growth import SPLITS_SCHEMA, TASK_BYTES, Recipe, grow_trees
 from domuscope.ml.trees.nodes import DEEPEST, Splits, Tree, tree_input
 from domuscope.ml.trees.rules import BestCut, RandomCut, Rule
@@ -123,21 +123,20 @@ class _Forest(Regressor):
     block_rows: int = BLOCK_ROWS
     task_bytes: int = TASK_BYTES
 
-    def _rule(self, blocks: TrainingBlocks) -> Rule:
-        return BestCut.from_sample(blocks.sample(), self.bins)
+    def _rule(self, training: TrainingSet) -> Rule:
+        return BestCut.from_sample(training.sample()[:, :-1], self.bins)
 
     def _fit(self, dataset: DataFrame) -> ForestModel | Untrained:
         if self.trees < 1 or (self.max_depth is not None and self.max_depth < 1):
             raise ValueError("a forest needs at least one tree, of depth 1 or more")
-        with TrainingBlocks(dataset, self.features, self.label, self.block_rows) as blocks:
-            if not blocks.labels.count:
-                return Untrained()
-            rule = self._rule(blocks)
-            blocks.change(with_features(rule.encode), now=True)
-            deepest = DEEPEST if blocks.labels.count <= 1 << _SHARD_DEPTH else _SHARD_DEPTH
-            recipe = Recipe(rule, min(self.max_depth or deepest, deepest), self.bootstrap, self.seed)
+        training = TrainingSet(dataset, self.features, self.label)
+        if not training.labels.count:
+            return Untrained()
+        deepest = DEEPEST if training.labels.count <= 1 << _SHARD_DEPTH else _SHARD_DEPTH
+        recipe = Recipe(self._rule(training), min(self.max_depth or deepest, deepest), self.bootstrap, self.seed)
+        with training.blocks(recipe.rule.encode, self.block_rows) as blocks:
             splits = grow_trees(blocks, recipe, self.trees, self.task_bytes)
-        return ForestModel(self.features, self.trees, blocks.labels, splits)
+        return ForestModel(self.features, self.trees, training.labels, splits)
 
 
 @dataclass(eq=False)
@@ -169,5 +168,5 @@ class ExtraTrees(_Forest):
 
     bootstrap = False
 
-    def _rule(self, blocks: TrainingBlocks) -> Rule:
+    def _rule(self, training: TrainingSet) -> Rule:
         return RandomCut(len(self.features))

@@ -17,7 +17,7 @@ from domuscope.ml import partials
 from domuscope.ml.blocks import Block, TrainingBlocks
 from domuscope.ml.trees.chance import resample
 from domuscope.ml.trees.nodes import ROOT, Splits, Tree
-from domuscope.ml.trees.rules import Nodes, Rule, Runs, Step
+from domuscope.ml.trees.rules import Nodes, Rule, Runs, Step, amounts_of
 from domuscope.runtime import scratch_path
 
 SPLIT_COLUMNS = ("node", "feature", "threshold", "gain", "left_mean", "right_mean")
@@ -67,7 +67,7 @@ def grow_trees(
     blocks: TrainingBlocks, recipe: Recipe, trees: int, task_bytes: int = TASK_BYTES
 ) -> DataFrame:
     """The splits of ``trees`` trees, as a stored table with a row per split."""
-    rule, rows = recipe.rule, blocks.labels.count
+    rule, rows = recipe.rule, blocks.count
     fair_share = max(rows * trees / blocks.cores, _ALWAYS_HANDED_OVER)
     task_rows = min(task_bytes / rule.row_bytes, fair_share)
     folder = scratch_path(blocks.spark, "splits")
@@ -100,14 +100,15 @@ def _grow_crowns(
         nodes = {tree: Nodes(recipe.seed, tree, crown.open) for tree, crown in growing.items()}
         for step in recipe.rule.steps():
             found = _run_step(blocks, recipe, step, tops, nodes)
-            nodes = {tree: nodes[tree]._replace(found=found[tree]) for tree in nodes}
+            nodes = {tree: nodes[tree]._replace(found=found[tree]) for tree in found}
 
         # Moving a node's rows pays only while they weigh less than the measures of its subtree.
         measures = (2.0 ** (recipe.max_depth - depth) - 1) * blocks.partitions
         worth_moving = measures * recipe.rule.node_bytes / recipe.rule.row_bytes
         limit = min(task_rows, max(worth_moving, _ALWAYS_HANDED_OVER))
         for tree, crown in growing.items():
-            splits = nodes[tree].found
+            # A tree drops out if its bootstrap sample is empty.
+            splits = found.get(tree, Splits())
             children, weights = splits.children(), splits.child_weights()
             crown.splits = Splits.joined([crown.splits, splits])
             crown.open = children[weights > limit]
@@ -128,9 +129,11 @@ def _run_step(
     def measure(rows: Block) -> partials.Keyed:
         for tree, (_, _, numbers, found) in nodes.items():
             present, runs = _sort_into(recipe.rows_for(tree, rows), tops[tree], numbers)
-            measured = step.measure(runs, None if found is None else found[..., present])
-            padded = np.full((*measured.shape[:-1], len(numbers)), step.neutral, measured.dtype)
-            padded[..., present] = measured
+            if not len(present):
+                continue
+            measured = step.measure(runs, None if found is None else found[present])
+            padded = np.full((len(numbers), *measured.shape[1:]), step.neutral, measured.dtype)
+            padded[present] = measured
             yield tree, padded
 
     return blocks.total_by_key(
@@ -142,9 +145,9 @@ def _sort_into(rows: Block, top: Tree, leaves: np.ndarray) -> tuple[np.ndarray,
     """Which of ``leaves`` some of the rows reach, and those rows in the order of their leaves."""
     leaf = top.route(rows.features, leaves)
     sizes = np.bincount(leaf, minlength=len(leaves) + 1)[:-1]
-    order = np.argsort(leaf.astype(np.min_scalar_type(len(leaves))), kind="stable")
+    order = np.argsort(leaf.astype(np.min_scalar_type(len(leaves))), kind="stable")[: sizes.sum()]
     present = np.flatnonzero(sizes)
-    return present, Runs(rows.take(order[: sizes.sum()]), sizes[present])
+    return present, Runs(rows.features.take(order, axis=1), amounts_of(rows).take(order), sizes[present])
 
 
 def _finish(
@@ -192,7 +195,7 @@ def _split_rows(recipe: Recipe, tree: int, splits: Splits) -> pa.RecordBatch:
 
 def _grow_subtrees(recipe: Recipe, tree: int, numbers: np.ndarray, runs: Runs) -> Splits:
     """Run the same steps on nodes whose rows are all at hand, until nothing is left to split."""
-    grown, pending = [], [(numbers, runs)]
+    grown, pending = [], [(numbers, runs)] if len(numbers) else []
     while pending:
         numbers, runs = pending.pop()
         nodes = Nodes(recipe.seed, tree, numbers)
@@ -211,23 +214,23 @@ def _open_children(
     continues = is_split & (numbers < 1 << (max_depth - 1))
     if not continues.any():
         return
-    feature, threshold = np.zeros(len(numbers), np.intp), np.zeros(len(numbers), np.float32)
+    feature, threshold = np.zeros(len(numbers), np.intp), np.zeros(len(numbers), runs.features.dtype)
     feature[is_split], threshold[is_split] = splits.feature, splits.threshold
-    count = len(runs.rows)
-    values = runs.rows.features.ravel().take((feature * count).repeat(runs.sizes) + np.arange(count))
+    count = len(runs.amounts)
+    values = runs.features.ravel().take((feature * count).repeat(runs.sizes) + np.arange(count))
     goes_right = values > threshold.repeat(runs.sizes)
 
     # All left children come first and then all right ones, which needs no sorting.
     right_sizes = np.add.reduceat(goes_right, runs.starts, dtype=np.intp)
-    sizes = np.stack([runs.sizes - right_sizes, right_sizes])
+    sizes = np.array([runs.sizes - right_sizes, right_sizes])
     is_open = continues & (sizes > 1)
-    stays = np.stack([~goes_right, goes_right]) & is_open.repeat(runs.sizes, axis=1)
+    stays = np.array([~goes_right, goes_right]) & is_open.repeat(runs.sizes, axis=1)
     order = np.concatenate([np.flatnonzero(side) for side in stays])
-    children, sizes = np.stack([2 * numbers, 2 * numbers + 1])[is_open], sizes[is_open]
+    children, sizes = np.array([2 * numbers, 2 * numbers + 1])[is_open], sizes[is_open]
 
     starts = np.cumsum(sizes) - sizes
     portions = starts // _ROWS_PER_CALL + np.arange(len(sizes)) // _NODES_PER_CALL
     for portion in np.unique(portions):
         part = np.flatnonzero(portions == portion)
         rows = order[starts[part[0]] :][: sizes[part].sum()]
-        yield children[part], Runs(runs.rows.take(rows), sizes[part])
+        yield children[part], Runs(runs.features.take(rows, axis=1), runs.amounts.take(rows), sizes[part])

@@ -32,6 +32,10 @@ class Splits(NamedTuple):
     def joined(parts: Sequence["Splits"]) -> "Splits":
         return Splits(*map(np.concatenate, zip(Splits(), *parts)))
 
+    def same_cuts(self, other: "Splits") -> bool:
+        cuts = ("node", "feature", "threshold")
+        return all(np.array_equal(getattr(self, name), getattr(other, name)) for name in cuts)
+
     def children(self) -> np.ndarray:
         return _interleave(2 * self.node, 2 * self.node + 1)
 

@@ -1,4 +1,8 @@
-"""The two ways to choose splits, each stated as measures that can be combined across partitions."""
+"""The two ways to choose splits, each stated as measures that can be combined across partitions.
+
+A split is judged by the weight and the weighted label sum on its two sides. The two are always
+added up together, so they travel as one complex number, an *amount*.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,11 +12,23 @@ from typing import Any, NamedTuple
 import numpy as np
 
 from domuscope.ml.blocks import Block
-from domuscope.ml.trees.chance import uniform
-from domuscope.ml.trees.nodes import Splits
+from domuscope.ml.trees.chance import uniform_per_feature
+from domuscope.ml.trees.nodes import Splits, tree_input
+
+# Features that part the rows alike tie. A random nudge of this size, far above any rounding noise,
+# picks one of them, and always the same one.
+_NUDGE = 1e-7
+_NUDGES, _THRESHOLDS = 1, 2
+
+# Row r lists which of six yes-or-no answers make up the pattern r.
+_ANSWERS = 6
+_PATTERNS = (np.arange(1 << _ANSWERS)[:, None] >> np.arange(_ANSWERS) & 1).astype(complex)
+
 
-# Relative differences below this are rounding noise.
-_NOISE = 1e-9
+def amounts_of(rows: Block) -> np.ndarray:
+    amounts = np.empty(len(rows), complex)
+    amounts.real, amounts.imag = rows.weights, rows.weights * rows.labels
+    return amounts
 
 
 class Nodes(NamedTuple):
@@ -24,25 +40,29 @@ class Nodes(NamedTuple):
     found: Any = None
 
     def draws(self, features: int, purpose: int) -> np.ndarray:
-        return uniform(self.seed, self.tree, purpose, np.arange(features)[:, None], self.numbers)
+        return uniform_per_feature((self.seed, self.tree, purpose), self.numbers, features)
 
 
 @dataclass
 class Runs:
     """Rows in the order of their nodes, with the number of rows of each node, none of them 0."""
 
-    rows: Block
+    features: np.ndarray
+    amounts: np.ndarray
     sizes: np.ndarray
 
     @cached_property
     def starts(self) -> np.ndarray:
         return np.cumsum(self.sizes) - self.sizes
 
+    def node_of_row(self) -> np.ndarray:
+        return np.arange(len(self.sizes)).repeat(self.sizes)
+
 
 class Step(NamedTuple):
     """One pass: ``measure`` rows by node, ``combine`` the partitions' measures, and ``conclude``.
 
-    The last axis of a measure runs over the nodes; ``neutral`` stands for a node without rows.
+    The first axis of a measure runs over the nodes; ``neutral`` stands for a node without rows.
     """
 
     measure: Callable[[Runs, Any], np.ndarray]
@@ -51,29 +71,33 @@ class Step(NamedTuple):
     conclude: Callable[[np.ndarray, Nodes], Any]
 
 
-def _gains(left: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """The decrease in squared error, from weights and label sums stacked on the first axis."""
-    excess = left[1] - left[0] * (total[1] / total[0])
-    balance = left[0] * (total[0] - left[0])
-    gains = np.zeros(excess.shape)
-    return np.divide(excess * excess * total[0], balance, out=gains, where=balance > 0)
+def _gains(excess: np.ndarray, left_weight: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The decrease in squared error if the left labels add up to ``excess`` above the node's mean."""
+    balance = left_weight * (weight - left_weight)
+    return excess * excess * weight / np.where(balance > 0, balance, np.inf)
 
 
 def _best_features(
-    nodes: Nodes, thresholds: np.ndarray, left: np.ndarray, total: np.ndarray
+    nodes: Nodes, thresholds: np.ndarray, excess: np.ndarray, left_weight: np.ndarray, total: np.ndarray
 ) -> Splits:
-    """Pick among one candidate per feature and node, and keep the picks that lower the error."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gains = _gains(left, total[:, None])
-        # Features that part the rows alike tie. A nudge picks one at random, and always the same.
-        feature = (gains * (1 + _NOISE * nodes.draws(len(gains), purpose=1))).argmax(axis=0)
-        best = feature, np.arange(len(feature))
-        left = left[:, *best]
-        right = total - left
-        means = left[1] / left[0], right[1] / right[0]
-        useful = (gains[best] > 0) & (np.abs(means[0] - means[1]) > _NOISE * np.abs(means[0]))
-    cut = feature.astype(np.int32), thresholds[best].astype(np.float32), gains[best]
-    return Splits(*[values[useful] for values in (nodes.numbers, *cut, *means, left[0], right[0])])
+    """Pick among one candidate per node and feature, and keep the picks that lower the error."""
+    weight, mean = total.real, total.imag / total.real
+    gains = _gains(excess, left_weight, weight[:, None])
+    feature = (gains * (1 + _NUDGE * nodes.draws(gains.shape[1], _NUDGES))).argmax(axis=1)
+    # Equal labels can show a gain of this order from rounding alone.
+    node = np.flatnonzero(gains.max(axis=1) > 1e-18 * weight * mean * mean)
+    best = node, feature[node]
+    left, right = left_weight[best], weight[node] - left_weight[best]
+    return Splits(
+        nodes.numbers[node],
+        feature[node].astype(np.int32),
+        thresholds[best].astype(np.float32),
+        gains[best],
+        mean[node] + excess[best] / left,
+        mean[node] - excess[best] / right,
+        left,
+        right,
+    )
 
 
 @dataclass(frozen=True)
@@ -99,36 +123,41 @@ class RandomCut:
     def steps(self) -> list[Step]:
         return [
             Step(self._ranges, np.minimum, np.inf, self._draw_thresholds),
-            Step(self._sides, np.add, 0.0, self._choose),
+            Step(self._left_amounts, np.add, 0.0, self._choose),
         ]
 
     @staticmethod
     def _ranges(runs: Runs, _: None) -> np.ndarray:
-        low = np.minimum.reduceat(runs.rows.features, runs.starts, axis=1)
-        return np.stack([low, -np.maximum.reduceat(runs.rows.features, runs.starts, axis=1)])
+        low = np.minimum.reduceat(runs.features, runs.starts, axis=1)
+        return np.array([low, -np.maximum.reduceat(runs.features, runs.starts, axis=1)]).T
 
-    @staticmethod
-    def _draw_thresholds(ranges: np.ndarray, nodes: Nodes) -> np.ndarray:
-        low, high = ranges[0], -ranges[1]
-        with np.errstate(invalid="ignore"):
-            drawn = (low + nodes.draws(len(low), purpose=2) * (high - low)).astype(np.float32)
+    def _draw_thresholds(self, ranges: np.ndarray, nodes: Nodes) -> np.ndarray:
+        low, high = ranges[..., 0], -ranges[..., 1]
+        drawn = (low + nodes.draws(self.features, _THRESHOLDS) * (high - low)).astype(np.float32)
         return np.where(drawn < high, drawn, low)
 
-    @staticmethod
-    def _sides(runs: Runs, thresholds: np.ndarray) -> np.ndarray:
-        """Weight and label sum left of each feature's threshold, and last those of all rows."""
-        rows = runs.rows
-        amounts = np.stack([rows.weights, rows.weights * rows.labels])
-        sides = np.empty((2, len(thresholds) + 1, len(runs.sizes)))
-        for feature, (values, cuts) in enumerate(zip(rows.features, thresholds)):
-            goes_left = values <= cuts.repeat(runs.sizes)
-            sides[:, feature] = np.add.reduceat(amounts * goes_left, runs.starts, axis=1)
-        sides[:, -1] = np.add.reduceat(amounts, runs.starts, axis=1)
-        return sides
+    def _left_amounts(self, runs: Runs, thresholds: np.ndarray) -> np.ndarray:
+        """Per node, the amount left of each feature's threshold, and last that of all its rows.
+
+        Rows are added up once for every six features, by the pattern of sides that they fall on.
+        """
+        first_cell, amounts = runs.node_of_row() << _ANSWERS, []
+        for first in range(0, self.features, _ANSWERS):
+            some = slice(first, first + _ANSWERS)
+            goes_left = runs.features[some] <= thresholds.T[some].repeat(runs.sizes, axis=1)
+            pattern = np.zeros(len(first_cell), np.uint8)
+            for answers in goes_left[::-1].view(np.uint8):
+                pattern += pattern + answers
+            by_pattern = np.zeros((len(thresholds), len(_PATTERNS)), complex)
+            np.add.at(by_pattern.reshape(-1), first_cell + pattern, runs.amounts)
+            amounts.append(by_pattern @ _PATTERNS[:, : len(goes_left)])
+        return np.column_stack([*amounts, by_pattern.sum(axis=1)])
 
     @staticmethod
-    def _choose(sides: np.ndarray, nodes: Nodes) -> Splits:
-        return _best_features(nodes, nodes.found, sides[:, :-1], sides[:, -1])
+    def _choose(amounts: np.ndarray, nodes: Nodes) -> Splits:
+        left, total = amounts[:, :-1], amounts[:, -1]
+        excess = left.imag - left.real * (total.imag / total.real)[:, None]
+        return _best_features(nodes, nodes.found, excess, left.real, total)
 
 
 @dataclass(frozen=True)
@@ -141,18 +170,19 @@ class BestCut:
     cuts: tuple[np.ndarray, ...]
 
     @classmethod
-    def from_sample(cls, sample: Block, bins: int) -> "BestCut":
+    def from_sample(cls, sample: np.ndarray, bins: int) -> "BestCut":
         """Thresholds between neighbouring values, at even quantiles where there are too many."""
         if not 2 <= bins <= 256:
             raise ValueError(f"bins must be from 2 to 256, not {bins}")
         cuts = []
-        for feature in sample.features.astype(np.float32):
+        for feature in tree_input(sample):
             values, counts = np.unique(feature, return_counts=True)
             below = np.arange(len(values) - 1)
             if len(values) > bins:
                 # A very common value needs one bin, not the many that its share would claim.
                 mass = np.cumsum(np.minimum(counts, len(feature) / bins))
-                below = np.intersect1d(below, np.searchsorted(mass, mass[-1] * np.arange(1, bins) / bins))
+                quantiles = np.searchsorted(mass, mass[-1] * np.arange(1, bins) / bins)
+                below = np.intersect1d(below, quantiles)
             halfway = values[below] / 2 + values[below + 1] / 2
             cuts.append(np.where(halfway < values[below + 1], halfway, values[below]))
         return cls(tuple(cuts))
@@ -181,34 +211,41 @@ class BestCut:
         return [Step(self._histograms_of_runs, np.add, 0.0, self.choose)]
 
     def _histograms_of_runs(self, runs: Runs, _: None) -> np.ndarray:
-        nodes = len(runs.sizes)
-        return self.histograms(runs.rows, np.arange(nodes).repeat(runs.sizes), nodes)
-
-    def histograms(self, rows: Block, node_of_row: np.ndarray, nodes: int) -> np.ndarray:
-        """Weight and label sum per bin and node, with the bins of all features one after another."""
-        sums = rows.weights * rows.labels
-        result = np.empty((2, self._offsets[-1] * nodes))
-        edges = self._offsets * nodes
-        for bins, start, end in zip(rows.features, edges, edges[1:]):
-            cell = bins * np.intp(nodes) + node_of_row
-            result[0, start:end] = np.bincount(cell, rows.weights, end - start)
-            result[1, start:end] = np.bincount(cell, sums, end - start)
-        return result.reshape(2, self._offsets[-1], nodes)
+        return self.histograms(runs.features, runs.amounts, runs.node_of_row(), len(runs.sizes))
+
+    def histograms(
+        self, features: np.ndarray, amounts: np.ndarray, node_of_row: np.ndarray, nodes: int
+    ) -> np.ndarray:
+        """The amount per node and bin, with the bins of all features one after another."""
+        result = np.zeros((nodes, self._offsets[-1]), complex)
+        first_cell = node_of_row * self._offsets[-1]
+        for bins, offset in zip(features, self._offsets):
+            np.add.at(result.reshape(-1)[offset:], first_cell + bins, amounts)
+        return result
 
     def choose(self, histograms: np.ndarray, nodes: Nodes) -> Splits:
-        every = np.arange(len(nodes.numbers))
-        bins = np.empty((len(self.cuts), len(every)), np.intp)
-        left = np.empty((2, *bins.shape))
-        for feature, (start, end) in enumerate(zip(self._offsets, self._offsets[1:])):
-            up_to = np.cumsum(histograms[:, start:end], axis=1)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gains = _gains(up_to, up_to[:, -1:])
-            first = gains.argmax(axis=0)
-            left[:, feature] = up_to[:, first, every]
-            # Empty bins may follow the best one; cut in the middle of that gap.
-            last = (up_to[0] <= left[0, feature]).sum(axis=0) - 1
-            bins[feature] = (first + last) // 2
-        return _best_features(nodes, bins, left, up_to[:, -1])
+        """Scan the occupied bins, a stretch for each node and feature, for the best places to cut."""
+        count, width = histograms.shape
+        total = histograms[:, : self._offsets[1]].sum(axis=1)
+        cells = np.flatnonzero(histograms.real != 0)
+        first_cells = np.arange(count)[:, None] * width + self._offsets[:-1]
+        starts = np.searchsorted(cells, first_cells.ravel())
+        ends = np.append(starts[1:], len(cells)) - 1
+
+        node, left = cells // width, histograms.ravel().take(cells)
+        weight = total.real.take(node)
+        # Each stretch is made to add up to nothing, so that one running sum serves them all.
+        left.imag -= left.real * (total.imag / total.real).take(node)
+        left.real[ends] -= weight[ends]
+        left = np.cumsum(left)
+        left[ends] = 0
+
+        gains = _gains(left.imag, left.real, weight)
+        peaks = np.flatnonzero(gains == np.maximum.reduceat(gains, starts).repeat(ends - starts + 1))
+        best = peaks[np.searchsorted(peaks, starts)].reshape(first_cells.shape)
+        # Empty bins may follow the best one; cut in the middle of that gap.
+        bins = (cells[best] + cells.take(best + 1, mode="clip") - 1) // 2 - first_cells
+        return _best_features(nodes, bins, left.imag[best], left.real[best], total)
 
 
 Rule = RandomCut | BestCut

@@ -6,6 +6,7 @@ from functools import partial
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,31 +15,12 @@ from domuscope.functions.statistics import stable_mean
 from domuscope.functions.vectors import apply_to_vectors, as_matrix, vector
 from domuscope.ml.base import Model, Storable
 from domuscope.ml.preprocessing import ScalerModel
-from domuscope.operators.cells import Cells, gaps_to_box, squared_distances, squared_length
+from domuscope.operators.cells import nearest_centres, squared_length
 from domuscope.operators.reshaping import small_table
-from domuscope.runtime import materialize
+from domuscope.runtime import materialize, ship_package
 
 # Every task receives all centres, so a zone model may have only this many.
 MAX_CENTRES = 1_000_000
-_POINTS_PER_TILE = 512
-
-
-def nearest_centres(points: np.ndarray, centres: np.ndarray, scales: np.ndarray) -> np.ndarray:
-    """The row of ``centres`` nearest to each point; ties go to the first.
-
-    Points are taken in tiles of neighbours. A tile ignores each centre that is farther from all of
-    it than some other centre is from its farthest corner.
-    """
-    scales = np.broadcast_to(scales, centres.shape)
-    tiles = Cells.around(points, scales[0], _POINTS_PER_TILE)
-    nearest = np.empty(len(points), np.int64)
-    for tile, rows in tiles.members(points).items():
-        low, high = tiles.low[tile], tiles.high[tile]
-        at_least = squared_length(gaps_to_box(centres, low, high), scales)
-        at_most = squared_length(np.maximum(centres - low, high - centres), scales)
-        near = np.flatnonzero(at_least <= at_most.min())
-        nearest[rows] = near[squared_distances(points[rows], centres[near], scales[near]).argmin(1)]
-    return nearest
 
 
 def _nearest_labels(labels: np.ndarray, points: np.ndarray, **geometry: np.ndarray) -> np.ndarray:
@@ -114,28 +96,26 @@ class Zones(Model, Storable):
     def assign(self, points: DataFrame) -> Assignment:
         """Sum up :func:`weighted_points` by centre. A centre without points is its own mean."""
         size, copies = len(self.centres), F.col("copies")
-        by_position = replace(self, labels=np.arange(size))
-        centres = small_table(
-            points.sparkSession,
-            position=by_position.labels,
-            at=list(self.centres),
-            scale=list(self.scales),
-        )
-        gaps = [
-            (F.col(name) - F.col("at")[axis]) / F.col("scale")[axis]
-            for axis, name in enumerate(self.columns)
-        ]
         result = Assignment(np.zeros(size, np.int64), self.centres.copy(), np.zeros(size))
         if size == 0:
             return result
+        centres, scales = self.centres, self.scales
+
+        @F.arrow_udf("position long, square double")
+        def nearest(vectors: pa.Array) -> pa.Array:
+            spots = as_matrix(vectors, centres.shape[1])
+            position = nearest_centres(spots, centres, scales)
+            square = squared_length(spots - centres[position], scales[position])
+            return pa.StructArray.from_arrays([position, square], ["position", "square"])
+
+        ship_package(points.sparkSession)
         totals = (
-            points.withColumn("position", by_position.label())
-            .join(F.broadcast(centres), "position", "left")
-            .groupBy("position")
+            points.withColumn("nearest", nearest(vector(self.columns)))
+            .groupBy("nearest.position")
             .agg(
                 F.sum(copies).alias("count"),
                 F.array(*[stable_mean(F.col(name), copies) for name in self.columns]).alias("mean"),
-                F.sum(copies * sum(gap * gap for gap in gaps)).alias("squares"),
+                F.sum(copies * F.col("nearest.square")).alias("squares"),
             )
             .toArrow()
         )

@@ -9,13 +9,16 @@ from domuscope import columns as C
 from domuscope.functions.registry import in_price_range
 from domuscope.functions.statistics import stable_mean
 from domuscope.functions.tidying import calendar_parts, cap, log_area, tidy_rooms
+from domuscope.functions.vectors import vector
 from domuscope.profiles import LIMITS, Limits, Profile
 from domuscope.runtime import materialize
 
 
 def column_means(rows: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
     """The mean of each named column; None where it has no value."""
-    return rows.agg(*[stable_mean(F.col(name)).alias(name) for name in names]).first().asDict()
+    values = rows.select(F.posexplode(vector(names)).alias("position", "value"))
+    means = dict(values.groupBy("position").agg(stable_mean(F.col("value"))).collect())
+    return {name: means.get(position) for position, name in enumerate(names)}
 
 
 def fill_with_means(rows: DataFrame, names: Sequence[str]) -> DataFrame:

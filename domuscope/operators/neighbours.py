@@ -8,6 +8,7 @@ Crowded cells are cut further, their points into chunks and their queries into l
 work of one task is bounded however the data is skewed.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,16 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from domuscope.functions.hashing import bucket
-from domuscope.functions.parsing import finite
-from domuscope.functions.vectors import apply_to_vectors, as_matrix, vector
+from domuscope.functions.vectors import apply_to_vectors, as_matrix, is_complete, sample_vectors, vector
 from domuscope.operators.cells import Cells, squared_distances
 from domuscope.operators.reshaping import small_table
 from domuscope.runtime import materialize
 
 NEIGHBOURS = "neighbours"
 
-_SAMPLE_PER_CELL = 32
-_POINTS_PER_PROBE = 128
+_SAMPLE_PER_CELL = 16
+_POINTS_PER_PROBE, _QUERIES_PER_PROBE = 128, 512
 
 
 @dataclass(frozen=True)
@@ -66,8 +66,8 @@ class Sizing:
     """
 
     cell_rows: int = 8_192
-    max_cells: int = 8_192
-    task_rows: int = 65_536
+    max_cells: int = 65_536
+    task_rows: int = 262_144
 
 
 def nearest_neighbours(
@@ -85,22 +85,12 @@ def nearest_neighbours(
     in ascending order, and its ``squared_distance``. Repeated points count separately. A row
     without finite coordinates is nobody's neighbour and has none: its array is null.
     """
-    located = F.lit(True)
-    for name in coordinates:
-        located &= finite(F.col(name)).isNotNull()
-    # Of many points on one spot only the first k can ever be chosen. Spark applies this limit
-    # before the shuffle as well, so a crowded spot never gathers in one task.
-    place = F.row_number().over(Window.partitionBy(*coordinates).orderBy(*carry))
-    candidates = materialize(
-        points.where(located)
-        .select(*coordinates, F.struct(*carry).alias("point"), place.alias("place"))
-        .where(F.col("place") <= k)
-    )
-    count = candidates.count()
-    if count == 0:
-        return queries.withColumn(NEIGHBOURS, F.lit(None).cast(_neighbours_type(candidates)))
+    located = points.where(is_complete(coordinates)).select(*coordinates, F.struct(*carry).alias("point"))
+    spots = located.agg(F.approx_count_distinct(F.xxhash64(*coordinates))).first()[0]
+    if spots == 0:
+        return queries.withColumn(NEIGHBOURS, F.lit(None).cast(_neighbours_type(located)))
 
-    search = _CellSearch(candidates, count, coordinates, k, metric, sizing)
+    search = _CellSearch(located, spots, coordinates, k, metric, sizing)
     numbered = materialize(
         queries.withColumns(
             {"_query": F.monotonically_increasing_id(), "_cell": search.cell_of_row()}
@@ -121,55 +111,46 @@ def nearest_neighbours(
     return numbered.join(best, "_query", "left").drop("_query", "_cell")
 
 
-def _neighbours_type(candidates: DataFrame) -> T.ArrayType:
+def _neighbours_type(points: DataFrame) -> T.ArrayType:
     score, square = (T.StructField(name, T.DoubleType()) for name in ("score", "squared_distance"))
-    return T.ArrayType(T.StructType([score, *candidates.schema["point"].dataType, square]))
+    return T.ArrayType(T.StructType([score, *points.schema["point"].dataType, square]))
 
 
 class _CellSearch:
     """Points laid out by cell and chunk, and the two passes of queries over them."""
 
     def __init__(
-        self,
-        candidates: DataFrame,
-        count: int,
-        coordinates: Sequence[str],
-        k: int,
-        metric: Euclidean,
-        sizing: Sizing,
+        self, points: DataFrame, spots: int, coordinates: Sequence[str], k: int, metric: Euclidean, sizing: Sizing
     ):
-        self.spark = candidates.sparkSession
+        self.spark = points.sparkSession
         self.coordinates, self.k, self.metric, self.sizing = coordinates, k, metric, sizing
-        self.cells = self._cut_space(candidates, count)
-        in_cells = candidates.select(
-            vector(coordinates).alias("at"), "point", "place", self.cell_of_row().alias("cell")
-        )
-        axes = [F.col("at")[axis] for axis in range(len(coordinates))]
-        extents = in_cells.groupBy("cell").agg(
-            F.count("*"), F.array(*map(F.min, axes)), F.array(*map(F.max, axes))
-        )
-        cells, sizes, low, high = map(np.array, zip(*extents.collect()))
-        self.cells = self.cells.with_bounds(cells, low, high)
-        self.chunks = self._per_cell("chunks", cells, sizes)
-        self.points = in_cells.join(self.chunks, "cell").select(
-            "cell", bucket(F.col("chunks"), "at", "place").alias("chunk"), "at", "point"
-        )
-
-    def _cut_space(self, candidates: DataFrame, count: int) -> Cells:
-        cells = min(math.ceil(count / self.sizing.cell_rows), self.sizing.max_cells)
-        wanted = cells * _SAMPLE_PER_CELL
-        spots = candidates.select(
-            vector(self.coordinates).alias("at"),
-            (F.xxhash64(*self.coordinates, "place") / 2.0**64 + 0.5).alias("draw"),
+        wanted = min(math.ceil(spots / sizing.cell_rows), sizing.max_cells)
+        sample = sample_vectors(points, coordinates, wanted * _SAMPLE_PER_CELL, spots)
+        self.cells = Cells.around(sample, np.array(metric.scales), _SAMPLE_PER_CELL)
+
+        # Of many points on one spot only the first k can ever be chosen. Spark applies this limit before
+        # the shuffle as well, so a crowded spot never gathers in one task.
+        place = F.row_number().over(Window.partitionBy(*coordinates).orderBy("point"))
+        first_k = points.withColumn("place", place).where(F.col("place") <= k)
+        stored = materialize(first_k.withColumn("cell", self.cell_of_row()))
+
+        bounds = {"low": F.min, "high": F.max}
+        corners = [F.array(*map(bound, coordinates)).alias(name) for name, bound in bounds.items()]
+        extents = stored.groupBy("cell").agg(F.count("*").alias("count"), *corners).toArrow()
+        low, high = (as_matrix(extents[name], len(coordinates)) for name in bounds)
+        self.cells = self.cells.with_bounds(extents["cell"].to_numpy(), low, high)
+        self.chunks = self._parts_per_cell("chunks", extents)
+        self.points = stored.join(self.chunks, "cell").select(
+            "cell",
+            bucket(F.col("chunks"), *coordinates, "place").alias("chunk"),
+            vector(coordinates).alias("at"),
+            "point",
         )
-        sample = spots.where(F.col("draw") <= 2 * wanted / count).orderBy("draw").limit(wanted)
-        matrix = as_matrix(sample.toArrow()["at"], len(self.coordinates))
-        return Cells.around(matrix, np.array(self.metric.scales), _SAMPLE_PER_CELL)
 
-    def _per_cell(self, name: str, cells: np.ndarray, sizes: np.ndarray) -> DataFrame:
+    def _parts_per_cell(self, name: str, counts: pa.Table) -> DataFrame:
         """Into how many parts each cell's rows must go: a table no longer than the sample."""
-        parts = -(-sizes // self.sizing.task_rows)
-        return F.broadcast(small_table(self.spark, cell=cells, **{name: parts.astype(np.int32)}))
+        parts = np.ceil(counts["count"].to_numpy() / self.sizing.task_rows).astype(np.int32)
+        return F.broadcast(small_table(self.spark, cell=counts["cell"], **{name: parts}))
 
     def cell_of_row(self) -> Column:
         return apply_to_vectors(self.cells.locate, self.coordinates, "long")
@@ -201,8 +182,7 @@ class _CellSearch:
 
     def _search(self, visits: DataFrame) -> DataFrame:
         """Bring each chunk together with the queries that visit it, one lane at a time."""
-        demand = visits.groupBy("cell").count().toArrow()
-        lanes = self._per_cell("lanes", demand["cell"].to_numpy(), demand["count"].to_numpy())
+        lanes = self._parts_per_cell("lanes", visits.groupBy("cell").count().toArrow())
         asking = visits.join(lanes, "cell").select(
             "cell", "chunk", bucket(F.col("lanes"), "query").alias("lane"), "query", "at", "worst"
         )
@@ -297,8 +277,8 @@ def _contenders(
         row, point = good = np.nonzero(scores <= worst[rows, None])
         found.append((rows[row], scores[good], members[cell][point], squares[good]))
 
-    for cell, rows in cells.members(queries).items():
-        probe(cell, rows)
-    for cell, rows in cells.within(queries, reach):
-        probe(cell, rows[homes[rows] != cell])
+    elsewhere = ((cell, rows[homes[rows] != cell]) for cell, rows in cells.within(queries, reach))
+    for cell, rows in itertools.chain(cells.members(queries).items(), elsewhere):
+        for first in range(0, len(rows), _QUERIES_PER_PROBE):
+            probe(cell, rows[first : first + _QUERIES_PER_PROBE])
     return [np.concatenate(parts) for parts in zip(*found)]

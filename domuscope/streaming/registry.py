@@ -15,6 +15,7 @@ from domuscope.runtime import materialized
 from domuscope.schemas import LINES
 from domuscope.sources.registry_csv import open_delivery
 from domuscope.sources.tables import StoredTable
+from domuscope.streaming.duplicates import combine_copies
 from domuscope.streaming.sinks import start, start_appending, start_upserting
 
 
@@ -39,7 +40,7 @@ def publish_dwellings(
 ) -> StreamingQuery:
     """Append each dwelling of a known commune, with its indicators, the first time it is seen."""
     lines = typed_lines(raw_lines).where(registry.is_dwelling())
-    dwellings = lines.select(C.SALE, *TRAINING.dwelling_columns).dropDuplicates()
+    dwellings = combine_copies(lines.select(C.SALE, *TRAINING.dwelling_columns)).dropDuplicates()
     return start_appending(with_indicators(dwellings, indicators), output, every)
 
 
@@ -69,6 +70,7 @@ def track_land_sums(raw_lines: DataFrame, output: str, every: str | None = None)
     new_dwellings = (
         lines.where(registry.is_dwelling() & kept)
         .select(C.SALE, *STUDY.dwelling_columns, C.LAND_USE_LABEL)
+        .transform(combine_copies)
         .dropDuplicates()
         .select(C.SALE, F.lit(True).alias("is_new_dwelling"), C.LAND_AREA)
     )

@@ -9,7 +9,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from domuscope import columns as C
-from domuscope.ml.blocks import Block, TrainingBlocks
+from domuscope.ml.blocks import Block, TrainingSet
 from domuscope.ml.linear import LinearModel, LinearRegression
 from domuscope.ml.preprocessing import MeanFill
 from domuscope.ml.svr import KernelSVR
@@ -102,6 +102,12 @@ def test_distributed_growth_gives_the_same_trees(spark, kind, task_bytes):
     np.testing.assert_allclose(predictions(spread_out.fit(table), unseen), predictions(forest.fit(table), unseen))
 
 
+def test_an_empty_bootstrap_sample_is_harmless_in_distributed_growth(spark):
+    x, y = examples(1)
+    table = table_of(spark, x, y)
+    assert predictions(RandomForest(FEATURES, trees=8, task_bytes=1).fit(table), table) == y
+
+
 def test_extra_trees_draw_thresholds_uniformly(spark):
     x = np.zeros((11, 4))
     x[:, 0] = np.linspace(10, 20, 11)
@@ -222,6 +228,6 @@ def test_totals_over_many_partitions_survive_failed_tasks(spark):
         return rows.weights @ rows.labels
 
     x, y = examples(3_000)
-    with TrainingBlocks(table_of(spark, x, y), FEATURES, C.PRICE, block_rows=1) as blocks:
+    with TrainingSet(table_of(spark, x, y), FEATURES, C.PRICE).blocks(np.asarray, block_rows=1) as blocks:
         assert blocks.partitions > 32
         assert blocks.total(weigh_at_second_attempt) == pytest.approx(y.sum())
