@@ -2,7 +2,7 @@
 
 import functools
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from typing import Any, Self
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domuscope.functions.statistics import stable_mean
-from domuscope.functions.vectors import as_matrix, is_complete, sample_vectors, vector
+from domuscope.functions.vectors import as_matrix, is_complete, sample_vectors
 from domuscope.ml import partials
 from domuscope.runtime import checkpoint, ship_package
 

@@ -133,7 +133,8 @@ class _Forest(Regressor):
         if not training.labels.count:
             return Untrained()
         deepest = DEEPEST if training.labels.count <= 1 << _SHARD_DEPTH else _SHARD_DEPTH
-        recipe = Recipe(self._rule(training), min(self.max_depth or deepest, deepest), self.bootstrap, self.seed)
+        depth = min(self.max_depth or deepest, deepest)
+        recipe = Recipe(self._rule(training), depth, self.bootstrap, self.seed)
         with training.blocks(recipe.rule.encode, self.block_rows) as blocks:
             splits = grow_trees(blocks, recipe, self.trees, self.task_bytes)
         return ForestModel(self.features, self.trees, training.labels, splits)

@@ -6,6 +6,7 @@ handed over instead: its rows are shuffled to one task, which grows everything b
 draws depend on the tree, the node and the row alone, so the trees are the same either way.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -61,6 +62,7 @@ class _Errand:
     trees: Sequence[int]
     top: Tree
     leaves: np.ndarray
+    rows: float
 
 
 def grow_trees(
@@ -76,7 +78,7 @@ def grow_trees(
         # The roots themselves fit the budget, so many trees can share one delivery of rows.
         tasks = min(trees, blocks.cores)
         shares = [range(first, trees, tasks) for first in range(tasks)]
-        errands = [_Errand(share, Tree.of(Splits()), ROOT) for share in shares]
+        errands = [_Errand(share, Tree.of(Splits()), ROOT, rows) for share in shares]
         _run_errands(blocks, recipe, errands).write.parquet(folder)
     else:
         widest = min(2**recipe.max_depth, 2 * rows / min(task_rows, _ALWAYS_HANDED_OVER))
@@ -159,21 +161,29 @@ def _finish(
         if crown.handed_over:
             leaves, weights = map(np.array, zip(*crown.handed_over))
             top, bundles = Tree.of(crown.splits), (np.cumsum(weights) - weights) // task_rows
-            errands += [_Errand([tree], top, leaves[bundles == one]) for one in np.unique(bundles)]
+            for bundle in np.unique(bundles):
+                inside = bundles == bundle
+                errands.append(_Errand([tree], top, leaves[inside], weights[inside].sum()))
     tops = [_split_rows(recipe, tree, crown.splits) for tree, crown in crowns.items()]
     splits = blocks.spark.createDataFrame(pa.Table.from_batches(tops).combine_chunks()).coalesce(1)
     return splits.union(_run_errands(blocks, recipe, errands)) if errands else splits
 
 
 def _run_errands(blocks: TrainingBlocks, recipe: Recipe, errands: list[_Errand]) -> DataFrame:
+    """The splits that ``errands`` grow. They are dealt out largest first, which keeps the tasks even."""
+    errands = sorted(errands, key=lambda errand: -errand.rows)
+    sharing_a_top = defaultdict(list)
+    for number, errand in enumerate(errands):
+        sharing_a_top[errand.trees[0]].append(number)
+
     def deliver(rows: Block) -> partials.Keyed:
-        top = reached = None
-        for number, errand in enumerate(errands):
-            if errand.top is not top:
-                top, reached = errand.top, errand.top.descend(rows.features)
-            wanted = np.flatnonzero(np.isin(top.node, errand.leaves).take(reached))
-            if len(wanted):
-                yield number, rows.take(wanted)
+        for numbers in sharing_a_top.values():
+            top = errands[numbers[0]].top
+            reached = top.descend(rows.features)
+            for number in numbers:
+                wanted = np.flatnonzero(np.isin(top.node, errands[number].leaves).take(reached))
+                if len(wanted):
+                    yield number, rows.take(wanted)
 
     def grow(batches: partials.Batches) -> Iterator[pa.RecordBatch]:
         for number, deliveries in partials.by_key(batches):

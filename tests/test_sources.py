@@ -66,7 +66,8 @@ def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
 def test_the_last_line_of_a_commune_wins_and_gaps_are_zero(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
     earlier = [f"7;Version {number};1;1;1;1;1;1;1" for number in range(60)]
-    source = write(tmp_path / "i.csv", INDICATOR_HEADER, *earlier, "007;Évry;;71,5;s;9;1.5;2;0\r", "", "2A;x;1;1;1;1;1;1;1", "Fin")
+    later = ["007;Évry;;71,5;s;9;1.5;2;0\r", "", "2A;x;1;1;1;1;1;1;1", "Fin"]
+    source = write(tmp_path / "i.csv", INDICATOR_HEADER, *earlier, *later)
     table = ingestion.ingest_indicators(spark, source, f"{tmp_path}/out")
     assert rows(table) == [(7, "Évry", 0, 71.5, 0, 9, 1.5, 2, 0)]
     rejects = [("2A;x;1;1;1;1;1;1;1", "bad_commune_code"), ("Fin", "wrong_field_count")]
