@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts alone would also accept "NaN", "1e5", "12d" or "2021-3".
-_NUMBER = r"^ *[+-]?[0-9]{1,15}(?:[.,][0-9]+)? *\z"
-_WHOLE_NUMBER = r"^ *[+-]?[0-9]{1,15}(?:[.,]0+)? *\z"
-_DATE = r"^(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
+_NUMBER = r"^ *+[+-]?+\d{1,15}+(?:[.,]\d++)?+ *+\z"
+_WHOLE_NUMBER = r"^ *+[+-]?+\d{1,15}+(?:[.,]0++)?+ *+\z"
+_DATE = r"^(?:19|20)\d\d-\d\d-\d\d\z"
 
 
 def _as_double(text: Column) -> Column:
@@ -21,7 +21,9 @@ def parse_number(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """A 32-bit integer from a number without a fraction, such as ``3``, ``3,0`` or ``04601``."""
-    return F.when(text.rlike(_WHOLE_NUMBER), _as_double(text).try_cast("int"))
+    # Types and room counts are nearly always one digit, which needs no pattern.
+    digit = F.when(F.octet_length(text) == 1, text.try_cast("int"))
+    return digit.when(text.rlike(_WHOLE_NUMBER), _as_double(text).try_cast("int"))
 
 
 def parse_date(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Statistical expressions that Spark lacks. All of them run in generated JVM code."""
+"""Statistical expressions that Spark lacks. All of them run in the JVM."""
 
 import functools
 import math
@@ -40,10 +40,14 @@ def _ratio(x: Column, coefficients: tuple[Sequence[float], Sequence[float]]) ->
 
 def normal_quantile(probability: Column) -> Column:
     """The standard normal quantile of a probability strictly between 0 and 1, to 15 digits."""
+
+    def at_depth(depth: Column) -> Column:
+        return F.when(depth <= 5, _ratio(depth - 1.6, _TAIL)).otherwise(_ratio(depth - 5, _FAR_TAIL))
+
     offset = probability - 0.5
-    depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
-    tail = F.when(depth <= 5, _ratio(depth - 1.6, _TAIL)).otherwise(_ratio(depth - 5, _FAR_TAIL))
     centre = offset * _ratio(0.180625 - offset * offset, _CENTRE)
+    # The one-element array gives the depth a name, so that it is not computed anew in every term.
+    tail = F.transform(F.array(F.sqrt(-F.log(F.least(probability, 1 - probability)))), at_depth)[0]
     return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)
 
 

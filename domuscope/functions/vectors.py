@@ -1,6 +1,8 @@
 """Handing rows of numbers to NumPy, one Arrow batch at a time."""
 
+import functools
 import math
+import operator
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -18,7 +20,7 @@ def vector(names: Sequence[str]) -> Column:
 
 def is_complete(names: Sequence[str]) -> Column:
     """Whether all the named columns hold finite numbers; null if one of them is null."""
-    return F.expr(" + ".join(f"abs(double(`{name}`))" for name in names)) < math.inf
+    return functools.reduce(operator.and_, [F.abs(name) < math.inf for name in names])
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

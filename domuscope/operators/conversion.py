@@ -1,5 +1,8 @@
 """Turning delivered text into typed columns, and accounting for what could not be read."""
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +12,7 @@ from domuscope import schemas
 from domuscope.functions import parsing
 from domuscope.functions.tidying import calendar_parts
 from domuscope.operators.reshaping import long_form, small_table
+from domuscope.runtime import materialize
 
 UNREADABLE = "unreadable_columns"
 
@@ -74,18 +78,24 @@ def _is_unreadable(raw_lines: DataFrame) -> dict[str, Column]:
     }
 
 
-def flag_unreadable(raw_lines: DataFrame) -> DataFrame:
-    """Add ``unreadable_columns``: the comma-separated names of the line's bad values, or null."""
-    names = F.concat_ws(",", *[F.when(bad, name) for name, bad in _is_unreadable(raw_lines).items()])
-    flagged = raw_lines.withColumn(UNREADABLE, names)
-    return flagged.withColumn(UNREADABLE, F.nullif(UNREADABLE, F.lit("")))
+def _names_of(unreadable: dict[str, Column]) -> Column:
+    return F.concat_ws(",", *[F.when(bad, name) for name, bad in unreadable.items()])
+
+
+def unreadable_lines(raw_lines: DataFrame) -> DataFrame:
+    """The lines that have an unreadable value, as they came, with the names of those columns."""
+    suspects = materialize(raw_lines.where(functools.reduce(operator.or_, _is_unreadable(raw_lines).values())))
+    return suspects.withColumn(UNREADABLE, _names_of(_is_unreadable(suspects)))
 
 
 def converted_lines(raw_lines: DataFrame) -> DataFrame:
-    """Typed lines with their calendar columns and the names of their unreadable values."""
-    typed = conform(flag_unreadable(raw_lines), schemas.LINES, "registry lines")
+    """Typed lines with their calendar columns and the names of their unreadable values, or null."""
+    missing = F.struct(*[parsing.is_missing(F.col(field.name)).alias(field.name) for field in _CONVERTED])
+    typed = conform(raw_lines.withColumn("_missing", missing), schemas.LINES, "registry lines")
+    names = _names_of({field.name: F.col(field.name).isNull() & ~F.col("_missing")[field.name] for field in _CONVERTED})
     calendar = calendar_parts(F.col(C.DATE))
-    return typed.withColumns(calendar).select(*schemas.LINES.names, *calendar, UNREADABLE)
+    flagged = typed.withColumns({**calendar, UNREADABLE: names})
+    return flagged.select(*schemas.LINES.names, *calendar, F.nullif(UNREADABLE, F.lit("")).alias(UNREADABLE))
 
 
 def readability_by_column(raw_lines: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ Rejects are stored before the table, so a finished table always has its quaranti
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from domuscope import columns as C
-from domuscope.operators.conversion import UNREADABLE, converted_lines, flag_unreadable
+from domuscope.operators.conversion import UNREADABLE, converted_lines, unreadable_lines
 from domuscope.sources import indicator_csv
 from domuscope.sources.registry_csv import open_delivery
 from domuscope.sources.tables import StoredTable, store
@@ -51,7 +50,7 @@ def convert_registry(raw_lines: DataFrame, quarantine: str, strict: bool = False
     Raises:
         UnreadableValueError: ``strict`` is set and the quarantine is not empty.
     """
-    suspects = store(flag_unreadable(raw_lines).where(F.col(UNREADABLE).isNotNull()), quarantine)
+    suspects = store(unreadable_lines(raw_lines), quarantine)
     if strict and (line := suspects.first()):
         values = {name: line[name] for name in line[UNREADABLE].split(",")}
         raise UnreadableValueError(f"sale {line[C.SALE]} has {values}; see {quarantine} for all")

@@ -28,7 +28,7 @@ INDICATOR_EDITION = f"""(
     SELECT ({whole_number("fields[1]")})::BIGINT AS code_commune, nullif(fields[2], '') AS libelle,
         {_EDITION_VALUES}
     FROM (
-        SELECT line_no, string_split(regexp_replace(ltrim(raw_line, chr(65279)), '\\r$', ''), ';')
+        SELECT line_no, string_split(rtrim(ltrim(raw_line, chr(65279)), chr(13)), ';')
             AS fields
         FROM indicator_csv)
     WHERE len(fields) = 9 AND code_commune IS NOT NULL

@@ -11,7 +11,7 @@ from domuscope import columns as C
 from domuscope import schemas
 from domuscope.functions.parsing import parse_whole_number
 from domuscope.operators.communes import complete_indicators
-from domuscope.sources.text import BYTE_ORDER_MARK, line_position, read_lines
+from domuscope.sources.text import bare, line_position, read_lines
 
 
 def read_indicator_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -26,7 +26,7 @@ def _check(lines: DataFrame) -> DataFrame:
         parse_whole_number(fields[0]).isNull(), "bad_commune_code"
     )
     return (
-        lines.withColumn("line", F.regexp_replace("raw_line", rf"^{BYTE_ORDER_MARK}|\r\z", ""))
+        lines.withColumn("line", bare(F.col("raw_line")))
         .withColumn("fields", F.split("line", ";"))
         .withColumn("reason", fault)
     )

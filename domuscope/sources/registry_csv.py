@@ -16,7 +16,7 @@ from domuscope import columns as C
 from domuscope import schemas
 from domuscope.operators.conversion import read_text
 from domuscope.runtime import materialized
-from domuscope.sources.text import BYTE_ORDER_MARK, line_position
+from domuscope.sources.text import bare, file_name, line_position
 
 # A field is quoted, with inner quotes doubled, or holds neither a quote nor a comma.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -50,11 +50,8 @@ class Delivery:
 
 
 @contextmanager
-def open_delivery(text_lines: DataFrame) -> Iterator[Delivery]:
-    """Check the lines of whole files once, for use within a ``with`` block."""
-    lines = text_lines.withColumn(
-        "line", F.regexp_replace("raw_line", rf"^{BYTE_ORDER_MARK}|\r+\z", "")
-    )
+def open_delivery(lines: DataFrame) -> Iterator[Delivery]:
+    """Check the text lines of whole files once, for use within a ``with`` block."""
     with materialized(_headers(lines)) as headers, materialized(_check(lines, headers)) as checked:
         yield Delivery(headers, checked)
 
@@ -79,12 +76,12 @@ def _headers(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("split_start") == 0)
         .withColumn("position", line_position())
-        .groupBy("file_path", "file_name")
-        .agg(F.min_by("line", "position").alias("header"))
+        .groupBy("file_path")
+        .agg(bare(F.min_by("raw_line", "position")).alias("header"))
         .withColumn("names", F.transform(_split(F.col("header")), _unquote))
         .select(
             "file_path",
-            "file_name",
+            file_name().alias("file_name"),
             "header",
             F.array_size(names).alias("n_fields"),
             F.transform(needed, lambda name: F.array_position(names, name).cast("int")).alias("at"),
@@ -101,21 +98,17 @@ def _check(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(fields.isNull(), "broken_quoting")
         .when(F.array_size(fields) != F.col("n_fields"), "wrong_field_count")
     )
-    picked = {
-        name: F.when(reason.isNull(), F.element_at(fields, F.col("at")[index]))
-        for index, name in enumerate(schemas.LINES.names)
-    }
+    picked = F.transform("at", lambda position: _unquote(F.element_at(fields, position)))
+    typed = [
+        read_text(F.get("picked", index), field.dataType).alias(field.name)
+        for index, field in enumerate(schemas.LINES)
+    ]
     return (
-        lines.join(headers.drop("file_name"), "file_path", "left")
-        .where((line != "") & ~line.eqNullSafe(F.col("header")))
+        lines.withColumn("line", bare(F.col("raw_line")))
+        .join(headers, "file_path", "left")
+        .where(~line.isin("", F.col("header")))
         .withColumn("fields", _split(line))
         .withColumn("reason", fault)
-        .withColumns(picked)
-        .withColumns({name: _unquote(F.col(name)) for name in picked})
-        .select(
-            "file_name",
-            reason,
-            F.when(reason.isNotNull(), F.col("raw_line")).alias("raw_line"),
-            *[read_text(F.col(item.name), item.dataType).alias(item.name) for item in schemas.LINES],
-        )
+        .withColumn("picked", F.when(reason.isNull(), picked))
+        .select("file_name", reason, F.when(reason.isNotNull(), F.col("raw_line")).alias("raw_line"), *typed)
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``raw_line`` of a file or folder, with ``file_path``, ``file_name`` and ``split_start``."""
+    """Each ``raw_line`` of a file or folder, with its ``file_path`` and the ``split_start`` of its task."""
     return _with_origin(spark.read.text(str(path), lineSep="\n"))
 
 
@@ -18,14 +18,19 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 1_000)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    # Spark reports names as in a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(
-        "_metadata.file_path",
-        name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("raw_line"),
-    )
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return text.select("_metadata.file_path", split_start, F.col("value").alias("raw_line"))
+
+
+def file_name() -> Column:
+    """The last part of ``file_path``. That is a URI, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def bare(line: Column) -> Column:
+    """A line without a byte-order mark before it and carriage returns after it."""
+    returns, mark = F.lit("\r"), F.lit(_BYTE_ORDER_MARK)
+    return F.when(line.startswith(mark) | line.endswith(returns), F.rtrim(F.ltrim(line, mark), returns)).otherwise(line)
 
 
 def line_position() -> Column:

@@ -25,7 +25,7 @@ CASES = {
     },
     parsing.parse_whole_number: {
         "3": 3, "3,0": 3, "04601": 4601, " 2 ": 2, "-2147483648": -(2**31),
-        **dict.fromkeys([None, "3,5", "2A004", "2147483648", "3,0000000000000000001", "?", " ", "-"]),
+        **dict.fromkeys([None, "3,5", "2A004", "2147483648", "3,0000000000000000001", "?", " ", "-", "."]),
     },
     parsing.parse_date: {
         "2024-02-29": datetime.date(2024, 2, 29), "1900-01-01": datetime.date(1900, 1, 1),
