@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark import ml
+from pyspark.ml.util import DefaultParamsWriter, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ class Model(ml.Model):
         super().__init__()
 
 
-class Storable:
+class Storable(MLWritable):
     """Saving and loading, such that a half-written model is never seen and the last one stays."""
 
     @abstractmethod
@@ -52,6 +53,16 @@ class Storable:
         version = next(versions.finished_versions(spark, str(folder)), None)
         return version and cls.from_document(versions.read_document(spark, version), version.path)
 
+    def write(self) -> MLWriter:
+        """Lets the model be saved as a stage of a ``PipelineModel``."""
+        return _StageWriter(self)
+
+
+class _StageWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.save(path)
+
 
 @dataclass(eq=False)
 class Regressor(Estimator):

@@ -49,7 +49,8 @@ class Scaler(Estimator):
 
     def _fit(self, dataset: DataFrame) -> ScalerModel:
         means = [F.coalesce(stable_mean(F.col(name)), F.lit(0.0)) for name in self.columns]
-        scales = [F.when(varies(name), F.stddev_pop(name)).otherwise(1.0) for name in self.columns]
+        deviations = [F.when(varies(name), F.stddev_pop(name)) for name in self.columns]
+        scales = [F.when(deviation > 0, deviation).otherwise(1.0) for deviation in deviations]
         complete = dataset.dropna(subset=list(self.columns))
         fitted = complete.agg(F.array(*means), F.array(*scales)).first()
         return ScalerModel(*[dict(zip(self.columns, values)) for values in fitted])

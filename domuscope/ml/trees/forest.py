@@ -14,7 +14,7 @@ from domuscope.functions.vectors import apply_to_vectors
 from domuscope.ml.base import Model, Regressor, Storable, Untrained
 from domuscope.ml.blocks import BLOCK_ROWS, LabelSummary, TrainingSet
 from domuscope.ml.trees.growth import SPLITS_SCHEMA, TASK_BYTES, Recipe, grow_trees
-from domuscope.ml.trees.nodes import DEEPEST, Splits, Tree, tree_input
+from domuscope.ml.trees.nodes import DEEPEST, Splits, Tree, sum_of_trees
 from domuscope.ml.trees.rules import BestCut, RandomCut, Rule
 from domuscope.profiles import SEED
 from domuscope.runtime import materialize
@@ -86,11 +86,7 @@ class ForestModel(Model, Storable):
         return self.splits.sparkSession.sparkContext.broadcast(linked)
 
     def _sum(self, shard: Broadcast) -> Column:
-        def add_up(rows: np.ndarray) -> np.ndarray:
-            features = tree_input(rows)
-            return sum(tree.predict(features) for tree in shard.value)
-
-        return apply_to_vectors(add_up, self.features)
+        return apply_to_vectors(lambda rows: sum_of_trees(shard.value, rows), self.features)
 
     def to_document(self, folder: str) -> dict:
         self.splits.write.parquet(f"{folder}/splits")

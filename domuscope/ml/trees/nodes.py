@@ -65,6 +65,16 @@ class Tree(NamedTuple):
         left[inner] = 1 + 2 * np.arange(len(inner))
         return Tree(node, feature, threshold, left, value)
 
+    def to_lists(self) -> dict[str, list]:
+        """The tree as JSON values, in which a leaf's threshold is null."""
+        lists = {name: values.tolist() for name, values in self._asdict().items()}
+        return lists | {"threshold": [None if cut == np.inf else cut for cut in lists["threshold"]]}
+
+    @staticmethod
+    def from_lists(lists: dict[str, list]) -> "Tree":
+        threshold = np.array([np.inf if cut is None else cut for cut in lists["threshold"]], np.float32)
+        return Tree(**{name: np.array(values) for name, values in lists.items()} | {"threshold": threshold})
+
     def descend(self, features: np.ndarray) -> np.ndarray:
         """The entry of the leaf that each column of ``features`` reaches."""
         count = features.shape[1]
@@ -91,5 +101,10 @@ def tree_input(rows: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(rows.T, np.float32)
 
 
+def sum_of_trees(trees: Sequence[Tree], rows: np.ndarray) -> np.ndarray:
+    features = tree_input(rows)
+    return sum(tree.predict(features) for tree in trees)
+
+
 def _interleave(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.column_stack([left, right]).ravel()

@@ -103,15 +103,32 @@ def test_dwellings_come_from_one_pruned_scan_without_python(spark, small_dir, qu
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "Window", "adresse_nom_voie"))
 
 
+def estate(spark, houses: int):
+    """One sale of many different houses, and as many outbuildings."""
+    house = typed_lines(made_up.raw_lines(spark, [made_up.line(), made_up.line(type="3")]))
+    return house.withColumn(C.BUILT_AREA, F.explode(F.sequence(F.lit(1), F.lit(houses))))
+
+
 def test_a_huge_sale_is_spread_over_tasks(spark, configure, many_partitions):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    house = typed_lines(made_up.raw_lines(spark, [made_up.line(), made_up.line(type="3")]))
-    estate = house.withColumn(C.BUILT_AREA, F.explode(F.sequence(F.lit(1), F.lit(3_000))))
-    per_task = dwellings_with_land(estate, STUDY).groupBy(F.spark_partition_id()).count().collect()
+    per_task = dwellings_with_land(estate(spark, 3_000), STUDY).groupBy(F.spark_partition_id()).count().collect()
     assert sum(count for _, count in per_task) == 3_000
     assert max(count for _, count in per_task) < 1_000
 
 
+def test_spark_can_split_the_salted_join_further(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "160",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "50k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        }
+    )
+    assert "skew=true" in final_plan(dwellings_with_land(estate(spark, 10_000), STUDY))
+
+
 def test_outbuilding_pairs_are_the_same_when_cut_into_tiles(spark, odd_dir):
     tiled = dwellings_by_outbuilding(DataFolder(spark, odd_dir).lines(), tile_side=2)
     assert_same_rows(tiled, sql_result(preparation_sql.OUTBUILDING_PAIRS, odd_dir))

@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import TaskContext
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from domuscope import columns as C
@@ -209,6 +209,15 @@ def test_no_rows_one_row_and_equal_labels(spark, kind):
     np.testing.assert_allclose(predictions(regressor.fit(table_of(spark, x, np.full(20, 0.3))), table), 0.3)
 
 
+@pytest.mark.parametrize("kind", KINDS)
+def test_a_stored_pipeline_predicts_the_same(spark, tmp_path, kind):
+    table = table_of(spark, *examples(100))
+    fitted = Pipeline(stages=[MeanFill(FEATURES), quick(kind)]).fit(table)
+    fitted.save(f"{tmp_path}/pipeline")
+    reloaded = PipelineModel.load(f"{tmp_path}/pipeline")
+    assert np.array_equal(predictions(reloaded, table), predictions(fitted, table))
+
+
 def test_gaps_are_refused_in_training_and_a_pipeline_can_fill_them(spark):
     table = table_of(spark, *examples(50)).withColumn("a", F.when(F.col("id") != 9, F.col("a")))
     gaps = frame(table).a.isna().to_numpy()
