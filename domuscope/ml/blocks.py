@@ -1,8 +1,9 @@
 """Training rows packed into numeric blocks, for fits that pass over them many times."""
 
 import functools
+import itertools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, fields
 from typing import Any, Self
 
@@ -151,18 +152,12 @@ class TrainingBlocks:
 
     def emit(self, task: Callable[[Block], partials.Keyed]) -> DataFrame:
         """The keyed values that ``task`` makes of each partition, which has at most 64 blocks."""
-        pending = self._pending
-
-        def on_partition(batches: partials.Batches) -> partials.Keyed:
-            blocks = [_apply(pending, block) for _, block in partials.decode(batches)]
-            return task(Block.joined(blocks)) if blocks else ()
-
-        return partials.emit(self._frame, on_partition)
+        return self._per_partition(lambda blocks: task(Block.joined(list(blocks))))
 
     def total(self, measure: Callable[[Block], Any], combine: Callable = np.add) -> Any:
-        """Combine a small ``measure`` of every partition into one."""
-        parts = self._thinned(self.emit(lambda rows: [(0, measure(rows))]), combine)
-        return functools.reduce(combine, [value for _, value in partials.fetch(parts)])
+        """Combine a small ``measure`` of every block into one."""
+        parts = self._per_partition(lambda blocks: [(0, functools.reduce(combine, map(measure, blocks)))])
+        return functools.reduce(combine, [value for _, value in partials.fetch(self._thinned(parts, combine))])
 
     def total_by_key(
         self,
@@ -174,6 +169,16 @@ class TrainingBlocks:
         parts = self._thinned(self.emit(measure), combine)
         return dict(partials.fetch(partials.merge(parts, combine, self.partitions, finish=finish)))
 
+    def _per_partition(self, task: Callable[[Iterator[Block]], partials.Keyed]) -> DataFrame:
+        pending = self._pending
+
+        def on_partition(batches: partials.Batches) -> partials.Keyed:
+            blocks = (_apply(pending, block) for _, block in partials.decode(batches))
+            first = next(blocks, None)
+            return () if first is None else task(itertools.chain([first], blocks))
+
+        return partials.emit(self._frame, on_partition)
+
     def _thinned(self, parts: DataFrame, combine: Callable) -> DataFrame:
         """With many partitions, merge in two steps, so that no one place receives from them all."""
         if self.partitions <= _MERGED_AT_ONCE:

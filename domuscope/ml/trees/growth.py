@@ -16,34 +16,19 @@ from pyspark.sql import DataFrame
 
 from domuscope.ml import partials
 from domuscope.ml.blocks import Block, TrainingBlocks
-from domuscope.ml.trees.chance import resample
 from domuscope.ml.trees.nodes import ROOT, Splits, Tree
-from domuscope.ml.trees.rules import Nodes, Rule, Runs, Step, amounts_of
+from domuscope.ml.trees.rules import Nodes, Step
+from domuscope.ml.trees.subtrees import Recipe, grow_subtrees, sort_into
 from domuscope.runtime import scratch_path
 
 SPLIT_COLUMNS = ("node", "feature", "threshold", "gain", "left_mean", "right_mean")
-SPLITS_SCHEMA = (
-    "tree int, node long, feature int, threshold float, gain double, left_mean double, "
-    "right_mean double"
-)
+SPLITS_SCHEMA = "tree int, node long, feature int, threshold float, gain double, left_mean double, right_mean double"
 
 TASK_BYTES = 128 << 20
-_ALWAYS_HANDED_OVER = 4_096
-_OPEN_NODES_AT_ONCE = 1 << 19
-_NODES_PER_CALL, _ROWS_PER_CALL = 1_024, 32_768
+_SMALLEST_TASK_ROWS = 4_096
 
-
-@dataclass(frozen=True)
-class Recipe:
-    """All that determines the trees, given the rows."""
-
-    rule: Rule
-    max_depth: int
-    bootstrap: bool
-    seed: int
-
-    def rows_for(self, tree: int, rows: Block) -> Block:
-        return resample(rows, self.seed, tree) if self.bootstrap else rows
+# These bound what one pass collects, and so how many trees grow together.
+_OPEN_NODES_PER_TREE, _OPEN_NODES_AT_ONCE = 1 << 12, 1 << 19
 
 
 @dataclass
@@ -70,7 +55,7 @@ def grow_trees(
 ) -> DataFrame:
     """The splits of ``trees`` trees, as a stored table with a row per split."""
     rule, rows = recipe.rule, blocks.count
-    fair_share = max(rows * trees / blocks.cores, _ALWAYS_HANDED_OVER)
+    fair_share = max(rows * trees / blocks.cores, _SMALLEST_TASK_ROWS)
     task_rows = min(task_bytes / rule.row_bytes, fair_share)
     folder = scratch_path(blocks.spark, "splits")
 
@@ -81,7 +66,7 @@ def grow_trees(
         errands = [_Errand(share, Tree.of(Splits()), ROOT, rows) for share in shares]
         _run_errands(blocks, recipe, errands).write.parquet(folder)
     else:
-        widest = min(2**recipe.max_depth, 2 * rows / min(task_rows, _ALWAYS_HANDED_OVER))
+        widest = min(2**recipe.max_depth, max(_OPEN_NODES_PER_TREE, rows / task_rows))
         batch = max(1, int(_OPEN_NODES_AT_ONCE / widest))
         for first in range(0, trees, batch):
             crowns = _grow_crowns(blocks, recipe, range(first, min(first + batch, trees)), task_rows)
@@ -107,11 +92,11 @@ def _grow_crowns(
         # Moving a node's rows pays only while they weigh less than the measures of its subtree.
         measures = (2.0 ** (recipe.max_depth - depth) - 1) * blocks.partitions
         worth_moving = measures * recipe.rule.node_bytes / recipe.rule.row_bytes
-        limit = min(task_rows, max(worth_moving, _ALWAYS_HANDED_OVER))
         for tree, crown in growing.items():
             # A tree drops out if its bootstrap sample is empty.
             splits = found.get(tree, Splits())
             children, weights = splits.children(), splits.child_weights()
+            limit = task_rows if len(children) > _OPEN_NODES_PER_TREE else min(task_rows, worth_moving)
             crown.splits = Splits.joined([crown.splits, splits])
             crown.open = children[weights > limit]
             if depth < recipe.max_depth:
@@ -130,7 +115,7 @@ def _run_step(
 
     def measure(rows: Block) -> partials.Keyed:
         for tree, (_, _, numbers, found) in nodes.items():
-            present, runs = _sort_into(recipe.rows_for(tree, rows), tops[tree], numbers)
+            present, runs = sort_into(recipe.rows_for(tree, rows), tops[tree], numbers)
             if not len(present):
                 continue
             measured = step.measure(runs, None if found is None else found[present])
@@ -143,15 +128,6 @@ def _run_step(
     )
 
 
-def _sort_into(rows: Block, top: Tree, leaves: np.ndarray) -> tuple[np.ndarray, Runs]:
-    """Which of ``leaves`` some of the rows reach, and those rows in the order of their leaves."""
-    leaf = top.route(rows.features, leaves)
-    sizes = np.bincount(leaf, minlength=len(leaves) + 1)[:-1]
-    order = np.argsort(leaf.astype(np.min_scalar_type(len(leaves))), kind="stable")[: sizes.sum()]
-    present = np.flatnonzero(sizes)
-    return present, Runs(rows.features.take(order, axis=1), amounts_of(rows).take(order), sizes[present])
-
-
 def _finish(
     blocks: TrainingBlocks, recipe: Recipe, crowns: dict[int, _Crown], task_rows: float
 ) -> DataFrame:
@@ -189,8 +165,8 @@ def _run_errands(blocks: TrainingBlocks, recipe: Recipe, errands: list[_Errand])
         for number, deliveries in partials.by_key(batches):
             errand, rows = errands[number], Block.joined(list(deliveries))
             for tree in errand.trees:
-                present, runs = _sort_into(recipe.rows_for(tree, rows), errand.top, errand.leaves)
-                splits = _grow_subtrees(recipe, tree, errand.leaves[present], runs)
+                present, runs = sort_into(recipe.rows_for(tree, rows), errand.top, errand.leaves)
+                splits = grow_subtrees(recipe, tree, errand.leaves[present], runs)
                 yield _split_rows(recipe, tree, splits)
 
     tasks = min(len(errands), max(blocks.cores, blocks.partitions))
@@ -201,46 +177,3 @@ def _split_rows(recipe: Recipe, tree: int, splits: Splits) -> pa.RecordBatch:
     decoded = recipe.rule.decode(splits)
     columns = {name: getattr(decoded, name) for name in SPLIT_COLUMNS}
     return pa.record_batch({"tree": np.full(len(splits.node), tree, np.int32), **columns})
-
-
-def _grow_subtrees(recipe: Recipe, tree: int, numbers: np.ndarray, runs: Runs) -> Splits:
-    """Run the same steps on nodes whose rows are all at hand, until nothing is left to split."""
-    grown, pending = [], [(numbers, runs)] if len(numbers) else []
-    while pending:
-        numbers, runs = pending.pop()
-        nodes = Nodes(recipe.seed, tree, numbers)
-        for step in recipe.rule.steps():
-            nodes = nodes._replace(found=step.conclude(step.measure(runs, nodes.found), nodes))
-        grown.append(nodes.found)
-        pending += _open_children(numbers, runs, nodes.found, recipe.max_depth)
-    return Splits.joined(grown)
-
-
-def _open_children(
-    numbers: np.ndarray, runs: Runs, splits: Splits, max_depth: int
-) -> Iterator[tuple[np.ndarray, Runs]]:
-    """The children that may split again, with their rows, in portions that fit a processor cache."""
-    is_split = np.isin(numbers, splits.node, assume_unique=True, kind="sort")
-    continues = is_split & (numbers < 1 << (max_depth - 1))
-    if not continues.any():
-        return
-    feature, threshold = np.zeros(len(numbers), np.intp), np.zeros(len(numbers), runs.features.dtype)
-    feature[is_split], threshold[is_split] = splits.feature, splits.threshold
-    count = len(runs.amounts)
-    values = runs.features.ravel().take((feature * count).repeat(runs.sizes) + np.arange(count))
-    goes_right = values > threshold.repeat(runs.sizes)
-
-    # All left children come first and then all right ones, which needs no sorting.
-    right_sizes = np.add.reduceat(goes_right, runs.starts, dtype=np.intp)
-    sizes = np.array([runs.sizes - right_sizes, right_sizes])
-    is_open = continues & (sizes > 1)
-    stays = np.array([~goes_right, goes_right]) & is_open.repeat(runs.sizes, axis=1)
-    order = np.concatenate([np.flatnonzero(side) for side in stays])
-    children, sizes = np.array([2 * numbers, 2 * numbers + 1])[is_open], sizes[is_open]
-
-    starts = np.cumsum(sizes) - sizes
-    portions = starts // _ROWS_PER_CALL + np.arange(len(sizes)) // _NODES_PER_CALL
-    for portion in np.unique(portions):
-        part = np.flatnonzero(portions == portion)
-        rows = order[starts[part[0]] :][: sizes[part].sum()]
-        yield children[part], Runs(runs.features.take(rows, axis=1), runs.amounts.take(rows), sizes[part])
