@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,24 +92,25 @@ def nearest_neighbours(
         return queries.withColumn(NEIGHBOURS, F.lit(None).cast(_neighbours_type(located)))
 
     search = _CellSearch(located, spots, coordinates, k, metric, sizing)
-    numbered = materialize(
-        queries.withColumns(
-            {"_query": F.monotonically_increasing_id(), "_cell": search.cell_of_row()}
-        )
-    )
-    asking = numbered.select(
-        F.col("_query").alias("query"), vector(coordinates).alias("at"), F.col("_cell").alias("cell")
-    )
+    # The numbers differ from one evaluation to the next, so they are written down before any use.
+    numbers = {"_query": F.monotonically_increasing_id(), "_cell": search.cell_of_row()}
+    numbered = materialize(queries.withColumns(numbers))
+    asking = numbered.select("_query", vector(coordinates).alias("at"), F.col("_cell").alias("cell"))
     at_home = materialize(search.in_own_cells(asking))
-    found = at_home.unionByName(search.in_other_cells(at_home))
-    best = (
-        found.select(F.col("query").alias("_query"), F.explode(NEIGHBOURS).alias("neighbour"))
+    from_elsewhere = (
+        search.in_other_cells(at_home)
+        .select("_query", F.explode(NEIGHBOURS).alias("neighbour"))
         .withColumn("place", F.row_number().over(Window.partitionBy("_query").orderBy("neighbour")))
         .where(F.col("place") <= k)
         .groupBy("_query")
-        .agg(F.sort_array(F.collect_list("neighbour")).alias(NEIGHBOURS))
+        .agg(F.collect_list("neighbour").alias("_others"))
+    )
+    best_of_both = F.slice(F.sort_array(F.concat(NEIGHBOURS, "_others")), 1, k)
+    return (
+        numbered.join(at_home.select("_query", NEIGHBOURS), "_query", "left")
+        .join(from_elsewhere, "_query", "left")
+        .select(*queries.columns, F.coalesce(best_of_both, NEIGHBOURS).alias(NEIGHBOURS))
     )
-    return numbered.join(best, "_query", "left").drop("_query", "_cell")
 
 
 def _neighbours_type(points: DataFrame) -> T.ArrayType:
@@ -122,7 +124,6 @@ class _CellSearch:
     def __init__(
         self, points: DataFrame, spots: int, coordinates: Sequence[str], k: int, metric: Euclidean, sizing: Sizing
     ):
-        self.spark = points.sparkSession
         self.coordinates, self.k, self.metric, self.sizing = coordinates, k, metric, sizing
         wanted = min(math.ceil(spots / sizing.cell_rows), sizing.max_cells)
         sample = sample_vectors(points, coordinates, wanted * _SAMPLE_PER_CELL, spots)
@@ -139,7 +140,9 @@ class _CellSearch:
         extents = stored.groupBy("cell").agg(F.count("*").alias("count"), *corners).toArrow()
         low, high = (as_matrix(extents[name], len(coordinates)) for name in bounds)
         self.cells = self.cells.with_bounds(extents["cell"].to_numpy(), low, high)
-        self.chunks = self._parts_per_cell("chunks", extents)
+        chunks = np.ceil(extents["count"].to_numpy() / sizing.task_rows).astype(np.int32)
+        # One row per cell, and there are no more cells than sampled points.
+        self.chunks = F.broadcast(small_table(points.sparkSession, cell=extents["cell"], chunks=chunks))
         self.points = stored.join(self.chunks, "cell").select(
             "cell",
             bucket(F.col("chunks"), *coordinates, "place").alias("chunk"),
@@ -147,11 +150,6 @@ class _CellSearch:
             "point",
         )
 
-    def _parts_per_cell(self, name: str, counts: pa.Table) -> DataFrame:
-        """Into how many parts each cell's rows must go: a table no longer than the sample."""
-        parts = np.ceil(counts["count"].to_numpy() / self.sizing.task_rows).astype(np.int32)
-        return F.broadcast(small_table(self.spark, cell=counts["cell"], **{name: parts}))
-
     def cell_of_row(self) -> Column:
         return apply_to_vectors(self.cells.locate, self.coordinates, "long")
 
@@ -172,7 +170,7 @@ class _CellSearch:
         reachable = F.arrow_udf(cells_in_reach, "array<bigint>")("at", "worst")
         visited = F.struct("cell", "chunk")
         visits = (
-            at_home.select("query", "at", "worst", visited.alias("home"))
+            at_home.select("_query", "at", "worst", visited.alias("home"))
             .withColumn("cell", F.explode(reachable))
             .join(self.chunks, "cell")
             .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
@@ -182,15 +180,15 @@ class _CellSearch:
 
     def _search(self, visits: DataFrame) -> DataFrame:
         """Bring each chunk together with the queries that visit it, one lane at a time."""
-        lanes = self._parts_per_cell("lanes", visits.groupBy("cell").count().toArrow())
-        asking = visits.join(lanes, "cell").select(
-            "cell", "chunk", bucket(F.col("lanes"), "query").alias("lane"), "query", "at", "worst"
-        )
-        offered = self.points.join(lanes, "cell").withColumn(
-            "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        chunk_key, lanes = ["cell", "chunk"], F.col("lanes")
+        needed = F.ceil(F.count("*") / self.sizing.task_rows).cast("int")
+        demand = materialize(visits.groupBy(chunk_key).agg(needed.alias("lanes")))
+        asking = visits.join(demand, chunk_key, "left").select(
+            *chunk_key, bucket(lanes, "_query").alias("lane"), "_query", "at", "worst"
         )
+        offered = self.points.join(demand, chunk_key).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         found = T.StructField(NEIGHBOURS, _neighbours_type(self.points))
-        k, metric, task = self.k, self.metric, ("cell", "chunk", "lane")
+        k, metric, task = self.k, self.metric, (*chunk_key, "lane")
         return (
             asking.groupBy(*task)
             .cogroup(offered.groupBy(*task))
@@ -219,39 +217,22 @@ def _cells_in_reach(cells: Cells, metric: Euclidean, at: pa.Array, worst: pa.Arr
 
 def _search_chunk(lane: pa.Table, chunk: pa.Table, k: int, metric: Euclidean) -> pa.Table:
     """Give each query of a lane its best points in one chunk, and lower its ``worst`` score."""
-    carried = pa.Table.from_struct_array(chunk["point"])
-    ties = [(name, "ascending") for name in carried.column_names]
-    in_tie_order = carried.append_column("_at", chunk["at"]).sort_by(ties, null_placement="at_start")
     width = len(metric.scales)
-    queries, points = as_matrix(lane["at"], width), as_matrix(in_tie_order["_at"], width)
+    queries, points = as_matrix(lane["at"], width), as_matrix(chunk["at"], width)
     worst = lane["worst"].to_numpy().copy()
-
     rows, scores, chosen, squares = _contenders(queries, points, worst, k, metric)
-    order = np.lexsort((squares, _tie_ranks(in_tie_order.drop_columns("_at"))[chosen], scores, rows))
+
+    carried = chunk["point"].combine_chunks().take(chosen)
+    names = ["score", *[field.name for field in carried.type], "squared_distance"]
+    contenders = pa.record_batch([scores, *carried.flatten(), squares], names)
+    keys = [(name, "ascending") for name in ("_row", *names)]
+    order = pc.sort_indices(contenders.append_column("_row", rows), keys, null_placement="at_start").to_numpy()
     places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
     best, last = order[places < k], order[places == k - 1]
-    worst[rows[last]] = scores[last]
 
-    neighbours = (
-        in_tie_order.drop_columns("_at")
-        .take(chosen[best])
-        .add_column(0, "score", pa.array(scores[best]))
-        .append_column("squared_distance", pa.array(squares[best]))
-    )
-    structs = pa.StructArray.from_arrays(
-        [column.combine_chunks() for column in neighbours.columns], neighbours.column_names
-    )
-    answered = lane.drop_columns("worst").append_column("worst", pa.array(worst))
-    return answered.append_column(NEIGHBOURS, _lists(rows[best], len(lane), structs))
-
-
-def _tie_ranks(sorted_rows: pa.Table) -> np.ndarray:
-    """A rank for each of some sorted rows, shared by equal ones."""
-    differs = np.zeros(len(sorted_rows), bool)
-    for column in sorted_rows.columns:
-        values = column.to_numpy()
-        differs[1:] |= values[1:] != values[:-1]
-    return np.cumsum(differs)
+    worst[rows[last]] = scores[last]
+    neighbours = _lists(rows[best], len(lane), contenders.take(best).to_struct_array())
+    return lane.drop_columns("worst").append_column("worst", pa.array(worst)).append_column(NEIGHBOURS, neighbours)
 
 
 def _contenders(

@@ -7,6 +7,7 @@ from domuscope import columns as C
 from domuscope.functions import registry
 from domuscope.functions.hashing import bucket
 from domuscope.operators.joins import split_runs
+from domuscope.runtime import materialize
 
 
 def eligibility(lines: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def dwellings_by_outbuilding(lines: DataFrame, tile_side: int = 1_024) -> DataFr
         )
         .agg(F.count("*").alias("copies"))
     )
-    large_sales = _tile_grids(dwellings, outbuildings, tile_side)
+    large_sales = materialize(_tile_grids(dwellings, outbuildings, tile_side))
 
     def on_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         """Each row takes one place along its own axis and every place along the other."""

@@ -36,6 +36,14 @@ class Tally:
         counts = self.counts.where(F.col(SERIES).isin(*series))
         return replace(self, counts=counts, series=list(series))
 
+    def beside(self, facts: DataFrame) -> DataFrame:
+        """The counts joined with one row of ``facts`` per group.
+
+        Series are named in code, so facts about whole series are few enough to broadcast. Facts about other
+        groups are stored first, which lets Spark decide by their size and split crowded groups.
+        """
+        return self.counts.join(F.broadcast(facts) if self.keys == [SERIES] else materialize(facts), self.keys)
+
 
 def tally(rows: DataFrame, series: Mapping[str, Column], by: Sequence[str] = ()) -> Tally:
     """Tally each named expression, within the groups of ``by``. Nulls are left out."""

@@ -9,25 +9,29 @@ from domuscope import columns as C
 from domuscope.functions.registry import is_residential
 from domuscope.operators.cleaning import clean_dwellings, split_date
 from domuscope.operators.communes import in_known_communes, with_indicators
-from domuscope.operators.dwellings import dwellings_with_land, find_dwellings
+from domuscope.operators.dwellings import dwellings_with_land
 from domuscope.operators.splits import exact_holdout
 from domuscope.plans.ingestion import ingest_indicators, ingest_registry
-from domuscope.profiles import STUDY, TEST_SHARE, TRAINING, Profile
+from domuscope.profiles import TEST_SHARE, TRAINING, Profile
 from domuscope.runtime import materialize, run_together
 from domuscope.sources.tables import StoredTable, store
 
 
 def prepare(lines: DataFrame, indicators: DataFrame, profile: Profile) -> DataFrame:
     """The modelling table of typed ``lines``: cleaned dwellings with land sums and indicators."""
-    dwellings = with_indicators(dwellings_with_land(lines, profile), indicators)
-    table = clean_dwellings(dwellings, profile)
-    return table.select(sorted(table.columns, key=lambda name: name == C.STREET))
+    return prepare_dwellings(dwellings_with_land(lines, profile), indicators, profile)
 
 
-def market_dwellings(lines: DataFrame, indicators: DataFrame, profile: Profile = STUDY) -> DataFrame:
+def prepare_dwellings(dwellings: DataFrame, indicators: DataFrame, profile: Profile) -> DataFrame:
+    """The modelling table of dwellings that already have their land sums."""
+    table = clean_dwellings(with_indicators(dwellings, indicators), profile)
+    street_last = sorted(table.columns, key=lambda name: name == C.STREET)
+    return table.select(street_last)
+
+
+def market_dwellings(dwellings: DataFrame, indicators: DataFrame) -> DataFrame:
     """The dwellings of known communes with their calendar columns, before any cleaning."""
-    dwellings = in_known_communes(find_dwellings(lines, profile), indicators)
-    return split_date(dwellings, (C.YEAR, C.MONTH, C.PERIOD))
+    return split_date(in_known_communes(dwellings, indicators), (C.YEAR, C.MONTH, C.PERIOD))
 
 
 def prepare_from_files(

@@ -16,14 +16,15 @@ from domuscope.ml.svr import KernelSVR
 from domuscope.ml.trees.boosting import AdaBoost, GradientBoosting
 from domuscope.ml.trees.forest import Bagging, DecisionTree, ExtraTrees, ForestModel, RandomForest
 from domuscope.operators import evaluation
+from domuscope.operators.dwellings import dwellings_with_land
 from domuscope.operators.reshaping import small_table
 from domuscope.operators.splits import held_out_rows, training_rows
 from domuscope.plans.exploration import explore
 from domuscope.plans.features import feature_table
-from domuscope.plans.preparation import prepare
+from domuscope.plans.preparation import prepare_dwellings
 from domuscope.plans.zoning import map_zones
 from domuscope.profiles import STUDY, TREE_DEPTH, Profile
-from domuscope.runtime import run_together, spread
+from domuscope.runtime import materialize, run_together, spread
 from domuscope.sources.tables import store
 
 
@@ -133,7 +134,8 @@ def run_study(
     """
     regressors = regressors or contenders(profile.features)
     forests = forests or large_forests(profile.features)
-    table = store(prepare(lines, indicators, profile), f"{output}/{profile.name}_table")
+    dwellings = materialize(dwellings_with_land(lines, profile))
+    table = store(prepare_dwellings(dwellings, indicators, profile), f"{output}/{profile.name}_table")
     zones = KMeans(profile.zones).fit(table)
     zones.save(f"{output}/zones")
     examples = feature_table(table, zones, profile.features, f"{output}/fill_values")
@@ -147,7 +149,7 @@ def run_study(
     results = run_together(
         lines.sparkSession,
         {
-            "exploration": lambda: explore(lines, indicators, f"{output}/reports", profile),
+            "exploration": lambda: explore(dwellings, indicators, f"{output}/reports", profile.limits),
             "zone_map": lambda: store(map_zones(table, zones), f"{output}/reports/zone_map"),
             "comparison": comparison,
             "diagnosis": diagnosis,

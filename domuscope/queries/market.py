@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from domuscope import columns as C
 from domuscope.functions.registry import in_price_range
 from domuscope.operators import market
+from domuscope.operators.dwellings import find_dwellings
 from domuscope.operators.summaries import describe, missing_values
 from domuscope.operators.tallies import SERIES, tally
 from domuscope.plans.exploration import explore
 from domuscope.plans.preparation import market_dwellings
+from domuscope.profiles import STUDY
 from domuscope.runtime import scratch_path
 from domuscope.sources.datasets import DataFolder
 
 
 def _dwellings(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    return market_dwellings(data.lines(), data.indicators())
+    return market_dwellings(find_dwellings(data.lines(), STUDY), data.indicators())
 
 
 def _sold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,8 @@ def _sold(spark: SparkSession, data_dir: str) -> DataFrame:
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every exploration report, and summarise price and land before and after trimming."""
     data = DataFolder(spark, data_dir)
-    return explore(data.lines(), data.indicators(), scratch_path(spark, "reports"))["summary"]
+    reports = explore(find_dwellings(data.lines(), STUDY), data.indicators(), scratch_path(spark, "reports"))
+    return reports["summary"]
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
