@@ -54,7 +54,11 @@ def split_runs(runs: DataFrame, copies: str, longest: int) -> DataFrame:
     The added column ``skipped`` counts the copies in a run's earlier pieces. The pieces of a very
     long run can then be expanded by different tasks.
     """
-    starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(longest))
-    return runs.withColumn("skipped", F.explode(starts)).withColumn(
-        copies, F.least(F.col(copies) - F.col("skipped"), F.lit(longest))
-    )
+    count, start = F.col(copies), F.col("_start")
+    pieces = runs.withColumn("skipped", F.lit(0))
+    # Two cuts, so that even a run of trillions needs no huge array of starts.
+    for length in (longest << 16, longest):
+        pieces = pieces.withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(length)))).withColumns(
+            {"skipped": F.col("skipped") + start, copies: F.least(count - start, F.lit(length))}
+        )
+    return pieces.drop("_start")

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from domuscope.sources.files import OwnedFolder, SharedPath
@@ -133,7 +133,10 @@ def ship_package(spark: SparkSession) -> None:
         # A package that is no folder came as an archive, which spark-submit has already shipped.
         if context.applicationId in _shipped_to or not package.is_dir():
             return
-        archive = SharedPath(spark, scratch_path(spark, package.name) + ".zip")
+        # Every stream fetches the archive anew. In local mode Spark's own file folder can hold it.
+        is_local = context.master.startswith("local")
+        folder = f"file:{SparkFiles.getRootDirectory()}" if is_local else _scratch_folder(spark)
+        archive = SharedPath(spark, f"{folder}/package/{package.name}-{uuid.uuid4().hex}.zip")
         archive.create_file(_package_archive(package))
         context.addPyFile(archive.uri())
         _shipped_to.add(context.applicationId)

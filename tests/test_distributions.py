@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from domuscope import columns as C
 from domuscope.operators import distributions, normality
 from domuscope.operators.bootstrap import mean_intervals
+from domuscope.operators.joins import split_runs
 from domuscope.operators.reshaping import small_table
-from domuscope.operators.summaries import describe
+from domuscope.operators.summaries import approximate_quartiles, describe
 from domuscope.operators.tallies import tally
 from domuscope.queries import distributions as queries
 from domuscope.queries import market
@@ -107,6 +108,12 @@ def test_a_much_repeated_value_gets_consecutive_ranks(spark, many_partitions):
     np.testing.assert_allclose(points.normal_quantile, normal_scores(len(values)), atol=1e-10)
 
 
+def test_a_run_of_any_length_is_cut_into_adjoining_pieces(spark):
+    pieces = frame(split_runs(small_table(spark, copies=[400_001]), "copies", 2)).sort_values("skipped")
+    assert list(pieces.skipped) == list(range(0, 400_001, 2))
+    assert list(pieces.copies) == [2] * 200_000 + [1]
+
+
 def test_quantile_points_of_built_area(spark, any_dir):
     points, areas = frame(queries.built_area_qq_points(spark, any_dir)), built_areas(any_dir)
     assert len(points) == len(areas)
@@ -171,6 +178,15 @@ def test_approximate_quartiles_stay_within_their_rank_error(spark, request, fold
             assert low <= estimate <= high
 
 
+def test_merged_sketches_of_many_rows_stay_within_their_rank_error(spark):
+    count = 3_000_000
+    rows = spark.range(count, numPartitions=12).withColumn("group", F.nullif(F.col("id") % 2, F.lit(0)))
+    report = approximate_quartiles(rows, ["id"], "group").collect()
+    assert {row.group: row.n for row in report} == {"1": count // 2, "all": count}
+    for row in report:
+        assert (row.q1, row.median, row.q3) == pytest.approx(np.array([0.25, 0.5, 0.75]) * count, abs=0.001 * count)
+
+
 def test_estimated_sales_are_close_to_the_true_counts(spark, any_dir):
     sales = frame(sql_result(RESIDENTIAL_LINES, any_dir)).groupby(C.COMMUNE)[C.SALE]
     expected = {code: (len(ids), pytest.approx(ids.nunique(), rel=0.05)) for code, ids in sales}
