@@ -19,7 +19,7 @@ from domuscope.ml.blocks import Block, TrainingBlocks
 from domuscope.ml.trees.nodes import ROOT, Splits, Tree
 from domuscope.ml.trees.rules import Nodes, Step
 from domuscope.ml.trees.subtrees import Recipe, grow_subtrees, sort_into
-from domuscope.runtime import scratch_path
+from domuscope.runtime import working_path
 
 SPLIT_COLUMNS = ("node", "feature", "threshold", "gain", "left_mean", "right_mean")
 SPLITS_SCHEMA = "tree int, node long, feature int, threshold float, gain double, left_mean double, right_mean double"
@@ -57,7 +57,7 @@ def grow_trees(
     rule, rows = recipe.rule, blocks.count
     fair_share = max(rows * trees / blocks.cores, _SMALLEST_TASK_ROWS)
     task_rows = min(task_bytes / rule.row_bytes, fair_share)
-    folder = scratch_path(blocks.spark, "splits")
+    folder = working_path(blocks.spark)
 
     if rows <= task_rows:
         # The roots themselves fit the budget, so many trees can share one delivery of rows.

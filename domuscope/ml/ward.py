@@ -23,7 +23,7 @@ from domuscope.ml.zones import Zones, weighted_points
 from domuscope.operators.cells import squared_distances
 from domuscope.operators.neighbours import NEIGHBOURS, Euclidean, nearest_neighbours
 from domuscope.operators.reshaping import small_table
-from domuscope.runtime import materialize
+from domuscope.runtime import materialize, workspace
 
 
 @dataclass(eq=False)
@@ -40,8 +40,9 @@ class Ward(Estimator):
 
     def _fit(self, dataset: DataFrame) -> Zones:
         scaler = Scaler(self.columns).fit(dataset)
-        pooled = pooled_points(weighted_points(dataset, self.columns), scaler, self.cells)
-        summary = pooled.toArrow().sort_by([(name, "ascending") for name in self.columns])
+        with workspace(dataset.sparkSession):
+            pooled = pooled_points(weighted_points(dataset, self.columns), scaler, self.cells)
+            summary = pooled.toArrow().sort_by([(name, "ascending") for name in self.columns])
         means = np.column_stack([summary[name].to_numpy() for name in self.columns])
         owners = _merge_last_groups(means, summary["copies"].to_numpy(), scaler, self.k)
         return Zones.fitted(np.unique(owners, return_inverse=True)[1], means, scaler)

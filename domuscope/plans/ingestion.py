@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domuscope import columns as C
 from domuscope.operators.conversion import UNREADABLE, converted_lines, unreadable_lines
+from domuscope.runtime import workspace
 from domuscope.sources import indicator_csv
-from domuscope.sources.registry_csv import open_delivery
+from domuscope.sources.registry_csv import check_delivery
 from domuscope.sources.tables import StoredTable, store
 from domuscope.sources.text import fingerprint, read_lines
 
@@ -25,7 +26,8 @@ def ingest_registry(spark: SparkSession, source: str, output: str) -> DataFrame:
     table, tag = StoredTable(spark, f"{output}/lines"), fingerprint(spark, source)
     if table.tag() == tag:
         return table.read()
-    with open_delivery(read_lines(spark, source)) as delivery:
+    with workspace(spark):
+        delivery = check_delivery(read_lines(spark, source))
         store(delivery.rejected(), f"{output}/rejected_lines")
         return table.replace(delivery.loaded(), tag)
 

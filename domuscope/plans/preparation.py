@@ -13,7 +13,7 @@ from domuscope.operators.dwellings import dwellings_with_land
 from domuscope.operators.splits import exact_holdout
 from domuscope.plans.ingestion import ingest_indicators, ingest_registry
 from domuscope.profiles import TEST_SHARE, TRAINING, Profile
-from domuscope.runtime import materialize, run_together
+from domuscope.runtime import materialize, run_together, workspace
 from domuscope.sources.tables import StoredTable, store
 
 
@@ -29,6 +29,12 @@ def prepare_dwellings(dwellings: DataFrame, indicators: DataFrame, profile: Prof
     return table.select(street_last)
 
 
+def store_prepared(lines: DataFrame, indicators: DataFrame, profile: Profile, folder: str) -> DataFrame:
+    """Replace the table in ``folder`` with the modelling table, and return it as read back."""
+    with workspace(lines.sparkSession):
+        return store(prepare(lines, indicators, profile), folder)
+
+
 def market_dwellings(dwellings: DataFrame, indicators: DataFrame) -> DataFrame:
     """The dwellings of known communes with their calendar columns, before any cleaning."""
     return split_date(in_known_communes(dwellings, indicators), (C.YEAR, C.MONTH, C.PERIOD))
@@ -52,7 +58,8 @@ def prepare_from_files(
     origins = [StoredTable(spark, f"{output}/{name}").tag() for name in loaded]
     tag = hashlib.sha256(repr((origins, profile)).encode()).hexdigest()[:16]
     table = StoredTable(spark, f"{output}/{profile.name}_table")
-    return table.ensure(tag, lambda: prepare(loaded["lines"], loaded["indicators"], profile))
+    with workspace(spark):
+        return table.ensure(tag, lambda: prepare(loaded["lines"], loaded["indicators"], profile))
 
 
 def hold_out_sales(lines: DataFrame, output: str, share: float = TEST_SHARE) -> DataFrame:

@@ -24,7 +24,7 @@ from domuscope.plans.features import feature_table
 from domuscope.plans.preparation import prepare_dwellings
 from domuscope.plans.zoning import map_zones
 from domuscope.profiles import STUDY, TREE_DEPTH, Profile
-from domuscope.runtime import materialize, run_together, spread
+from domuscope.runtime import materialize, run_together, spread, workspace
 from domuscope.sources.tables import store
 
 
@@ -75,7 +75,8 @@ def compare(examples: DataFrame, regressors: Mapping[str, Regressor], output: st
         return predictions.select(F.lit(name).alias("model"), C.PRICE, C.PREDICTION)
 
     spark = examples.sparkSession
-    trials = run_together(spark, {name: functools.partial(trial, name) for name in regressors})
+    with workspace(spark):
+        trials = run_together(spark, {name: functools.partial(trial, name) for name in regressors})
     scores = evaluation.score(functools.reduce(DataFrame.unionByName, trials.values()), ["model"])
     table = small_table(spark, model=list(regressors)).join(scores, "model", "left").select(
         "model",
@@ -113,7 +114,8 @@ def diagnose(examples: DataFrame, forests: Mapping[str, Regressor], output: str)
         quality = evaluation.score(predictions.withColumn("model", F.lit(name)), ["model"])
         return importances.join(quality.select("model", "n_test", "mse", "r2"), "model", "left")
 
-    findings = run_together(spark, {name: functools.partial(examine, name) for name in forests})
+    with workspace(spark):
+        findings = run_together(spark, {name: functools.partial(examine, name) for name in forests})
     return functools.reduce(DataFrame.unionByName, findings.values()).fillna({"n_test": 0})
 
 
@@ -132,31 +134,23 @@ def run_study(
     Returns:
         The ``scoreboard``: each fitted model with its ``stage`` and its held-out quality.
     """
-    regressors = regressors or contenders(profile.features)
-    forests = forests or large_forests(profile.features)
-    dwellings = materialize(dwellings_with_land(lines, profile))
-    table = store(prepare_dwellings(dwellings, indicators, profile), f"{output}/{profile.name}_table")
-    zones = KMeans(profile.zones).fit(table)
-    zones.save(f"{output}/zones")
-    examples = feature_table(table, zones, profile.features, f"{output}/fill_values")
-
-    def comparison() -> DataFrame:
-        return store(compare(examples, regressors, f"{output}/predictions"), f"{output}/comparison")
-
-    def diagnosis() -> DataFrame:
-        return store(diagnose(examples, forests, f"{output}/forests"), f"{output}/importances")
-
-    results = run_together(
-        lines.sparkSession,
-        {
+    spark = lines.sparkSession
+    regressors, forests = regressors or contenders(profile.features), forests or large_forests(profile.features)
+    with workspace(spark):
+        dwellings = materialize(dwellings_with_land(lines, profile))
+        table = store(prepare_dwellings(dwellings, indicators, profile), f"{output}/{profile.name}_table")
+        zones = KMeans(profile.zones).fit(table)
+        zones.save(f"{output}/zones")
+        examples = feature_table(table, zones, profile.features, f"{output}/fill_values")
+        stages = {
             "exploration": lambda: explore(dwellings, indicators, f"{output}/reports", profile.limits),
             "zone_map": lambda: store(map_zones(table, zones), f"{output}/reports/zone_map"),
-            "comparison": comparison,
-            "diagnosis": diagnosis,
-        },
-    )
-    first, second = (
+            "comparison": lambda: store(compare(examples, regressors, f"{output}/predictions"), f"{output}/comparison"),
+            "diagnosis": lambda: store(diagnose(examples, forests, f"{output}/forests"), f"{output}/importances"),
+        }
+        results = run_together(spark, stages)
+    compared, diagnosed = (
         results[stage].select(F.lit(stage).alias("stage"), "model", "n_test", "mse", "r2").distinct()
         for stage in ("comparison", "diagnosis")
     )
-    return store(first.unionByName(second), f"{output}/scoreboard")
+    return store(compared.unionByName(diagnosed), f"{output}/scoreboard")

@@ -9,7 +9,7 @@ from domuscope.operators.conversion import readability_by_column
 from domuscope.operators.dwellings import dwellings_with_land, find_dwellings
 from domuscope.operators.summaries import column_profile
 from domuscope.plans.ingestion import convert_registry
-from domuscope.plans.preparation import hold_out_sales, prepare
+from domuscope.plans.preparation import hold_out_sales, prepare, store_prepared
 from domuscope.profiles import STUDY, TRAINING
 from domuscope.runtime import scratch_path
 from domuscope.sources.datasets import DataFolder
@@ -41,13 +41,13 @@ def build_eligible_dwellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the price model learns from, stored and read back."""
     data = DataFolder(spark, data_dir)
-    return store(prepare(data.lines(), data.indicators(), TRAINING), scratch_path(spark, "training"))
+    return store_prepared(data.lines(), data.indicators(), TRAINING, scratch_path(spark, "training"))
 
 
 def study_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market study's cleaned table, stored and read back."""
     data = DataFolder(spark, data_dir)
-    return store(prepare(data.lines(), data.indicators(), STUDY), scratch_path(spark, "study"))
+    return store_prepared(data.lines(), data.indicators(), STUDY, scratch_path(spark, "study"))
 
 
 def study_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What jobs need from a Spark session: settings, shared scratch space and the package itself."""
 
-import functools
+import contextvars
 import io
 import tempfile
 import threading
@@ -26,9 +26,6 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams forget nothing, so their state has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,11 +37,10 @@ SESSION_SETTINGS = {
 _setup_lock = threading.RLock()
 _scratch_folders: dict[tuple[str, str], str] = {}
 _shipped_to: set[str] = set()
+_workspace: contextvars.ContextVar[str | None] = contextvars.ContextVar("workspace", default=None)
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Every job also runs in a session made elsewhere."""
     builder = SparkSession.builder.appName("domuscope")
     if master:
@@ -52,17 +48,22 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names; only a local session may do without one."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = OwnedFolder(spark, Path(tempfile.gettempdir()).as_uri(), "domuscope").path
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root
+    with _setup_lock:
+        root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not root:
+            if not _is_local(spark):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            root = OwnedFolder(spark, f"file:{tempfile.gettempdir()}", "domuscope").path
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
+        return root
 
 
 def _scratch_folder(spark: SparkSession) -> str:
@@ -79,34 +80,37 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """A block whose intermediate tables are removed when it ends. Only stored results may leave it."""
+    folder = OwnedFolder(spark, _scratch_folder(spark), "workspace")
+    outer = _workspace.set(folder.path)
+    try:
+        yield
+    finally:
+        _workspace.reset(outer)
+        folder.discard()
+
+
+def working_path(spark: SparkSession) -> str:
+    """An unused path for an intermediate table, in the current :func:`workspace` if there is one."""
+    return f"{_workspace.get() or _scratch_folder(spark)}/rows-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into shared scratch space, for several readers.
+    """Compute ``rows`` once, into an intermediate table in shared scratch space, for several readers.
 
     The copy outlives any executor, can be read column by column, and has a known size, by which
     Spark decides whether a join may broadcast it.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but give the space back when the block ends."""
-    folder = OwnedFolder(rows.sparkSession, _scratch_folder(rows.sparkSession), "rows")
-    try:
-        yield _write_and_read(rows, f"{folder.path}/rows")
-    finally:
-        folder.discard()
+    path = working_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and order."""
-    with _setup_lock:
-        _checkpoint_root(rows.sparkSession)
+    _checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -116,7 +120,6 @@ def spread(stored_rows: DataFrame) -> DataFrame:
     return stored_rows.repartition(cores) if len(stored_rows.inputFiles()) < cores else stored_rows
 
 
-@functools.cache
 def _package_archive(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -133,21 +136,18 @@ def ship_package(spark: SparkSession) -> None:
         # A package that is no folder came as an archive, which spark-submit has already shipped.
         if context.applicationId in _shipped_to or not package.is_dir():
             return
-        # Every stream fetches the archive anew. In local mode Spark's own file folder can hold it.
-        is_local = context.master.startswith("local")
-        folder = f"file:{SparkFiles.getRootDirectory()}" if is_local else _scratch_folder(spark)
+        folder = f"file:{SparkFiles.getRootDirectory()}" if _is_local(spark) else _scratch_folder(spark)
         archive = SharedPath(spark, f"{folder}/package/{package.name}-{uuid.uuid4().hex}.zip")
         archive.create_file(_package_archive(package))
         context.addPyFile(archive.uri())
         _shipped_to.add(context.applicationId)
 
 
-def run_together(
-    spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]
-) -> dict[Key, Result]:
+def run_together(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent Spark jobs side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+            name: pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
         }
         return {name: job.result() for name, job in running.items()}

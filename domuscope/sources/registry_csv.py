@@ -5,8 +5,6 @@ files differ in their columns, and bad lines must be accounted for, so lines are
 expressions and matched with their own file's header.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 from domuscope import columns as C
 from domuscope import schemas
 from domuscope.operators.conversion import read_text
-from domuscope.runtime import materialized
+from domuscope.runtime import materialize
 from domuscope.sources.text import bare, file_name, line_position
 
 # A field is quoted, with inner quotes doubled, or holds neither a quote nor a comma.
@@ -49,11 +47,10 @@ class Delivery:
         return files.join(counts, "file_name", "left").fillna(0)
 
 
-@contextmanager
-def open_delivery(lines: DataFrame) -> Iterator[Delivery]:
-    """Check the text lines of whole files once, for use within a ``with`` block."""
-    with materialized(_headers(lines)) as headers, materialized(_check(lines, headers)) as checked:
-        yield Delivery(headers, checked)
+def check_delivery(lines: DataFrame) -> Delivery:
+    """Check the text lines of whole files, once for all that is then asked about them."""
+    headers = materialize(_headers(lines))
+    return Delivery(headers, materialize(_check(lines, headers)))
 
 
 def _split(line: Column) -> Column:

@@ -11,9 +11,9 @@ from domuscope.operators.cleaning import split_date
 from domuscope.operators.communes import with_indicators
 from domuscope.operators.conversion import conform, typed_lines
 from domuscope.profiles import LIMITS, STUDY, TRAINING, Limits
-from domuscope.runtime import materialized
+from domuscope.runtime import materialize
 from domuscope.schemas import LINES
-from domuscope.sources.registry_csv import open_delivery
+from domuscope.sources.registry_csv import check_delivery
 from domuscope.sources.tables import StoredTable
 from domuscope.streaming.duplicates import combine_copies
 from domuscope.streaming.sinks import start, start_appending, start_upserting
@@ -23,14 +23,10 @@ def load_files(text_lines: DataFrame, output: str, every: str | None = None) ->
     """Load each arriving file once, into ``lines``, ``rejected_lines`` and ``load_log``."""
 
     def load(batch: DataFrame, number: int) -> None:
-        with open_delivery(batch) as delivery:
-            parts = {
-                "lines": delivery.loaded(),
-                "rejected_lines": delivery.rejected(),
-                "load_log": delivery.log(),
-            }
-            for name, rows in parts.items():
-                StoredTable(batch.sparkSession, f"{output}/{name}").append(rows, str(number))
+        delivery = check_delivery(batch)
+        parts = {"lines": delivery.loaded(), "rejected_lines": delivery.rejected(), "load_log": delivery.log()}
+        for name, rows in parts.items():
+            StoredTable(batch.sparkSession, f"{output}/{name}").append(rows, str(number))
 
     return start(text_lines, "append", load, output, every)
 
@@ -107,18 +103,18 @@ def track_revisions(revisions: DataFrame, output: str, every: str | None = None)
 
     def pick_latest(batch: DataFrame, _: int) -> None:
         releases = StoredTable(batch.sparkSession, f"{output}/releases")
-        with materialized(batch) as changed:
-            releases.upsert(changed, key)
-            latest = (
-                releases.read()
-                .join(changed, C.SALE, "left_semi")
-                .groupBy(C.SALE)
-                .agg(
-                    F.max(C.PUBLISHED_AT).alias(C.PUBLISHED_AT),
-                    F.count("*").alias("n_releases"),
-                    *[F.max_by(name, C.PUBLISHED_AT).alias(name) for name in totals],
-                )
+        changed = materialize(batch)
+        releases.upsert(changed, key)
+        latest = (
+            releases.read()
+            .join(changed, C.SALE, "left_semi")
+            .groupBy(C.SALE)
+            .agg(
+                F.max(C.PUBLISHED_AT).alias(C.PUBLISHED_AT),
+                F.count("*").alias("n_releases"),
+                *[F.max_by(name, C.PUBLISHED_AT).alias(name) for name in totals],
             )
-            StoredTable(batch.sparkSession, f"{output}/latest").upsert(latest, [C.SALE])
+        )
+        StoredTable(batch.sparkSession, f"{output}/latest").upsert(latest, [C.SALE])
 
     return start(per_release, "update", pick_latest, output, every)
