@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
@@ -45,6 +46,13 @@ def r_squared(actual: pd.Series, predicted: pd.Series) -> float:
     return 1 - ((actual - predicted) ** 2).mean() / actual.var(ddof=0)
 
 
+def with_few_trees(regressors: dict, trees: int) -> dict:
+    return {
+        name: replace(one, trees=min(one.trees, trees)) if hasattr(one, "trees") else one
+        for name, one in regressors.items()
+    }
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run ``rows`` and return the physical plan that adaptive execution ended up with."""
     rows.collect()

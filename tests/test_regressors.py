@@ -1,6 +1,7 @@
 """The regressors, against plain single-machine versions of their definitions and held-out rows."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -18,10 +19,10 @@ from domuscope.ml.trees.chance import resample
 from domuscope.ml.trees.forest import DecisionTree, ExtraTrees, ForestModel, RandomForest
 from domuscope.operators.reshaping import small_table
 from domuscope.plans.study import contenders
-from tests.support import frame, r_squared
+from domuscope.runtime import run_together
+from tests.support import frame, r_squared, with_few_trees
 
 FEATURES = ["a", "b", "c", "flat"]
-KINDS = list(contenders(FEATURES))
 
 
 def examples(count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -41,9 +42,10 @@ def predictions(model, table) -> np.ndarray:
     return frame(model.transform(table)).sort_values("id").prediction.to_numpy()
 
 
-def quick(kind: str):
-    regressor = contenders(FEATURES)[kind]
-    return replace(regressor, trees=min(regressor.trees, 4)) if hasattr(regressor, "trees") else regressor
+def for_every_kind(spark, check) -> None:
+    """Run ``check`` on all nine regressors side by side, with few trees each."""
+    regressors = with_few_trees(contenders(FEATURES), 4)
+    run_together(spark, {kind: partial(check, kind, regressor) for kind, regressor in regressors.items()})
 
 
 def plain_tree(x: np.ndarray, y: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
@@ -191,31 +193,39 @@ def test_support_vectors_through_few_landmarks_predict_unseen_rows(spark):
     assert r_squared(frame(unseen)[C.PRICE], predictions(model, unseen)) > 0.85
 
 
-@pytest.mark.parametrize("kind", KINDS)
-def test_fit_ignores_row_order_and_partitioning(spark, kind):
+def test_fits_ignore_row_order_and_partitioning(spark):
     table = table_of(spark, *examples(400))
     shuffled = table.repartition(7).sortWithinPartitions(F.desc("id"))
-    first, second = (predictions(quick(kind).fit(rows), table) for rows in (table, shuffled))
-    np.testing.assert_allclose(first, second, rtol=1e-12)
-    assert len(set(first[:40])) == 1
 
+    def check(kind, regressor):
+        first, second = (predictions(regressor.fit(rows), table) for rows in (table, shuffled))
+        np.testing.assert_allclose(first, second, rtol=1e-12, err_msg=kind)
+        assert len(set(first[:40])) == 1, kind
 
-@pytest.mark.parametrize("kind", KINDS)
-def test_no_rows_one_row_and_equal_labels(spark, kind):
+    for_every_kind(spark, check)
+
+
+@pytest.mark.parametrize(("count", "expected"), [(0, np.nan), (1, 0.3), (20, 0.3)])
+def test_no_rows_one_row_and_equal_labels(spark, count, expected):
     x, y = examples(20)
-    table, regressor = table_of(spark, x, y), quick(kind)
-    assert np.isnan(predictions(regressor.fit(table.limit(0)), table)).all()
-    np.testing.assert_allclose(predictions(regressor.fit(table_of(spark, x[:1], y[:1])), table), y[0])
-    np.testing.assert_allclose(predictions(regressor.fit(table_of(spark, x, np.full(20, 0.3))), table), 0.3)
+    table, training = table_of(spark, x, y), table_of(spark, x, np.full(20, 0.3)).where(F.col("id") < count)
+
+    def check(kind, regressor):
+        np.testing.assert_allclose(predictions(regressor.fit(training), table), expected, err_msg=kind)
+
+    for_every_kind(spark, check)
 
 
-@pytest.mark.parametrize("kind", KINDS)
-def test_a_stored_pipeline_predicts_the_same(spark, tmp_path, kind):
+def test_stored_pipelines_predict_the_same(spark, tmp_path):
     table = table_of(spark, *examples(100))
-    fitted = Pipeline(stages=[MeanFill(FEATURES), quick(kind)]).fit(table)
-    fitted.save(f"{tmp_path}/pipeline")
-    reloaded = PipelineModel.load(f"{tmp_path}/pipeline")
-    assert np.array_equal(predictions(reloaded, table), predictions(fitted, table))
+
+    def check(kind, regressor):
+        fitted = Pipeline(stages=[MeanFill(FEATURES), regressor]).fit(table)
+        fitted.save(f"{tmp_path}/{kind}")
+        reloaded = PipelineModel.load(f"{tmp_path}/{kind}")
+        assert np.array_equal(predictions(reloaded, table), predictions(fitted, table)), kind
+
+    for_every_kind(spark, check)
 
 
 def test_gaps_are_refused_in_training_and_a_pipeline_can_fill_them(spark):
