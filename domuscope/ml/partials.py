@@ -33,6 +33,7 @@ def encode(key: int, value: Any) -> pa.RecordBatch:
 
 
 def decode(batches: Batches) -> Iterator[tuple[int, Any]]:
+    """The keys and values of rows made by :func:`encode`."""
     for batch in batches:
         for key, value in zip(batch["key"].to_pylist(), batch["value"]):
             yield key, pickle.loads(value.as_buffer())

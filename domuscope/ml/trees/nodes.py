@@ -102,6 +102,7 @@ def tree_input(rows: np.ndarray) -> np.ndarray:
 
 
 def sum_of_trees(trees: Sequence[Tree], rows: np.ndarray) -> np.ndarray:
+    """The trees' summed predictions for a matrix with a row per example."""
     features = tree_input(rows)
     return sum(tree.predict(features) for tree in trees)
 

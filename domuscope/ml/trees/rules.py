@@ -26,6 +26,7 @@ _PATTERNS = (np.arange(1 << _ANSWERS)[:, None] >> np.arange(_ANSWERS) & 1).astyp
 
 
 def amounts_of(rows: Block) -> np.ndarray:
+    """Each row's weight as the real part, and its weighted label as the imaginary part."""
     amounts = np.empty(len(rows), complex)
     amounts.real, amounts.imag = rows.weights, rows.weights * rows.labels
     return amounts

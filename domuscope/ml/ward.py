@@ -25,6 +25,8 @@ from domuscope.operators.neighbours import NEIGHBOURS, Euclidean, nearest_neighb
 from domuscope.operators.reshaping import small_table
 from domuscope.runtime import materialize, workspace
 
+_UNKNOWN = -1
+
 
 @dataclass(eq=False)
 class Ward(Estimator):
@@ -125,30 +127,24 @@ def _safe_merges(groups: DataFrame, scaler: ScalerModel, k: int) -> DataFrame:
     return mutual.where(F.col("offer") <= dearest.scalar()).select("offer.code", "offer.into")
 
 
-def _merge_last_groups(
-    means: np.ndarray, sizes: np.ndarray, scaler: ScalerModel, k: int
-) -> np.ndarray:
-    """For each of a bounded number of groups, the first group of those it ends up with."""
+def _merge_last_groups(means: np.ndarray, sizes: np.ndarray, scaler: ScalerModel, k: int) -> np.ndarray:
+    """For each of a bounded number of groups, the first group of those it ends up with.
+
+    A merge never makes another group's offer cheaper, so an outdated offer is renewed only once it is the lowest.
+    """
     means, sizes = np.array(means, order="F"), sizes.astype(float)
     scales = np.array(list(scaler.scales.values()))
     owners = np.arange(len(sizes))
-    partners, costs, gone = owners.copy(), np.zeros(len(sizes)), np.zeros(len(sizes))
-
-    def find_partner(group: int) -> None:
-        squares = squared_distances(means[[group]], means, scales)[0]
-        offers = sizes[group] * sizes / (sizes[group] + sizes) * squares + gone
-        offers[group] = np.inf
-        partners[group] = offers.argmin()
-        costs[group] = offers[partners[group]]
-
-    outdated = owners.copy()
+    partners, costs = np.full(len(sizes), _UNKNOWN), np.zeros(len(sizes))
     for _ in range(len(sizes) - k):
-        for group in outdated:
-            find_partner(group)
-        kept, joined = sorted([costs.argmin(), partners[costs.argmin()]])
+        while partners[group := costs.argmin()] == _UNKNOWN:
+            offers = sizes[group] * sizes / (sizes[group] + sizes) * squared_distances(means[[group]], means, scales)[0]
+            offers[np.isinf(costs)] = offers[group] = np.inf
+            partners[group], costs[group] = offers.argmin(), offers.min()
+        kept, joined = sorted([group, partners[group]])
         sizes[kept] += sizes[joined]
         means[kept] += (means[joined] - means[kept]) * sizes[joined] / sizes[kept]
         owners[owners == joined] = kept
-        gone[joined], costs[joined], partners[[kept, joined]] = np.inf, np.inf, (joined, -1)
-        outdated = np.flatnonzero((partners == kept) | (partners == joined))
+        costs[joined] = np.inf
+        partners[(partners == kept) | (partners == joined)] = partners[kept] = _UNKNOWN
     return owners

@@ -25,6 +25,7 @@ def squared_length(gaps: np.ndarray, scales: np.ndarray) -> np.ndarray:
 
 
 def gaps_to_box(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How far each point lies outside the box, along each axis."""
     return np.maximum(np.maximum(low - points, points - high), 0)
 
 

@@ -24,9 +24,9 @@ def _scale(axis: str, points: str) -> str:
 STANDARDIZED_COORDINATES = f"""
     WITH points AS {_POINTS}
     SELECT id_mutation, longitude, latitude,
-        (longitude + 0 * latitude - (SELECT avg(longitude) FROM points))
+        (longitude + 0 * latitude - (SELECT favg(longitude) FROM points))
             / {_scale("longitude", "points")} AS longitude_z,
-        (latitude + 0 * longitude - (SELECT avg(latitude) FROM points))
+        (latitude + 0 * longitude - (SELECT favg(latitude) FROM points))
             / {_scale("latitude", "points")} AS latitude_z
     FROM {RESIDENTIAL_LINES}"""
 

@@ -43,6 +43,13 @@ def plain_ward(points: np.ndarray, codes: np.ndarray, k: int) -> np.ndarray:
     return codes
 
 
+def first_merges_of_equals(points: np.ndarray, codes: np.ndarray, k: int) -> dict[int, int]:
+    """Each code's group when only merges of equal points are needed, and these go in the order of their codes."""
+    lowest = pd.Series(codes).groupby(list(points.T)).transform("min")
+    merges = sorted((into, code) for into, code in zip(lowest, codes) if into != code)[: len(codes) - k]
+    return dict(zip(codes, codes)) | {code: into for into, code in merges}
+
+
 def test_scaler_uses_the_population_deviation_of_complete_rows(spark, tmp_path):
     table = small_table(spark, a=[1.0, 2.0, 3.0, 4.0, 10.0, 99.0], b=[0.1] * 5 + [None])
     Scaler(["a", "b"]).fit(table).save(tmp_path)
@@ -131,6 +138,14 @@ def test_distributed_merges_equal_plain_merging(spark, k):
     assert dict(groups.select("key", "group_code").collect()) == dict(zip(codes, plain_ward(points, codes, k)))
 
 
+@pytest.mark.parametrize("finish_at", [4_096, 20])
+def test_equal_merge_costs_go_to_the_lowest_codes(spark, finish_at):
+    points = np.tile([[-1, -1], [-1, 1], [1, -1], [1, 1], [0, 2], [0, -2], [2, 0], [-2, 0]], (4, 1)).astype(float)
+    codes = np.random.default_rng(5).permutation(len(points))
+    groups = merge_groups(located(spark, points, key=codes), "key", 10, finish_at=finish_at)
+    assert dict(groups.select("key", "group_code").collect()) == first_merges_of_equals(points, codes, 10)
+
+
 def test_refinement_goes_on_from_its_last_finished_iteration(spark, small_dir, tmp_path):
     data = DataFolder(spark, small_dir)
     lines, start = data.residential_lines(), Zones.from_table(data.zone_centres())
