@@ -10,7 +10,7 @@ from domuscope.ml.trees.chance import resample
 from domuscope.ml.trees.nodes import Splits, Tree
 from domuscope.ml.trees.rules import Nodes, Rule, Runs, amounts_of
 
-_NODES_PER_CALL, _ROWS_PER_CALL = 1_024, 32_768
+_NODES_PER_CALL, _ROWS_PER_CALL = 512, 65_536
 
 
 @dataclass(frozen=True)
