@@ -111,12 +111,13 @@ def diagnose(examples: DataFrame, forests: Mapping[str, Regressor], output: str)
             importance=pa.array([shares[feature] for feature in ranked], pa.float64()),
             importance_rank=pa.array(range(1, len(ranked) + 1), pa.int32()),
         )
-        quality = evaluation.score(predictions.withColumn("model", F.lit(name)), ["model"])
-        return importances.join(quality.select("model", "n_test", "mse", "r2"), "model", "left")
+        quality = evaluation.score(predictions).select("n_test", "mse", "r2")
+        measured = zip(quality.schema, quality.first())
+        return importances.withColumns({field.name: F.lit(value).cast(field.dataType) for field, value in measured})
 
     with workspace(spark):
         findings = run_together(spark, {name: functools.partial(examine, name) for name in forests})
-    return functools.reduce(DataFrame.unionByName, findings.values()).fillna({"n_test": 0})
+    return functools.reduce(DataFrame.unionByName, findings.values())
 
 
 def run_study(

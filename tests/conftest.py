@@ -14,6 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # Makes any plan fail that ends up pairing all rows of two tables.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

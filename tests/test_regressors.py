@@ -250,3 +250,13 @@ def test_totals_over_many_partitions_survive_failed_tasks(spark):
     with TrainingSet(table_of(spark, x, y), FEATURES, C.PRICE).blocks(np.asarray, block_rows=1) as blocks:
         assert blocks.partitions > 32
         assert blocks.total(weigh_at_second_attempt) == pytest.approx(y.sum())
+
+
+def test_changed_blocks_survive_the_loss_of_their_cache(spark):
+    x, y = examples(300)
+    with TrainingSet(table_of(spark, x, y), FEATURES, C.PRICE).blocks(np.asarray, block_rows=50) as blocks:
+        for _ in range(13):
+            blocks.change(lambda rows: replace(rows, labels=rows.labels + 1))
+        for _ in range(2):
+            assert blocks.total(lambda rows: rows.weights @ rows.labels) == pytest.approx((y + 13).sum())
+            spark.catalog.clearCache()
