@@ -161,12 +161,23 @@ class TrainingBlocks:
 
     def total_by_key(
         self,
-        measure: Callable[[Block], partials.Keyed],
+        measure: Callable[[list[Block]], partials.Keyed],
         combine: Callable,
         finish: Callable[[int, Any], Any],
+        blocks_per_slab: int,
     ) -> dict[int, Any]:
-        """Combine large measures by key, and collect only what ``finish`` makes of each total."""
-        parts = self._thinned(self.emit(measure), combine)
+        """Combine large measures by key, and collect only what ``finish`` makes of each total.
+
+        ``measure`` is given each partition as slabs of joined blocks.
+        """
+
+        def on_slabs(blocks: Iterator[Block]) -> partials.Keyed:
+            slabs = []
+            while some := list(itertools.islice(blocks, blocks_per_slab)):
+                slabs.append(Block.joined(some))
+            return measure(slabs)
+
+        parts = self._thinned(self._per_partition(on_slabs), combine)
         return dict(partials.fetch(partials.merge(parts, combine, self.partitions, finish=finish)))
 
     def _per_partition(self, task: Callable[[Iterator[Block]], partials.Keyed]) -> DataFrame:

@@ -26,6 +26,7 @@ SPLITS_SCHEMA = "tree int, node long, feature int, threshold float, gain double,
 
 TASK_BYTES = 128 << 20
 _SMALLEST_TASK_ROWS = 4_096
+_BLOCKS_PER_SLAB = 4
 
 # These bound what one pass collects, and so how many trees grow together.
 _OPEN_NODES_PER_TREE, _OPEN_NODES_AT_ONCE = 1 << 12, 1 << 19
@@ -105,27 +106,31 @@ def _grow_crowns(
 
 
 def _run_step(
-    blocks: TrainingBlocks,
-    recipe: Recipe,
-    step: Step,
-    tops: dict[int, Tree],
-    nodes: dict[int, Nodes],
+    blocks: TrainingBlocks, recipe: Recipe, step: Step, tops: dict[int, Tree], nodes: dict[int, Nodes]
 ) -> dict:
     """One pass over all rows for the open nodes of many trees."""
+    # Few blocks at a time stay in the processor's cache, but large measures pay only over many rows.
+    measure_bytes = max(len(level.numbers) for level in nodes.values()) * recipe.rule.node_bytes
+    blocks_per_slab = _BLOCKS_PER_SLAB * (1 + (measure_bytes >> 20))
 
-    def measure(rows: Block) -> partials.Keyed:
+    def measure(slabs: list[Block]) -> partials.Keyed:
         for tree, (_, _, numbers, found) in nodes.items():
-            present, runs = sort_into(recipe.rows_for(tree, rows), tops[tree], numbers)
-            if not len(present):
-                continue
-            measured = step.measure(runs, None if found is None else found[present])
-            padded = np.full((len(numbers), *measured.shape[1:]), step.neutral, measured.dtype)
-            padded[present] = measured
-            yield tree, padded
-
-    return blocks.total_by_key(
-        measure, step.combine, lambda tree, total: step.conclude(total, nodes[tree])
-    )
+            total = None
+            for slab in slabs:
+                present, runs = sort_into(recipe.rows_for(tree, slab), tops[tree], numbers)
+                if not len(present):
+                    continue
+                part = step.measure(runs, None if found is None else found[present])
+                if total is None:
+                    total = np.full((len(numbers), *part.shape[1:]), step.neutral, part.dtype)
+                total[present] = step.combine(total[present], part)
+            if total is not None:
+                yield tree, total
+
+    def conclude(tree: int, total: np.ndarray) -> object:
+        return step.conclude(total, nodes[tree])
+
+    return blocks.total_by_key(measure, step.combine, conclude, blocks_per_slab)
 
 
 def _finish(

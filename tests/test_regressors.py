@@ -100,7 +100,7 @@ def test_fully_grown_trees_reproduce_their_training_rows(spark, forest):
 def test_distributed_growth_gives_the_same_trees(spark, kind, task_bytes):
     table, unseen = table_of(spark, *examples(900)), table_of(spark, *examples(300, seed=1))
     forest = kind(FEATURES, trees=3, max_depth=6)
-    spread_out = replace(forest, block_rows=50, task_bytes=task_bytes)
+    spread_out = replace(forest, block_rows=15, task_bytes=task_bytes)
     np.testing.assert_allclose(predictions(spread_out.fit(table), unseen), predictions(forest.fit(table), unseen))
 
 
