@@ -8,6 +8,8 @@ import numpy as np
 from domuscope.ml.blocks import Block
 
 _EXACT_UP_TO = 64
+# More draws of a single copy are less likely than the finest step of :func:`uniform`.
+_MOST_DRAWS_OF_ONE = 15
 
 
 def _poisson_ladder() -> np.ndarray:
@@ -50,9 +52,10 @@ def uniform_per_feature(purpose: tuple[int, ...], nodes: np.ndarray, features: i
 def resample(rows: Block, seed: int, tree: int) -> Block:
     """One tree's bootstrap sample: every copy of a row is drawn a Poisson(1) number of times."""
     copies, draw = rows.weights, uniform(seed, tree, rows.keys)
-    rung = np.minimum(copies, _EXACT_UP_TO).astype(np.int64) - 1
-    ladder = _LADDER[: rung.max(initial=0) + 1]
-    drawn = (np.searchsorted(ladder.ravel(), rung + draw) - rung * ladder.shape[1]).astype(float)
+    drawn = sum((draw > step).view(np.uint8) for step in _LADDER[0, :_MOST_DRAWS_OF_ONE]).astype(float)
+    several = np.flatnonzero((copies > 1) & (copies <= _EXACT_UP_TO))
+    rung = copies[several] - 1
+    drawn[several] = np.searchsorted(_LADDER.ravel(), rung + draw[several]) - rung * _LADDER.shape[1]
     # With more copies the count is as good as normal (Box and Muller 1958).
     many = np.flatnonzero(copies > _EXACT_UP_TO)
     angle = 2 * np.pi * uniform(seed, tree, rows.keys[many], 1)

@@ -145,13 +145,12 @@ class RandomCut:
         first_cell, amounts = runs.node_of_row() << _ANSWERS, []
         for first in range(0, self.features, _ANSWERS):
             some = slice(first, first + _ANSWERS)
-            goes_left = runs.features[some] <= thresholds.T[some].repeat(runs.sizes, axis=1)
             pattern = np.zeros(len(first_cell), np.uint8)
-            for answers in goes_left[::-1].view(np.uint8):
-                pattern += pattern + answers
+            for values, cuts in zip(runs.features[some][::-1], thresholds.T[some][::-1]):
+                pattern += pattern + (values <= cuts.repeat(runs.sizes)).view(np.uint8)
             by_pattern = np.zeros((len(thresholds), len(_PATTERNS)), complex)
             np.add.at(by_pattern.reshape(-1), first_cell + pattern, runs.amounts)
-            amounts.append(by_pattern @ _PATTERNS[:, : len(goes_left)])
+            amounts.append(by_pattern @ _PATTERNS[:, : len(runs.features[some])])
         return np.column_stack([*amounts, by_pattern.sum(axis=1)])
 
     @staticmethod

@@ -28,6 +28,8 @@ class Recipe:
 
 def sort_into(rows: Block, top: Tree, leaves: np.ndarray) -> tuple[np.ndarray, Runs]:
     """Which of ``leaves`` some of the rows reach, and those rows in the order of their leaves."""
+    if len(top.node) == 1 and len(rows):
+        return np.arange(1), Runs(rows.features, amounts_of(rows), np.array([len(rows)]))
     leaf = top.route(rows.features, leaves)
     sizes = np.bincount(leaf, minlength=len(leaves) + 1)[:-1]
     order = np.argsort(leaf.astype(np.min_scalar_type(len(leaves))), kind="stable")[: sizes.sum()]
@@ -75,4 +77,6 @@ def _open_children(
     for portion in np.unique(portions):
         part = np.flatnonzero(portions == portion)
         rows = order[starts[part[0]] :][: sizes[part].sum()]
-        yield children[part], Runs(runs.features.take(rows, axis=1), runs.amounts.take(rows), sizes[part])
+        # No row is out of range; wrapping is merely quicker than checking.
+        features = runs.features.take(rows, axis=1, mode="wrap")
+        yield children[part], Runs(features, runs.amounts.take(rows), sizes[part])
