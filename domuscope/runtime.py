@@ -6,6 +6,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,6 +39,7 @@ SESSION_SETTINGS = {
 _setup_lock = threading.RLock()
 _scratch_folders: dict[tuple[str, str], str] = {}
 _shipped_to: set[str] = set()
+_releasing: Counter[SparkSession] = Counter()
 _workspace: contextvars.ContextVar[str | None] = contextvars.ContextVar("workspace", default=None)
 
 
@@ -49,7 +52,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -108,6 +112,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A block whose writes delete their shuffle files as they finish, not when the garbage is next collected."""
+    with _setup_lock:
+        is_ours = bool(_releasing[spark]) or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _releasing[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _setup_lock:
+            _releasing[spark] -= is_ours
+            if not _releasing[spark]:
+                del _releasing[spark]
+                if is_ours:
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and order."""
     _checkpoint_root(rows.sparkSession)

@@ -54,3 +54,15 @@ print(materialize(zone_map(spark, {small_dir!r})).inputFiles())
     run = subprocess.run([sys.executable, "-c", application], cwd=tmp_path, capture_output=True, text=True, timeout=300)
     assert run.returncode == 0, run.stderr
     assert tmp_path.name in run.stdout
+
+
+def test_releasing_shuffles_leaves_the_session_as_it_was(spark, configure):
+    setting = runtime._SHUFFLE_CLEANUP
+    with runtime.releasing_shuffles(spark):
+        with runtime.releasing_shuffles(spark):
+            pass
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting, None) is None
+    configure({setting: "false"})
+    with runtime.releasing_shuffles(spark):
+        assert spark.conf.get(setting) == "false"
