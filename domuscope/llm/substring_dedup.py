@@ -56,10 +56,12 @@ class Chunker:
         return np.sort(np.concatenate([cuts, *forced])) if forced else cuts
 
     def digests(self, text: bytes) -> list[tuple[int, int, int]]:
-        """Start, end and signed 64-bit digest of the run of chunks that begins at each cut."""
+        """Start, end and signed 64-bit digest of the run of chunks from each cut, and of the run that ends the text."""
         cuts = self.cuts(text)
         last = np.searchsorted(cuts, cuts + self.min_bytes)
-        bounds = zip(cuts.tolist(), cuts[last[last < len(cuts)]].tolist())
+        bounds = list(zip(cuts.tolist(), cuts[last[last < len(cuts)]].tolist()))
+        if bounds and bounds[-1][1] < len(text):
+            bounds.append((bounds[-1][0], len(text)))
         return [(start, end, xxh3_64_intdigest(text[start:end]) - (1 << 63)) for start, end in bounds]
 
 
