@@ -59,7 +59,8 @@ class LineBlocks:
         def continues_article(stretch: _Stretch) -> bool:
             if home.article:
                 return stretch.home().article is home.article
-            return stretch.home().box is home.box or (stretch.peak >= surge and stretch.home().style == home.style)
+            shares_box = stretch.home().box is home.box and home.box.tag not in ("html", "body")
+            return shares_box or (stretch.peak >= surge and stretch.home().style == home.style)
 
         parts = [at for at, stretch in enumerate(stretches) if continues_article(stretch)]
         kept = [line for stretch in stretches[parts[0] : parts[-1] + 1] for line in stretch.lines]

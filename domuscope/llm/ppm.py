@@ -65,6 +65,9 @@ class ContextTree:
         shorter_mass[0], excluded[0] = 256, min(distinct[0], 255)
         self._escape_bits = np.log2(mass / distinct * (shorter_mass - excluded) / shorter_mass)
 
+    def __len__(self) -> int:
+        return len(self._grams)
+
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of the last byte of each gram."""
         bits, uncoded = np.zeros(len(grams)), np.ones(len(grams), bool)
