@@ -95,9 +95,14 @@ def drop_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that :func:`contamination` finds clean."""
+    """The rows, unchanged, that :func:`contamination` finds clean.
+
+    Texts are shuffled only if more than ``rule.block_rows`` documents have to go.
+    """
     name = spare_name(docs, "key")
     found = stored(_overlaps(docs, benchmark, rule, id_col, text_col).select(F.col("key").alias(name)))
+    if found.count() <= rule.block_rows:
+        found = F.broadcast(found)
     return docs.join(found, row_key(id_col, text_col) == F.col(name), "left_anti")
 
 
