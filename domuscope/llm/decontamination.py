@@ -192,4 +192,5 @@ def _verified(candidates: DataFrame, rule: Containment) -> DataFrame:
         contained = F.slice("words", first, length) == F.col("window")
     else:
         contained = sum(map(has_shingle, range(rule.window_words - rule.shingle_words + 1))) >= _shingles_needed(rule)
-    return candidates.where(fits & contained).select("key", "window", start.alias("start"), (start + length).alias("end"))
+    hits = candidates.where(fits & contained)
+    return hits.select("key", "window", start.alias("start"), (start + length).alias("end"))

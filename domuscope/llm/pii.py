@@ -38,12 +38,17 @@ _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _MAILBOX = string.ascii_lowercase + string.digits + "._%+-"
 _LABEL = r"\b(?:[ _]?(?:number|num|no|nr|id)\b)?[ .:#=]{0,4}"
 _SPELLED_DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
+_GROUPS_OF_FOUR = r" [a-z0-9]{4}(?: (?=[a-z]{0,3}[0-9])[a-z0-9]{1,4}){2,7}"
 
 
 def _digits(value: str) -> list[int]:
     return [int(character) for character in value if character.isdigit()]
 
 
+def _has_digits(fewest: int, most: int) -> Callable[[str], bool]:
+    return lambda value: fewest <= len(_digits(value)) <= most
+
+
 def _is_ipv4(value: str) -> bool:
     parts = [part.lstrip("0") for part in value.split(".")]
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
@@ -107,7 +112,7 @@ _PARSERS = {
     "email": _Parser(["@"], re.compile(r"@[a-z0-9-]+(?:\.[a-z0-9-]+)+"), _MAILBOX),
     "ip": _Parser([f".{digit}" for digit in string.digits], re.compile(r"(?:\.[0-9]+){3}"), string.digits, _is_ipv4),
     "card": _Parser(string.digits, re.compile(r"[0-9](?:[ -]?[0-9])++"), valid=_is_card),
-    "phone": _Parser(["+"], re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), valid=lambda value: 10 <= len(_digits(value)) <= 15),
+    "phone": _Parser(["+"], re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), valid=_has_digits(10, 15)),
     "spelled_email": _Parser(
         ["[at]", "(at)", " [at]", " (at)"],
         re.compile(rf" ?[\[(]at[\])] ?[a-z0-9-]+(?:{_SPELLED_DOT}[a-z0-9-]+)+"),
@@ -118,17 +123,17 @@ _PARSERS = {
     "local_phone": _after_cue(
         "tel|telephone|phone|mobile|fax|sms",
         rf"{_LABEL}(\(?[0-9][ ().0-9-]+[0-9])",
-        lambda value: 7 <= len(_digits(value)) <= 15,
+        _has_digits(7, 15),
     ),
     "iban": _after_cue(
         "iban|account",
-        rf"{_LABEL}([a-z]{{2}}[0-9]{{2}}(?:[a-z0-9]{{11,30}}| [a-z0-9]{{4}}(?: (?=[a-z]{{0,3}}[0-9])[a-z0-9]{{1,4}}){{2,7}}))\b",
+        rf"{_LABEL}([a-z]{{2}}[0-9]{{2}}(?:[a-z0-9]{{11,30}}|{_GROUPS_OF_FOUR}))\b",
         _is_iban,
     ),
     "account": _after_cue(
         "account|acct|passport|ssn",
         rf"{_LABEL}([a-z]{{0,2}}[0-9](?:[ -]?[0-9])++)\b",
-        lambda value: 6 <= len(_digits(value)) <= 20,
+        _has_digits(6, 20),
     ),
     "secret": _after_cue(
         "password|passwd|pwd|secret|token|apikey|api_key|api-key|access_key|secret_key",

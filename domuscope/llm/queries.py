@@ -60,12 +60,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in eight shards, and its shard once there is a ninth.
 
-    ``size`` is the text's bytes and a separator. ``law`` says that the key alone decides the shard.
+    ``size`` is the text's bytes, of which null has none, and a separator. ``law`` says that the key alone decides.
     """
+    text = F.coalesce("text", F.lit(""))
     records = DataFolder(spark, data_dir).table("documents").select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
     placed = assign_shards(records, SHARDS, shuffle_by=["text_crc32"])
@@ -86,9 +87,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word windows of benchmark items, and a digest of those items."""
     found = contamination(corpus_table(spark, data_dir, "documents"), DataFolder(spark, data_dir).table("benchmark"))
-    listed = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    digest = F.sha2(F.array_join(F.sort_array(F.col("items").cast("array<string>")), ","), 256)
     n_items = F.size("items").cast("long").alias("n_items")
-    return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(listed, 256).alias("items_sha256"), "contaminated")
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest.alias("items_sha256"), "contaminated")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def numbered(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(name) for name in CLASHING}).withColumn("tags", F.create_map(F.lit(1), F.lit(2)))
+    return rows.withColumns({name: F.lit(name) for name in CLASHING} | {"tags": F.create_map(F.lit(1), F.lit(2))})
 
 
 def has_clashing_columns(rows: list) -> bool:

@@ -55,7 +55,8 @@ def test_anchor_expansion_equals_searching_for_patterns(parts):
         ("10.0.0.1.20.0.0.2 and 300.1.2.3.4", [("ip", "10.0.0.1"), ("ip", "20.0.0.2")]),
         ("4111-1111-1111-1111, 4111 1111 1111 1112", [("card", "4111-1111-1111-1111")]),
         ("call +1 (202) 555-0100.", [("phone", "+1 (202) 555-0100")]),
-        ("jo [at] example [dot] org, jo(at)example.org", [("spelled_email", "jo [at] example [dot] org"), ("spelled_email", "jo(at)example.org")]),
+        ("ask jo [at] example [dot] org now", [("spelled_email", "jo [at] example [dot] org")]),
+        ("ask jo(at)example.org", [("spelled_email", "jo(at)example.org")]),
         ("from 2001:db8::8a2e:7334 at 12:30:45", [("ipv6", "2001:db8::8a2e:7334")]),
         ("ftp://jo:hunter2@host/a https://example.org/@jo", [("login", "jo:hunter2")]),
         ("Tel.: (030) 555 0100, hotel 1234567", [("local_phone", "(030) 555 0100")]),

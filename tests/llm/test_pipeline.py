@@ -9,7 +9,8 @@ from tests.llm.made_up import DOCUMENTS, has_clashing_columns, odd_documents, te
 
 @pytest.fixture
 def folder(spark, tmp_path) -> str:
-    spark.createDataFrame([(1, text(900, 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, text(900, 20))], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 

@@ -31,7 +31,8 @@ def test_an_insertion_moves_only_the_nearest_cuts():
 
 
 def test_later_copies_of_passages_go_and_nothing_else(spark, many_partitions):
-    passages = [text(seed, 51) for seed in range(60)] + [text(60, 51, "éàß漢字😀ñ"), text(61, 60, "漢字仮名文").replace(" ", "")]
+    passages = [text(seed, 51) for seed in range(60)]
+    passages += [text(60, 51, "éàß漢字😀ñ"), text(61, 60, "漢字仮名文").replace(" ", "")]
     firsts = [f"{text(100 + at, 20)} {passage} {text(200 + at, 9)}" for at, passage in enumerate(passages)]
     laters = [f"{text(300 + at, at + 1)} {passage}\n{text(400 + at, 30)}" for at, passage in enumerate(passages)]
     clean = [f"{text(500 + at, 40)} {text(999, 15)} {text(600 + at, 40)}" for at in range(20)]
