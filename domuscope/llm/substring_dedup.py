@@ -50,10 +50,14 @@ class Chunker:
             lowest, middle = _sliding_minimum(hashes, radius), hashes[radius:-radius]
             inner = np.flatnonzero((middle < lowest[: -radius - 1]) & (middle <= lowest[radius + 1 :])) + radius + 1
         cuts = np.concatenate(([0], inner, [len(text)]))
-        # Text with a short period has no single lowest hash.
-        longest = 8 * radius
-        forced = [np.arange(cuts[at], cuts[at + 1], longest)[1:] for at in np.flatnonzero(np.diff(cuts) > longest)]
-        return np.sort(np.concatenate([cuts, *forced])) if forced else cuts
+        # Text with a short period has no single lowest hash. Cutting at the first one keeps its chunks in phase.
+        forced = []
+        for at in np.flatnonzero(np.diff(cuts) > 8 * radius):
+            position = cuts[at]
+            while cuts[at + 1] - position > 4 * radius:
+                position += radius + 1 + hashes[position + radius : position + 3 * radius].argmin()
+                forced.append(position)
+        return np.sort(np.append(cuts, forced)) if forced else cuts
 
     def digests(self, text: bytes) -> list[tuple[int, int, int]]:
         """Start, end and signed 64-bit digest of the run of chunks from each cut, and of the run that ends the text."""

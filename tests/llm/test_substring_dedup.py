@@ -30,6 +30,11 @@ def test_an_insertion_moves_only_the_nearest_cuts():
     assert (before[before > 3_050] + 7).tolist() == after[after > 3_057].tolist()
 
 
+def test_text_with_a_short_period_is_cut_alike_after_any_lead_in():
+    runs = [Chunker().digests(f"{text(seed, 9)} {'again ' * 51}".encode()) for seed in range(20)]
+    assert set.intersection(*[{digest for *_, digest in own} for own in runs])
+
+
 def test_later_copies_of_passages_go_and_nothing_else(spark, many_partitions):
     passages = [text(seed, 51) for seed in range(60)]
     passages += [text(60, 51, "éàß漢字😀ñ"), text(61, 60, "漢字仮名文").replace(" ", "")]
