@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 documents have pass through unchanged, texts of any length are processed whole, and no documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from domuscope.llm.decontamination import drop_contaminated
@@ -12,8 +14,8 @@ from domuscope.llm.language_id import learn_languages
 from domuscope.llm.minhash import drop_near_duplicates
 from domuscope.llm.mixing import mix_sources
 from domuscope.llm.queries import SHARDS, corpus_table, tiered_weights
-from domuscope.llm.sharding import assign_shards
-from domuscope.runtime import working_path, workspace
+from domuscope.llm.sharding import assign_shards, write_shards
+from domuscope.runtime import build_session, working_path, workspace
 from domuscope.sources.datasets import DataFolder
 
 
@@ -71,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with workspace(spark):
             docs = stored(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    given = parser.parse_args()
+    files = write_shards(run(build_session(), given.data), given.output)
+    files.groupBy("shard").sum("n_rows").orderBy("shard").show()
+
+
+if __name__ == "__main__":
+    main()
