@@ -5,9 +5,10 @@
 3. Candidates are compared in bounded blocks, first by signature and then on their full sets. A block reports only
    which of its nodes hang together, never their pairs.
 4. Large-star and small-star steps join those reports into components.
-5. Where a neighbourhood filled several blocks, the nodes outside its largest component are compared with all of
-   it, in tiles. Pairs within a component need no look, so the work on a group of near copies grows with its
-   size times its strays, not with the square of its size.
+5. A neighbourhood that filled several blocks may still hide links, but only between its components. Counting
+   shingles rules out every node that has too few in common with all other components together, such as pages that
+   share only a template. The strays that remain outside the largest component meet all blocks, in tiles. So the
+   work on a crowded bucket grows with its size times those strays, not with the square of its size.
 """
 
 import math
@@ -166,16 +167,28 @@ def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFra
     components = connected_components(_confirmed_links(blocks, candidates, minhash))
     if crowded.isEmpty():
         return components
-    tiles = _stray_tiles(stored(with_root(loads.join(crowded, "leader"), components)))
-    late_links = _confirmed_links(tiles, candidates, minhash)
+    crowds = stored(with_root(loads.join(crowded, "leader", "left_semi"), components))
+    late_links = _confirmed_links(_stray_tiles(_may_link_out(crowds, candidates, minhash)), candidates, minhash)
     return components if late_links.isEmpty() else connected_components(components.union(late_links))
 
 
+@stores_result
+def _may_link_out(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``members`` that have at least the threshold's share of their shingles in other components."""
+    listed = batched(members.sparkSession, lambda text: minhash.shingles(text).view(np.int64), "array<long>")
+    nodes = candidates.join(members.select("node", "root").distinct(), "node")
+    shingles = stored(nodes.select("node", "root", "n_shingles", F.explode(listed("text")).alias("shingle")))
+    bridges = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("bridges")).where("bridges")
+    shared = shingles.join(stored(bridges), "shingle").groupBy("node", "n_shingles").count()
+    return members.join(shared.where(F.col("count") + 1 > minhash.threshold * F.col("n_shingles")), "node", "left_semi")
+
+
 def _stray_tiles(members: DataFrame) -> DataFrame:
     """Let each block of nodes outside a neighbourhood's main component meet each block of the neighbourhood."""
     by_component = members.groupBy("leader", "root").agg(F.sum("load").alias("load"))
     plans = by_component.groupBy("leader").agg(
         F.max(F.struct("load", "root"))["root"].alias("main"),
+        F.ceil(F.sum("load")).cast("int").alias("blocks"),
         F.ceil(F.sum("load") - F.max("load")).cast("int").alias("stray_blocks"),
     )
     unsettled = members.join(stored(plans.where("stray_blocks > 0")), "leader")

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from domuscope.llm import minhash as minhash_module
 from domuscope.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from tests.llm.made_up import by_id, has_clashing_columns, numbered, odd_documents, prose, roots, text
 
@@ -39,6 +40,14 @@ def test_components_equal_those_of_all_pairs(spark, block_rows):
     assert list(map(tuple, by_id(found))) == exhaustive(texts, 3, 85)
 
 
+def test_pages_that_share_only_a_template_are_not_compared_across_blocks(spark, monkeypatch):
+    placed, stray_tiles = [], minhash_module._stray_tiles
+    monkeypatch.setattr(minhash_module, "_stray_tiles", lambda rows: placed.append(rows.count()) or stray_tiles(rows))
+    pages = numbered(spark, [f"{text(0, 150)} {text(seed, 50)}" for seed in range(1, 300)])
+    assert all(row.kept for row in near_duplicates(pages, MinHash(block_rows=8)).collect())
+    assert placed == [0]
+
+
 def test_links_right_at_the_threshold_hold_and_those_below_do_not(spark):
     texts = [text(seed, count) for seed in range(120) for count in (104, 84 - seed % 2)]
     kept = [row.kept for row in by_id(near_duplicates(numbered(spark, texts)))]
