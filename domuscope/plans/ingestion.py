@@ -1,17 +1,13 @@
-"""Loading deliveries into typed tables, with everything that cannot be used set aside.
-
-Rejects are stored before the table, so a finished table always has its quarantine beside it.
-"""
+"""Loading deliveries into typed tables, with everything that cannot be used set aside."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from domuscope import columns as C
 from domuscope.operators.conversion import UNREADABLE, converted_lines, unreadable_lines
-from domuscope.runtime import workspace
 from domuscope.sources import indicator_csv
-from domuscope.sources.registry_csv import check_delivery
+from domuscope.sources.registry_csv import Delivery, rejected_lines
 from domuscope.sources.tables import StoredTable, store
-from domuscope.sources.text import fingerprint, read_lines
+from domuscope.sources.text import fingerprint, list_files
 
 
 class UnreadableValueError(ValueError):
@@ -21,15 +17,12 @@ class UnreadableValueError(ValueError):
 def ingest_registry(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load the registry files in ``source`` into ``lines`` and ``rejected_lines`` under ``output``.
 
-    Nothing is redone if the stored table was made from exactly these files.
+    The lines are read once and written once. Neither table is redone if it was made from exactly these files.
     """
     table, tag = StoredTable(spark, f"{output}/lines"), fingerprint(spark, source)
-    if table.tag() == tag:
-        return table.read()
-    with workspace(spark):
-        delivery = check_delivery(read_lines(spark, source))
-        store(delivery.rejected(), f"{output}/rejected_lines")
-        return table.replace(delivery.loaded(), tag)
+    lines = table.ensure(tag, lambda: Delivery(list_files(spark, source)).checked_lines())
+    StoredTable(spark, f"{output}/rejected_lines").ensure(tag, lambda: rejected_lines(table.last_write()))
+    return lines
 
 
 def ingest_indicators(spark: SparkSession, source: str, output: str) -> DataFrame:

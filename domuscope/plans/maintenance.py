@@ -25,18 +25,14 @@ def merge_release(release: DataFrame, folder: str) -> None:
     table.upsert(newer_than_stored(release.select(stored.columns), stored), [C.SALE])
 
 
-def merge_releases(revisions: DataFrame, folder: str, max_steps: int = 8) -> DataFrame:
-    """Merge the releases in ``revisions`` oldest first, and return the table as it then is.
+def merge_releases(revisions: DataFrame, folder: str) -> DataFrame:
+    """Merge the releases in ``revisions`` one by one, oldest first, and return the table as it then is.
 
-    Each is committed on its own, so a stop loses at most one. A backlog of more than ``max_steps``
-    releases is caught up with in the last step, which takes all the rest together.
+    Each is committed on its own, so a stop loses at most one.
     """
     moment = F.unix_micros(F.col(C.PUBLISHED_AT).cast("timestamp"))
-    releases = revisions.select(moment.alias("moment")).distinct().orderBy("moment").limit(max_steps)
-    moments = [row.moment for row in releases.collect()]
-    for start in moments:
-        in_step = moment >= start if start == moments[-1] else moment == start
-        merge_release(revisions.where(in_step), folder)
+    for (published,) in sorted(revisions.select(moment).dropna().distinct().collect()):
+        merge_release(revisions.where(moment == published), folder)
     return StoredTable(revisions.sparkSession, folder).read()
 
 

@@ -38,6 +38,18 @@ class SharedPath:
         finally:
             stream.close()
 
+    def first_line(self) -> bytes:
+        """The bytes before the first line feed. A compressed file is unpacked that far."""
+        hadoop = self.spark._jvm.org.apache.hadoop
+        codec = hadoop.io.compress.CompressionCodecFactory(self._system.getConf()).getCodec(self._location)
+        stream, line = self._system.open(self._location), hadoop.io.Text()
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            hadoop.util.LineReader(stream, b"\n").readLine(line)
+            return bytes(line.copyBytes())
+        finally:
+            stream.close()
+
     def create_file(self, content: bytes = b"") -> None:
         """Write a new file, with its parent folders. An existing file is never replaced."""
         stream = self._system.create(self._location, False)

@@ -5,52 +5,49 @@ files differ in their columns, and bad lines must be accounted for, so lines are
 expressions and matched with their own file's header.
 """
 
-from dataclasses import dataclass
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domuscope import columns as C
 from domuscope import schemas
 from domuscope.operators.conversion import read_text
-from domuscope.runtime import materialize
-from domuscope.sources.text import bare, file_name, line_position
+from domuscope.operators.reshaping import small_table
+from domuscope.sources.tables import SET_ASIDE
+from domuscope.sources.text import bare, file_name, first_lines, literal_path, read_lines
 
 # A field is quoted, with inner quotes doubled, or holds neither a quote nor a comma.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _WELL_QUOTED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
-@dataclass(frozen=True)
 class Delivery:
-    """Some registry files, checked line by line."""
-
-    headers: DataFrame
-    lines: DataFrame
-
-    def loaded(self) -> DataFrame:
-        """The sound lines: their file name and the declared columns, typed."""
-        return self.lines.where(F.col("reason").isNull()).select("file_name", *schemas.LINES.names)
-
-    def rejected(self) -> DataFrame:
-        """The other data lines: their file name, their text as it came, and the reason."""
-        return self.lines.dropna(subset=["reason"]).select("file_name", "raw_line", "reason")
-
-    def log(self) -> DataFrame:
-        """One row per file: whether its header is usable, and what became of its lines."""
-        counts = self.lines.groupBy("file_name").agg(
-            F.count_if(F.col("reason").isNull()).alias("n_loaded"),
-            F.count("reason").alias("n_rejected"),
+    """The registry files in the column ``file_path`` of ``files``, and their headers."""
+
+    def __init__(self, files: DataFrame):
+        spark = files.sparkSession
+        uris = [row.file_path for row in files.select("file_path").collect()]
+        first = pa.array(first_lines(spark, uris), pa.binary())
+        self._headers = _headers(small_table(spark, file_path=pa.array(uris, pa.string()), first_line=first))
+        self._lines = read_lines(spark, *map(literal_path, uris))
+
+    def checked_lines(self) -> DataFrame:
+        """Every data line, from one scan: its file name and either the declared columns, typed, or ``SET_ASIDE``."""
+        return _check(self._lines, self._headers)
+
+    def log(self, checked: DataFrame) -> DataFrame:
+        """One row per file: whether its header is usable, and what became of its ``checked`` lines."""
+        counts = checked.groupBy("file_name").agg(
+            F.count_if(F.col(SET_ASIDE).isNull()).alias("n_loaded"),
+            F.count(SET_ASIDE).alias("n_rejected"),
             F.count_distinct(C.SALE).alias("n_sales"),
         )
-        files = self.headers.select("file_name", "header_ok")
-        return files.join(counts, "file_name", "left").fillna(0)
+        return self._headers.select("file_name", "header_ok").join(counts, "file_name", "left").fillna(0)
 
 
-def check_delivery(lines: DataFrame) -> Delivery:
-    """Check the text lines of whole files, once for all that is then asked about them."""
-    headers = materialize(_headers(lines))
-    return Delivery(headers, materialize(_check(lines, headers)))
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """Those ``checked`` lines that were set aside: their file name, their text as it came, and the reason."""
+    return checked.where(F.col(f"{SET_ASIDE}.reason").isNotNull()).select("file_name", f"{SET_ASIDE}.*")
 
 
 def _split(line: Column) -> Column:
@@ -64,17 +61,14 @@ def _unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _headers(files: DataFrame) -> DataFrame:
     """Each file's first line, its number of fields and the positions of the declared columns."""
     names, needed = F.col("names"), F.lit(schemas.LINES.names)
     named_once = F.forall(
         needed, lambda name: F.array_size(names) - F.array_size(F.array_remove(names, name)) == 1
     )
     return (
-        lines.where(F.col("split_start") == 0)
-        .withColumn("position", line_position())
-        .groupBy("file_path")
-        .agg(bare(F.min_by("raw_line", "position")).alias("header"))
+        files.withColumn("header", bare(F.col("first_line").cast("string")))
         .withColumn("names", F.transform(_split(F.col("header")), _unquote))
         .select(
             "file_path",
@@ -107,5 +101,5 @@ def _check(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .withColumn("fields", _split(line))
         .withColumn("reason", fault)
         .withColumn("picked", F.when(reason.isNull(), picked))
-        .select("file_name", reason, F.when(reason.isNotNull(), F.col("raw_line")).alias("raw_line"), *typed)
+        .select("file_name", *typed, F.when(reason.isNotNull(), F.struct("raw_line", reason)).alias(SET_ASIDE))
     )

@@ -11,6 +11,9 @@ from domuscope.sources.versions import Version, finished_versions, next_version
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _VERSION, _DELETED = "_version", "_deleted"
 
+# A row with a value in this column is written but is no part of the table, so that a load needs only one pass.
+SET_ASIDE = "_set_aside"
+
 
 class StoredTable:
     """A table kept as its last full copy plus the changes written since.
@@ -37,10 +40,10 @@ class StoredTable:
         plain = [version.path for version in live if version.kind != _UPSERT]
         upserts = [version.path for version in live if version.kind == _UPSERT]
         if not upserts:
-            return self.spark.read.parquet(*plain)
+            return _accepted(self.spark.read.parquet(*plain))
         rows = changes = self.spark.read.parquet(*upserts)
         if plain:
-            base = self.spark.read.parquet(*plain)
+            base = _accepted(self.spark.read.parquet(*plain))
             rows = base.withColumns({_VERSION: F.lit(0), _DELETED: F.lit(False)}).unionByName(rows)
         key = changes.schema[_VERSION].metadata["key"]
         current = drop_superseded(rows.where(~F.col(_DELETED)), changes, key, _VERSION)
@@ -50,7 +53,11 @@ class StoredTable:
         """Make ``rows`` the whole table, and return them as read back."""
         version = next_version(self.spark, self.folder, _FULL, tag)
         self._write(rows, version)
-        return self.spark.read.schema(rows.schema).parquet(version.path)
+        return _accepted(self.spark.read.schema(rows.schema).parquet(version.path))
+
+    def last_write(self) -> DataFrame:
+        """The rows of the last finished write, including those that were set aside."""
+        return self.spark.read.parquet(self._latest().path)
 
     def ensure(self, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table if it was last written under ``tag``; otherwise build and store it first."""
@@ -104,6 +111,10 @@ class StoredTable:
         marked.parquet(version.path)
 
 
+def _accepted(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(SET_ASIDE).isNull()).drop(SET_ASIDE) if SET_ASIDE in rows.columns else rows
+
+
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the table in ``folder`` with ``rows``, and return them as read back."""
     return StoredTable(rows.sparkSession, folder).replace(rows)

@@ -1,25 +1,42 @@
 """Text files as lines that know where they came from. Large files are read in parallel."""
 
+import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from domuscope.sources.files import SharedPath
+
 _BYTE_ORDER_MARK = "\ufeff"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+_FILES_OPEN_AT_ONCE = 32
+
+
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Each ``raw_line`` of some files or folders, with its ``file_path`` and the ``split_start`` of its task."""
+    text = spark.read.text([str(path) for path in paths], lineSep="\n")
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return text.select("_metadata.file_path", split_start, F.col("value").alias("raw_line"))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``raw_line`` of a file or folder, with its ``file_path`` and the ``split_start`` of its task."""
-    return _with_origin(spark.read.text(str(path), lineSep="\n"))
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, a URI, and the size and time of each file under ``path`` that is not empty. None is read."""
+    files = spark.read.format("binaryFile").load(str(path))
+    return files.select("_metadata.file_path", "length", "modificationTime")
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The stream of :func:`read_lines` over the files that land in ``folder``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(str(folder), lineSep="\n"))
+def literal_path(uri: str) -> str:
+    """The path by which Spark's readers find exactly the file at ``uri``."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    split_start = F.col("_metadata.file_block_start").alias("split_start")
-    return text.select("_metadata.file_path", split_start, F.col("value").alias("raw_line"))
+def first_lines(spark: SparkSession, uris: Sequence[str]) -> list[bytes]:
+    """The first line of each file. Unlike a scan, this reads nothing beyond it."""
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+        return list(pool.map(lambda uri: SharedPath(spark, unquote(uri)).first_line(), uris))
 
 
 def file_name() -> Column:
@@ -40,6 +57,5 @@ def line_position() -> Column:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short tag that changes when a file under ``path`` is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").load(str(path))
-    mixed = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.hex(F.coalesce(mixed, F.lit(0)))).first()[0]
+    files = list_files(spark, path)
+    return files.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0)))).first()[0]

@@ -11,24 +11,27 @@ from domuscope.operators.cleaning import split_date
 from domuscope.operators.communes import with_indicators
 from domuscope.operators.conversion import conform, typed_lines
 from domuscope.profiles import LIMITS, STUDY, TRAINING, Limits
-from domuscope.runtime import materialize
 from domuscope.schemas import LINES
-from domuscope.sources.registry_csv import check_delivery
+from domuscope.sources.registry_csv import Delivery, rejected_lines
 from domuscope.sources.tables import StoredTable
 from domuscope.streaming.duplicates import combine_copies
+from domuscope.streaming.releases import latest_releases
 from domuscope.streaming.sinks import start, start_appending, start_upserting
 
 
-def load_files(text_lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Load each arriving file once, into ``lines``, ``rejected_lines`` and ``load_log``."""
+def load_files(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Load each of the arriving ``files`` once, into ``lines``, ``rejected_lines`` and ``load_log``."""
 
     def load(batch: DataFrame, number: int) -> None:
-        delivery = check_delivery(batch)
-        parts = {"lines": delivery.loaded(), "rejected_lines": delivery.rejected(), "load_log": delivery.log()}
-        for name, rows in parts.items():
-            StoredTable(batch.sparkSession, f"{output}/{name}").append(rows, str(number))
+        names = ("lines", "rejected_lines", "load_log")
+        lines, rejects, log = (StoredTable(batch.sparkSession, f"{output}/{name}") for name in names)
+        delivery = Delivery(batch)
+        lines.append(delivery.checked_lines(), str(number))
+        checked = lines.last_write()
+        rejects.append(rejected_lines(checked), str(number))
+        log.append(delivery.log(checked), str(number))
 
-    return start(text_lines, "append", load, output, every)
+    return start(files, "append", load, output, every)
 
 
 def publish_dwellings(
@@ -89,32 +92,8 @@ def track_land_sums(raw_lines: DataFrame, output: str, every: str | None = None)
 def track_revisions(revisions: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``latest`` at the newest published version of each revised sale.
 
-    The stream sums up each sale's releases separately, into the table ``releases``, so pieces may
-    come in any order. Each batch then picks anew for the sales that it touched.
+    Pieces of releases may come in any order. A batch reads no table and writes only the sales that it touched.
     """
-    key = [C.SALE, C.PUBLISHED_AT]
-    totals = {
-        "n_lines": F.count("*"),
-        "n_dwelling_lines": F.count_if(registry.is_residential()),
-        C.PRICE: F.max(C.PRICE),
-    }
-    typed = conform(revisions, LINES, "revisions")
-    per_release = typed.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
-
-    def pick_latest(batch: DataFrame, _: int) -> None:
-        releases = StoredTable(batch.sparkSession, f"{output}/releases")
-        changed = materialize(batch)
-        releases.upsert(changed, key)
-        latest = (
-            releases.read()
-            .join(changed, C.SALE, "left_semi")
-            .groupBy(C.SALE)
-            .agg(
-                F.max(C.PUBLISHED_AT).alias(C.PUBLISHED_AT),
-                F.count("*").alias("n_releases"),
-                *[F.max_by(name, C.PUBLISHED_AT).alias(name) for name in totals],
-            )
-        )
-        StoredTable(batch.sparkSession, f"{output}/latest").upsert(latest, [C.SALE])
-
-    return start(per_release, "update", pick_latest, output, every)
+    table = StoredTable(revisions.sparkSession, f"{output}/latest")
+    latest = latest_releases(conform(revisions, LINES, "revisions"))
+    return start(latest, "update", lambda rows, _: table.upsert(rows, [C.SALE]), output, every)

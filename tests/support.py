@@ -2,13 +2,15 @@
 
 import datetime
 import math
+import uuid
+from collections.abc import Callable
 from dataclasses import replace
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def sql_result(sql: str, data_dir: str | Path) -> pa.Table:
@@ -59,6 +61,22 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_moved(spark: SparkSession, job: Callable[[], object]) -> tuple[list[int], list[int]]:
+    """Run ``job``, and return the rows that each of its stages read from files, and those that each wrote."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for run in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(run).stageIds}
+    stages = [records.lastStageAttempt(number) for number in sorted(numbers)]
+    read, written = [stage.inputRecords() for stage in stages], [stage.outputRecords() for stage in stages]
+    return list(filter(None, read)), list(filter(None, written))
+
+
 def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 

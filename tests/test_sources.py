@@ -1,5 +1,6 @@
 """CSV deliveries and stored tables, including stopped and repeated jobs. All files are made up."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from domuscope.sources.indicator_csv import parse_indicators
 from domuscope.sources.tables import StoredTable, read_table, store
 from tests import made_up
 from tests.made_up import HEADER, csv_line, line, moment
-from tests.support import assert_same_rows, final_plan, sql_result
+from tests.support import assert_same_rows, final_plan, rows_moved, sql_result
 
 INDICATOR_HEADER = "\ufeffCode;Libellé du lieu;Revenu;Actifs;Bus;Habitants;Études;Écoles;Médecins"
 
@@ -57,6 +58,23 @@ def test_a_file_read_by_many_tasks_keeps_its_header(spark, tmp_path, configure):
     assert rows(loaded.select(C.SALE)) == [(f"{n:03d}",) for n in range(300)]
 
 
+def test_lines_are_read_once_and_written_once(spark, tmp_path):
+    write(tmp_path / "in" / "large.csv", HEADER, *[csv_line()] * 20_000, "cut")
+    read, written = rows_moved(spark, lambda: ingestion.ingest_registry(spark, f"{tmp_path}/in", f"{tmp_path}/out"))
+    # The other stages read the listing of one file, and the one reject.
+    assert [count for count in read if count > 1] == [20_002]
+    assert written == [20_001, 1]
+
+
+def test_compressed_and_oddly_named_files_are_loaded(spark, tmp_path):
+    names = ["[a]{1,2}*.csv", "100% é.csv", "a%20b.csv"]
+    for name in names:
+        write(tmp_path / "in" / name, HEADER, csv_line())
+    (tmp_path / "in" / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_line()}".encode()))
+    loaded = ingestion.ingest_registry(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows(loaded.select("file_name")) == [(name,) for name in sorted([*names, "packed.csv.gz"])]
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     label = 'x"", ' * 50_000
     write(tmp_path / "in" / "long.csv", HEADER, csv_line(land_use_label=label))
@@ -160,11 +178,12 @@ def test_releases_merge_to_the_same_lines_in_any_order(spark, tmp_path, days):
     assert rows(merged) == [("A", "2"), ("A", "2"), ("K", "3"), ("N", "4")]
 
 
-def test_a_long_backlog_of_releases_is_merged_whole(spark, odd_dir, tmp_path):
-    data = DataFolder(spark, odd_dir)
-    maintenance.start_line_table(data.raw_lines(), str(tmp_path))
-    merged = maintenance.merge_releases(data.revisions(), str(tmp_path), max_steps=2)
-    assert_same_rows(merged, sql_result(maintenance_sql.CURRENT_LINES, odd_dir))
+def test_a_long_backlog_of_releases_is_merged_one_by_one(spark, tmp_path):
+    releases = [line(sale=f"S{day % 5}", price=str(day), published_at=moment(day)) for day in range(1, 13)]
+    maintenance.start_line_table(made_up.raw_lines(spark, [line(sale="S0")]), str(tmp_path))
+    merged = maintenance.merge_releases(made_up.raw_lines(spark, releases), str(tmp_path))
+    assert rows(merged.select(C.SALE, C.PRICE)) == [("S0", "10"), ("S1", "11"), ("S2", "12"), ("S3", "8"), ("S4", "9")]
+    assert len(versions(tmp_path)) == 1 + 12
 
 
 def test_a_refreshed_table_equals_a_rebuilt_one_and_stays_so(spark, odd_dir, tmp_path):
