@@ -25,12 +25,10 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, salt: str) -> DataF
     A fact is copied only to the salts that its key uses. An ordinary key therefore costs one or two
     copies, and only a crowded key is dealt out to all tasks.
     """
-    copies = (
-        facts.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_SALT_COUNT - 1))))
-        .where(F.bit_get(_SALTS, salt) == 1)
-        .drop(_SALTS)
-    )
-    return rows.join(copies, [key, salt], "left")
+    # The position of the n-th lowest set bit is the number of binary digits that follow it.
+    position = F.expr(f"length(substring_index(bin({_SALTS}), '1', -_nth))")
+    copies = facts.withColumn("_nth", F.explode(F.sequence(F.lit(1), F.bit_count(_SALTS)))).withColumn(salt, position)
+    return rows.join(copies.drop(_SALTS, "_nth"), [key, salt], "left")
 
 
 def drop_superseded(

@@ -97,20 +97,9 @@ def nearest_neighbours(
     numbered = materialize(queries.withColumns(numbers))
     asking = numbered.select("_query", vector(coordinates).alias("at"), F.col("_cell").alias("cell"))
     at_home = materialize(search.in_own_cells(asking))
-    from_elsewhere = (
-        search.in_other_cells(at_home)
-        .select("_query", F.explode(NEIGHBOURS).alias("neighbour"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("_query").orderBy("neighbour")))
-        .where(F.col("place") <= k)
-        .groupBy("_query")
-        .agg(F.collect_list("neighbour").alias("_others"))
-    )
-    best_of_both = F.slice(F.sort_array(F.concat(NEIGHBOURS, "_others")), 1, k)
-    return (
-        numbered.join(at_home.select("_query", NEIGHBOURS), "_query", "left")
-        .join(from_elsewhere, "_query", "left")
-        .select(*queries.columns, F.coalesce(best_of_both, NEIGHBOURS).alias(NEIGHBOURS))
-    )
+    found = at_home.select("_query", NEIGHBOURS).union(search.in_other_cells(at_home).select("_query", NEIGHBOURS))
+    best = F.slice(F.sort_array(F.flatten(F.collect_list(NEIGHBOURS))), 1, k).alias(NEIGHBOURS)
+    return numbered.join(found.groupBy("_query").agg(best), "_query", "left").select(*queries.columns, NEIGHBOURS)
 
 
 def _neighbours_type(points: DataFrame) -> T.ArrayType:
@@ -154,35 +143,35 @@ class _CellSearch:
         return apply_to_vectors(self.cells.locate, self.coordinates, "long")
 
     def in_own_cells(self, asking: DataFrame) -> DataFrame:
-        """Search one chunk of each query's cell; any k points bound the distance of the best k."""
+        """Search one chunk of each query's cell, and list the cells ``in_reach`` of the worst point found there."""
+        cells, metric = self.cells, self.metric
+
+        def cells_in_reach(at: pa.Array, worst: pa.Array) -> pa.Array:
+            return _cells_in_reach(cells, metric, at, worst)
+
         visits = asking.join(self.chunks, "cell").withColumns(
             {"chunk": bucket(F.col("chunks"), "at"), "worst": F.lit(math.inf)}
         )
-        return self._search(visits)
+        return self._search(visits).withColumn("in_reach", F.arrow_udf(cells_in_reach, "array<bigint>")("at", "worst"))
 
     def in_other_cells(self, at_home: DataFrame) -> DataFrame:
         """Search every other chunk that may hold a point as good as a query's worst so far."""
-        cells, metric = self.cells, self.metric
-
-        def cells_in_reach(at: pa.Array, worst: pa.Array) -> pa.Array:
-            return _cells_in_reach(cells, metric, at, worst)
-
-        reachable = F.arrow_udf(cells_in_reach, "array<bigint>")("at", "worst")
         visited = F.struct("cell", "chunk")
         visits = (
-            at_home.select("_query", "at", "worst", visited.alias("home"))
-            .withColumn("cell", F.explode(reachable))
+            at_home.select("_query", "at", "worst", visited.alias("home"), "in_reach")
+            .withColumn("cell", F.explode("in_reach"))
             .join(self.chunks, "cell")
             .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
             .where(visited != F.col("home"))
         )
-        return self._search(materialize(visits))
+        return self._search(visits)
 
     def _search(self, visits: DataFrame) -> DataFrame:
         """Bring each chunk together with the queries that visit it, one lane at a time."""
         chunk_key, lanes = ["cell", "chunk"], F.col("lanes")
         needed = F.ceil(F.count("*") / self.sizing.task_rows).cast("int")
-        demand = materialize(visits.groupBy(chunk_key).agg(needed.alias("lanes")))
+        # One row for each task's worth of points, which is too little to be worth a table.
+        demand = visits.sparkSession.createDataFrame(visits.groupBy(chunk_key).agg(needed.alias("lanes")).toArrow())
         asking = visits.join(demand, chunk_key, "left").select(
             *chunk_key, bucket(lanes, "_query").alias("lane"), "_query", "at", "worst"
         )

@@ -23,10 +23,12 @@ def prepare(lines: DataFrame, indicators: DataFrame, profile: Profile) -> DataFr
 
 
 def prepare_dwellings(dwellings: DataFrame, indicators: DataFrame, profile: Profile) -> DataFrame:
-    """The modelling table of dwellings that already have their land sums."""
-    table = clean_dwellings(with_indicators(dwellings, indicators), profile)
-    street_last = sorted(table.columns, key=lambda name: name == C.STREET)
-    return table.select(street_last)
+    """The modelling table of dwellings that already have their land sums.
+
+    Cleaning stores its rows on the way, so the indicators are attached only afterwards.
+    """
+    table = with_indicators(clean_dwellings(in_known_communes(dwellings, indicators), profile), indicators)
+    return table.select(sorted(table.columns, key=lambda name: (name == C.STREET, name in profile.calendar)))
 
 
 def store_prepared(lines: DataFrame, indicators: DataFrame, profile: Profile, folder: str) -> DataFrame:
