@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,28 +27,32 @@ from domuscope.operators.reshaping import small_table
 from domuscope.runtime import materialize, workspace
 
 _UNKNOWN = -1
+_CELLS_PER_REGION = 20
 
 
 @dataclass(eq=False)
 class Ward(Estimator):
-    """Groups points into ``k`` regions, starting from at most about ``cells`` fine grid cells.
+    """Groups points into ``k`` regions, starting from the grid summary that ``cells`` sizes.
 
-    The model labels any point, seen or new, by the nearest cell. With no more distinct points than
-    cells it is exact.
+    At every size, distributed steps merge at least half of the cells, and go on until no more than
+    ``finish_at`` groups are left for the last merges. The model labels any point, seen or new, by the nearest cell.
     """
 
     k: int = 15
     columns: Sequence[str] = C.COORDINATES
-    cells: int = 4_096
+    cells: int = 2_048
+    finish_at: int = 4_096
 
     def _fit(self, dataset: DataFrame) -> Zones:
         scaler = Scaler(self.columns).fit(dataset)
         with workspace(dataset.sparkSession):
-            pooled = pooled_points(weighted_points(dataset, self.columns), scaler, self.cells)
-            summary = pooled.toArrow().sort_by([(name, "ascending") for name in self.columns])
-        means = np.column_stack([summary[name].to_numpy() for name in self.columns])
-        owners = _merge_last_groups(means, summary["copies"].to_numpy(), scaler, self.k)
-        return Zones.fitted(np.unique(owners, return_inverse=True)[1], means, scaler)
+            points = weighted_points(dataset, self.columns)
+            pooled = pooled_points(points, scaler, self.cells, at_least=_CELLS_PER_REGION * self.k)
+            cells = materialize(pooled.withColumn("code", F.xxhash64(*self.columns)))
+            merged = _merge(cells, cells, scaler, self.k, min(cells.count() // 2, self.finish_at))
+            regions = merged.toArrow().sort_by([(name, "ascending") for name in self.columns])
+        means = np.column_stack([regions[name].to_numpy() for name in self.columns])
+        return Zones.fitted(pd.factorize(regions["group_code"].to_numpy())[0], means, scaler)
 
 
 def merge_groups(
@@ -70,6 +75,12 @@ def merge_groups(
     scaler = Scaler(columns).fit(points)
     groups = materialize(_pool(points.withColumn("copies", F.lit(1)), F.col(key), columns))
     members = groups.select(F.col("code").alias(key), F.col("copies").alias("n_points"), "code")
+    return _merge(groups, members, scaler, k, finish_at)
+
+
+def _merge(groups: DataFrame, members: DataFrame, scaler: ScalerModel, k: int, finish_at: int) -> DataFrame:
+    """``members``, which name one of the ``groups`` by its ``code``, with the group that they end up in."""
+    columns = list(scaler.scales)
     while groups.count() > max(finish_at, 2 * k):
         merges = materialize(_safe_merges(groups, scaler, k))
         merged_code = F.coalesce("into", "code")
@@ -81,7 +92,7 @@ def merge_groups(
     sizes = last["copies"].to_numpy()
     owners = _merge_last_groups(as_matrix(last["at"], len(columns)), sizes, scaler, k)
     final = small_table(
-        rows.sparkSession,
+        groups.sparkSession,
         code=last["code"],
         group_code=last["code"].take(owners),
         group_points=np.bincount(owners, sizes).astype(np.int64)[owners],

@@ -3,8 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from domuscope import columns as C
+from domuscope.ml import ward
 from domuscope.ml.grid import pooled_points
 from domuscope.ml.kmeans import KMeans
 from domuscope.ml.preprocessing import Scaler, ScalerModel
@@ -62,12 +64,23 @@ def test_scaler_uses_the_population_deviation_of_complete_rows(spark, tmp_path):
 def test_pooling_finds_a_fine_grid_and_loses_no_point(spark, spacing):
     points = np.vstack([np.random.default_rng(1).normal(size=(4_000, 2)) * spacing, [[50, 50]]])
     table = located(spark, points)
-    pooled = frame(pooled_points(weighted_points(table), Scaler(AXES).fit(table), budget=200))
-    assert 40 <= len(pooled) <= 240
+    pooled = frame(pooled_points(weighted_points(table), Scaler(AXES).fit(table), cells=60))
+    assert 60 <= len(pooled) <= 240
     assert pooled.copies.sum() == len(points)
     np.testing.assert_allclose(np.average(pooled[AXES], 0, pooled.copies), points.mean(axis=0))
 
 
+@pytest.mark.parametrize("estimator", [KMeans(40), Ward(2)], ids=["kmeans", "ward"])
+def test_even_few_points_are_clustered_without_collecting_them(spark, monkeypatch, estimator):
+    table = located(spark, np.random.default_rng(6).normal(size=(500, 2)))
+    collected, steps, to_arrow, safe_merges = [], [], type(table).toArrow, ward._safe_merges
+    monkeypatch.setattr(type(table), "toArrow", lambda rows: collected.append(to_arrow(rows)) or collected[-1])
+    monkeypatch.setattr(ward, "_safe_merges", lambda *given: steps.append(given) or safe_merges(*given))
+    assert len(set(estimator.fit(table).labels)) == estimator.k
+    assert max(map(len, collected)) < 350
+    assert bool(steps) == isinstance(estimator, Ward)
+
+
 def test_kmeans_zones_are_tight_and_settled(spark, sample_dir):
     lines = frame(location.kmeans_zones(spark, sample_dir))
     assert (lines.cluster.isna() == lines[AXES].isna().any(axis=1)).all()
@@ -106,9 +119,10 @@ def test_ward_on_few_points_is_exact(spark):
 
 def test_ward_on_pooled_points_is_nearly_as_tight_as_exact_ward(spark, sample_dir):
     table = DataFolder(spark, sample_dir).residential_lines().select(AXES).dropna()
-    pooled, exact = (frame(Ward(15, cells=cells).fit(table).transform(table)) for cells in (1_024, 10_000))
+    pooled, spots = frame(Ward(15).fit(table).transform(table)), table.withColumn("spot", F.xxhash64(*AXES))
+    exact = frame(spots.join(merge_groups(spots, "spot", 15, finish_at=10_000), "spot"))
     assert pooled.cluster.nunique() == 15
-    assert scatter(pooled[AXES].to_numpy(), pooled.cluster) <= 1.2 * scatter(exact[AXES].to_numpy(), exact.cluster)
+    assert scatter(pooled[AXES].to_numpy(), pooled.cluster) <= 1.2 * scatter(exact[AXES].to_numpy(), exact.group_code)
 
 
 def test_ward_zones_label_every_located_line(spark, any_dir):
@@ -170,5 +184,6 @@ def test_more_zones_are_tighter_and_explain_more(spark, sample_dir, empty_dir):
 
 def test_study_clusters_cover_the_study_table(spark, any_dir):
     clusters = frame(location.study_cluster_map(spark, any_dir))
-    assert len(clusters) <= 500
-    assert clusters.n_points.sum() == len(sql_result(preparation_sql.STUDY_TABLE, any_dir))
+    points = frame(sql_result(preparation_sql.STUDY_TABLE, any_dir))[AXES]
+    assert len(clusters) == (clusters.n_points > 0).sum() == min(500, len(points.drop_duplicates()))
+    assert clusters.n_points.sum() == len(points)
