@@ -1,11 +1,13 @@
 """What all estimators and models here have in common."""
 
+import copy
 from abc import abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields
+from typing import Any, Self
 
 from pyspark import ml
+from pyspark.ml.param import Param
 from pyspark.ml.util import DefaultParamsWriter, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +17,43 @@ from domuscope.sources import versions
 
 
 class Estimator(ml.Estimator):
-    """An estimator whose settings are the fields of a dataclass."""
+    """An estimator whose settings are the fields of a dataclass.
+
+    Each is also a Spark parameter, so ``getParam("max_depth")`` can go into a ``ParamGridBuilder``.
+    """
 
     def __post_init__(self) -> None:
         super().__init__()
 
+    @property
+    def params(self) -> list[Param]:
+        return [Param(self, field.name, f"see {type(self).__name__}") for field in fields(self)]
+
+    def hasParam(self, paramName: str) -> bool:
+        return any(field.name == paramName for field in fields(self))
+
+    def getParam(self, paramName: str) -> Param:
+        return {param.name: param for param in self.params}[paramName]
+
+    def isSet(self, param: Param | str) -> bool:
+        return self.hasParam(self._resolveParam(param).name)
+
+    def getOrDefault(self, param: Param | str) -> Any:
+        return getattr(self, self._resolveParam(param).name)
+
+    def set(self, param: Param, value: Any) -> None:
+        setattr(self, self._resolveParam(param).name, value)
+
+    def extractParamMap(self, extra: Mapping[Param, Any] | None = None) -> dict[Param, Any]:
+        return {param: getattr(self, param.name) for param in self.params} | dict(extra or {})
+
+    def copy(self, extra: Mapping[Param, Any] | None = None) -> Self:
+        twin = copy.copy(self)
+        for param, value in (extra or {}).items():
+            if param.parent == self.uid:
+                twin.set(param, value)
+        return twin
+
 
 class Model(ml.Model):
     """A model whose fitted values are the fields of a dataclass."""

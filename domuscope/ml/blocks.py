@@ -18,7 +18,7 @@ from domuscope.ml import partials
 from domuscope.runtime import checkpoint, ship_package
 
 BLOCK_ROWS = 16_384
-_SAMPLE_ROWS = 16_384
+_FEWEST_BLOCKS = 8
 _BLOCKS_PER_PARTITION = 64
 _MERGED_AT_ONCE = 32
 _MAX_PENDING_CHANGES = 10
@@ -68,7 +68,7 @@ class LabelSummary:
 
 
 class TrainingSet:
-    """The rows of one fit: the summary of their labels, a sample of them, and their blocks.
+    """The rows of one fit: the summary of their labels, and their blocks.
 
     Equal rows become one weighted row before any shuffle, and a row's block follows from its content.
     Blocks are therefore of even size however skewed the rows are, and come out the same whatever the
@@ -93,7 +93,7 @@ class TrainingSet:
         if complete < self.labels.count:
             raise ValueError(f"{self.labels.count - complete} training rows lack a value; fill them first")
 
-    def sample(self, size: int = _SAMPLE_ROWS) -> np.ndarray:
+    def sample(self, size: int) -> np.ndarray:
         """Up to ``size`` distinct rows, always the same ones, with the label last."""
         return sample_vectors(self._rows, self._names, size, self._distinct)
 
@@ -101,7 +101,7 @@ class TrainingSet:
         """Pack all rows, with their features as ``encode`` gives them. Use it in a ``with`` block."""
         spark, names = self._rows.sparkSession, self._names
         ship_package(spark)
-        count = max(1, math.ceil(self._distinct / block_rows))
+        count = max(_FEWEST_BLOCKS, math.ceil(self._distinct / block_rows))
         cores = spark.sparkContext.defaultParallelism
         partitions = min(count, max(cores, math.ceil(count / _BLOCKS_PER_PARTITION)))
         packed = (

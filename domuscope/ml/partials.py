@@ -5,7 +5,6 @@ only ever pass between the tasks of one running job; nothing is stored in this f
 """
 
 import functools
-import gc
 import itertools
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -43,22 +42,12 @@ def emit(rows: DataFrame, task: Callable[[Batches], Keyed]) -> DataFrame:
     """The keyed values that ``task`` makes of each partition of ``rows``."""
 
     def run(batches: Batches) -> Batches:
-        _settle_worker()
         return itertools.starmap(encode, task(batches))
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, SCHEMA)
 
 
-@functools.cache
-def _settle_worker() -> None:
-    """Exempt the loaded modules from the garbage collection that a worker runs after every task.
-
-    Scanning them takes longer than a boosting pass does.
-    """
-    gc.freeze()
-
-
 def regroup(partials: DataFrame, tasks: int, lanes: int = 1) -> DataFrame:
     """Deal the keys out to ``tasks``, each key's values to at most ``lanes`` of them, in order."""
     place = F.col("key") * lanes + F.col("source") % lanes

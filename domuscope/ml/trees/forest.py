@@ -1,102 +1,110 @@
 """Averaging tree ensembles: one tree, bagging, random forests and extremely randomised trees."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import ClassVar, Self
 
-import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domuscope import columns as C
-from domuscope.functions.vectors import apply_to_vectors
+from domuscope.functions.hashing import bucket
+from domuscope.functions.vectors import apply_to_vectors, as_matrix, is_complete, vector
 from domuscope.ml.base import Model, Regressor, Storable, Untrained
 from domuscope.ml.blocks import BLOCK_ROWS, LabelSummary, TrainingSet
-from domuscope.ml.trees.growth import SPLITS_SCHEMA, TASK_BYTES, Recipe, grow_trees
-from domuscope.ml.trees.nodes import DEEPEST, Splits, Tree, sum_of_trees
+from domuscope.ml.trees.cuts import candidate_cuts
+from domuscope.ml.trees.growth import TASK_BYTES, Recipe, grow_trees
+from domuscope.ml.trees.nodes import DEEPEST
+from domuscope.ml.trees.pieces import Piece, append_pieces, read_pieces, sum_of_pieces
 from domuscope.ml.trees.rules import BestCut, RandomCut, Rule
 from domuscope.profiles import SEED
-from domuscope.runtime import materialize
+from domuscope.runtime import materialize, ship_package
 
-# No tree, and no broadcast of trees, has more than 2 ** 22 splits: about 230 MB.
-_SHARD_DEPTH = 22
+_LANE_ROWS = 1 << 18
 
 
 @dataclass(eq=False)
 class ForestModel(Model, Storable):
     """Adds ``prediction``, the mean over ``trees`` trees; null for a row that lacks a feature.
 
-    The trees are the table ``splits``. For scoring they are broadcast in shards of at most
-    ``shard_splits`` splits, and a forest of several shards is applied one shard after another.
+    The trees are the table ``pieces``. A forest of at most ``shard_splits`` splits (16 bytes each) is broadcast.
+    A larger one stays on the executors, where each shard of that size meets each lane of rows. Predictions are
+    the same to the last bit either way.
     """
 
     features: Sequence[str]
     trees: int
+    max_depth: int | None
     labels: LabelSummary
-    splits: DataFrame
-    shard_splits: int = 1 << _SHARD_DEPTH
+    pieces: DataFrame
+    shard_splits: int = 1 << 22
 
-    def __post_init__(self) -> None:
-        super().__post_init__()
-        self._shards: list[range] | None = None
-        self._last_shard: Broadcast | None = None
+    @cached_property
+    def n_splits(self) -> int:
+        return self.pieces.agg(F.sum("n_splits")).first()[0]
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the forest's decrease in squared error."""
-        gains = dict(self.splits.groupBy("feature").sum("gain").collect())
+        gains = dict(self.pieces.select(F.posexplode("gains")).groupBy("pos").sum("col").collect())
         total = sum(sorted(gains.values())) or 1.0
-        return {name: gains.get(index, 0.0) / total for index, name in enumerate(self.features)}
+        return {name: gains[index] / total for index, name in enumerate(self.features)}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if self._shards is None:
-            self._shards = self._plan_shards()
-            self._last_shard = self._broadcast(self._shards[-1])
-        so_far = F.lit(0.0)
-        for trees in self._shards[:-1]:
-            shard = self._broadcast(trees)
-            dataset = materialize(dataset.withColumn(C.PREDICTION, so_far + self._sum(shard)))
-            so_far = F.col(C.PREDICTION)
-            shard.destroy()
-        averaged = dataset.withColumn(C.PREDICTION, (so_far + self._sum(self._last_shard)) / self.trees)
+        low, high = self.labels.low, self.labels.high
+        places = min(62 - self.trees.bit_length() - math.frexp(max(-low, high))[1], 1_000)
+        if self.n_splits <= self.shard_splits:
+            shared = self._broadcast
+            total = apply_to_vectors(lambda rows: sum_of_pieces(shared.value, rows, places), self.features, "long")
+            summed = dataset.withColumn(C.PREDICTION, total)
+        else:
+            summed = self._sum_in_tiles(dataset.drop(C.PREDICTION), places)
         # Rounding may carry a mean of labels just beyond their range.
-        mean, low, high = F.col(C.PREDICTION), self.labels.low, self.labels.high
-        inside = F.when(mean < low, low).when(mean > high, high).otherwise(mean)
-        return averaged.withColumn(C.PREDICTION, inside)
-
-    def _plan_shards(self) -> list[range]:
-        sizes = dict(self.splits.groupBy("tree").count().collect())
-        shards, first, filled = [], 0, 0
-        for tree in range(self.trees):
-            if filled and filled + sizes.get(tree, 0) > self.shard_splits:
-                shards.append(range(first, tree))
-                first, filled = tree, 0
-            filled += sizes.get(tree, 0)
-        return [*shards, range(first, self.trees)]
-
-    def _broadcast(self, trees: range) -> Broadcast:
-        shard = self.splits.where(F.col("tree").between(trees[0], trees[-1])).drop("gain").toArrow()
-        columns = {name: shard[name].to_numpy() for name in shard.column_names}
-        owners = columns.pop("tree")
-        order = np.argsort(owners, kind="stable")
-        linked = [
-            Tree.of(Splits(**{name: values[rows] for name, values in columns.items()}), self.labels.mean)
-            for rows in np.split(order, np.searchsorted(owners[order], trees[1:]))
-        ]
-        return self.splits.sparkSession.sparkContext.broadcast(linked)
-
-    def _sum(self, shard: Broadcast) -> Column:
-        return apply_to_vectors(lambda rows: sum_of_trees(shard.value, rows), self.features)
+        mean = F.col(C.PREDICTION) / self.trees / 2.0**places
+        return summed.withColumn(C.PREDICTION, F.when(mean < low, low).when(mean > high, high).otherwise(mean))
+
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        return self.pieces.sparkSession.sparkContext.broadcast(Piece.all_in(self.pieces.toArrow()))
+
+    def _sum_in_tiles(self, dataset: DataFrame, places: int) -> DataFrame:
+        def tile(lane: pa.Table, shard: pa.Table) -> pa.Table:
+            total = sum_of_pieces(Piece.all_in(shard), as_matrix(lane["at"], width), places)
+            return pa.table({"_serial": lane["_serial"], "total": total})
+
+        def each_of(count: int) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+        spark, width = dataset.sparkSession, len(self.features)
+        ship_package(spark)
+        # The numbers differ from one evaluation to the next, so they are written down before any use.
+        numbered = materialize(dataset.withColumn("_serial", F.monotonically_increasing_id()))
+        lanes = max(math.ceil(numbered.count() / _LANE_ROWS), 1)
+        shards = math.ceil(max(self.n_splits / self.shard_splits, 4 * spark.sparkContext.defaultParallelism / lanes))
+        rows = numbered.where(is_complete(self.features)).select("_serial", vector(self.features).alias("at"))
+        rows = rows.withColumn("lane", bucket(lanes, "_serial")).withColumn("shard", each_of(shards))
+        pieces = self.pieces.withColumn("lane", each_of(lanes)).withColumn("shard", bucket(shards, "tree", "part"))
+        totals = (
+            rows.groupBy("lane", "shard")
+            .cogroup(pieces.groupBy("lane", "shard"))
+            .applyInArrow(tile, "_serial long, total long")
+            .groupBy("_serial")
+            .agg(F.sum("total").alias(C.PREDICTION))
+        )
+        return numbered.join(totals, "_serial", "left").drop("_serial")
 
     def to_document(self, folder: str) -> dict:
-        self.splits.write.parquet(f"{folder}/splits")
-        return {"features": list(self.features), "trees": self.trees, "labels": asdict(self.labels)}
+        append_pieces(self.pieces, f"{folder}/pieces")
+        settings = {"features": list(self.features), "trees": self.trees, "max_depth": self.max_depth}
+        return settings | {"labels": asdict(self.labels)}
 
     @classmethod
     def from_document(cls, document: dict, folder: str) -> Self:
-        splits = SparkSession.active().read.schema(SPLITS_SCHEMA).parquet(f"{folder}/splits")
-        labels = LabelSummary(**document["labels"])
-        return cls(document["features"], document["trees"], labels, splits)
+        pieces = read_pieces(SparkSession.active(), f"{folder}/pieces")
+        return cls(**document | {"labels": LabelSummary(**document["labels"]), "pieces": pieces})
 
 
 @dataclass(eq=False)
@@ -104,8 +112,7 @@ class _Forest(Regressor):
     """The settings that all averaging ensembles share.
 
     Attributes:
-        max_depth: None grows trees fully. Beyond four million rows they stop at depth 22 anyway,
-            which bounds the size of a tree.
+        max_depth: None grows trees fully, or to the 62 levels that node numbers have room for.
         bins: The most value ranges that best-split trees tell apart in a feature.
         task_bytes: The most training data that is ever handed to one task to finish subtrees.
     """
@@ -119,8 +126,8 @@ class _Forest(Regressor):
     block_rows: int = BLOCK_ROWS
     task_bytes: int = TASK_BYTES
 
-    def _rule(self, training: TrainingSet) -> Rule:
-        return BestCut.from_sample(training.sample()[:, :-1], self.bins)
+    def _rule(self, dataset: DataFrame) -> Rule:
+        return BestCut(candidate_cuts(dataset, self.features, self.bins))
 
     def _fit(self, dataset: DataFrame) -> ForestModel | Untrained:
         if self.trees < 1 or (self.max_depth is not None and self.max_depth < 1):
@@ -128,12 +135,10 @@ class _Forest(Regressor):
         training = TrainingSet(dataset, self.features, self.label)
         if not training.labels.count:
             return Untrained()
-        deepest = DEEPEST if training.labels.count <= 1 << _SHARD_DEPTH else _SHARD_DEPTH
-        depth = min(self.max_depth or deepest, deepest)
-        recipe = Recipe(self._rule(training), depth, self.bootstrap, self.seed)
+        recipe = Recipe(self._rule(dataset), min(self.max_depth or DEEPEST, DEEPEST), self.bootstrap, self.seed)
         with training.blocks(recipe.rule.encode, self.block_rows) as blocks:
-            splits = grow_trees(blocks, recipe, self.trees, self.task_bytes)
-        return ForestModel(self.features, self.trees, training.labels, splits)
+            pieces = grow_trees(blocks, recipe, self.trees, training.labels.mean, self.task_bytes)
+        return ForestModel(self.features, self.trees, self.max_depth, training.labels, pieces)
 
 
 @dataclass(eq=False)
@@ -165,5 +170,5 @@ class ExtraTrees(_Forest):
 
     bootstrap = False
 
-    def _rule(self, training: TrainingSet) -> Rule:
+    def _rule(self, dataset: DataFrame) -> Rule:
         return RandomCut(len(self.features))

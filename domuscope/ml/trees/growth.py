@@ -1,13 +1,14 @@
 """Growing many trees on distributed rows, after PLANET (Panda, Herbach, Basu and Bayardo 2009).
 
 Large nodes are split level by level: every partition measures its own rows, Spark combines the
-measures by tree, and only the chosen splits are collected. A node whose rows fit a fixed budget is
-handed over instead: its rows are shuffled to one task, which grows everything below it. All random
-draws depend on the tree, the node and the row alone, so the trees are the same either way.
+measures by tree, and only the chosen splits are collected. A node that holds at most half of the rows,
+and whose rows fit a fixed budget, is handed over instead: its rows are shuffled to one task, which
+grows everything below it. All random draws depend on the tree, the node and the row alone, so the
+trees are the same wherever the hand-over happens.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,17 +18,17 @@ from pyspark.sql import DataFrame
 from domuscope.ml import partials
 from domuscope.ml.blocks import Block, TrainingBlocks
 from domuscope.ml.trees.nodes import ROOT, Splits, Tree
-from domuscope.ml.trees.rules import Nodes, Step
+from domuscope.ml.trees.pieces import PIECES_SCHEMA, Piece, append_pieces, read_pieces
+from domuscope.ml.trees.rules import Nodes, Runs, Step
 from domuscope.ml.trees.subtrees import Recipe, grow_subtrees, sort_into
-from domuscope.runtime import working_path
+from domuscope.runtime import releasing_shuffles, working_path
 
-SPLIT_COLUMNS = ("node", "feature", "threshold", "gain", "left_mean", "right_mean")
-SPLITS_SCHEMA = "tree int, node long, feature int, threshold float, gain double, left_mean double, right_mean double"
-
-TASK_BYTES = 128 << 20
-_SMALLEST_TASK_ROWS = 4_096
+TASK_BYTES = 64 << 20
 _BLOCKS_PER_SLAB = 4
 
+# One shuffle hands over this many task budgets for each core, however many trees there are.
+_BUDGETS_PER_WAVE = 4
+
 # These bound what one pass collects, and so how many trees grow together.
 _OPEN_NODES_PER_TREE, _OPEN_NODES_AT_ONCE = 1 << 12, 1 << 19
 
@@ -43,36 +44,34 @@ class _Crown:
 
 @dataclass(frozen=True)
 class _Errand:
-    """What one task grows: the subtrees under some ``leaves`` of ``trees`` that share a ``top``."""
+    """What one task grows at a time: the subtrees under some ``leaves``, to which a ``path`` of splits leads."""
 
-    trees: Sequence[int]
-    top: Tree
+    tree: int
+    part: int
+    path: Splits
     leaves: np.ndarray
     rows: float
 
 
 def grow_trees(
-    blocks: TrainingBlocks, recipe: Recipe, trees: int, task_bytes: int = TASK_BYTES
+    blocks: TrainingBlocks, recipe: Recipe, trees: int, mean_label: float, task_bytes: int = TASK_BYTES
 ) -> DataFrame:
-    """The splits of ``trees`` trees, as a stored table with a row per split."""
-    rule, rows = recipe.rule, blocks.count
-    fair_share = max(rows * trees / blocks.cores, _SMALLEST_TASK_ROWS)
-    task_rows = min(task_bytes / rule.row_bytes, fair_share)
-    folder = working_path(blocks.spark)
-
-    if rows <= task_rows:
-        # The roots themselves fit the budget, so many trees can share one delivery of rows.
-        tasks = min(trees, blocks.cores)
-        shares = [range(first, trees, tasks) for first in range(tasks)]
-        errands = [_Errand(share, Tree.of(Splits()), ROOT, rows) for share in shares]
-        _run_errands(blocks, recipe, errands).write.parquet(folder)
-    else:
-        widest = min(2**recipe.max_depth, max(_OPEN_NODES_PER_TREE, rows / task_rows))
-        batch = max(1, int(_OPEN_NODES_AT_ONCE / widest))
-        for first in range(0, trees, batch):
-            crowns = _grow_crowns(blocks, recipe, range(first, min(first + batch, trees)), task_rows)
-            _finish(blocks, recipe, crowns, task_rows).write.mode("append").parquet(folder)
-    return blocks.spark.read.schema(SPLITS_SCHEMA).parquet(folder)
+    """``trees`` trees, as a stored table of pieces."""
+    spark, row_bytes = blocks.spark, recipe.rule.row_bytes
+    task_rows = min(task_bytes / row_bytes, blocks.count * min(0.5, trees / blocks.cores))
+    wave_rows = _BUDGETS_PER_WAVE * blocks.cores * task_bytes / row_bytes
+    widest = min(2**recipe.max_depth, max(_OPEN_NODES_PER_TREE, blocks.count / task_rows), blocks.count / 64 + 1)
+    batch = max(1, int(_OPEN_NODES_AT_ONCE / widest))
+    folder = working_path(spark)
+    for first in range(0, trees, batch):
+        crowns = _grow_crowns(blocks, recipe, range(first, min(first + batch, trees)), task_rows)
+        tops = [_crown_row(recipe, tree, crown, mean_label) for tree, crown in crowns.items()]
+        append_pieces(spark.createDataFrame(pa.Table.from_batches(tops).combine_chunks()).coalesce(1), folder)
+        errands = [errand for tree, crown in crowns.items() for errand in _errands(tree, crown, task_rows)]
+        for wave in _bundles([(errand, errand.rows) for errand in errands], wave_rows):
+            with releasing_shuffles(spark):
+                append_pieces(_run_errands(blocks, recipe, crowns, [errand for errand, _ in wave]), folder)
+    return read_pieces(spark, folder)
 
 
 def _grow_crowns(
@@ -133,52 +132,64 @@ def _run_step(
     return blocks.total_by_key(measure, step.combine, conclude, blocks_per_slab)
 
 
-def _finish(
-    blocks: TrainingBlocks, recipe: Recipe, crowns: dict[int, _Crown], task_rows: float
+def _bundles(weighted: list[tuple], budget: float) -> Iterator[list[tuple]]:
+    """Cut a list of items and their weights into consecutive runs, each within ``budget``."""
+    bundle, filled = [], 0.0
+    for item, weight in weighted:
+        if bundle and filled + weight > budget:
+            yield bundle
+            bundle, filled = [], 0.0
+        bundle.append((item, weight))
+        filled += weight
+    if bundle:
+        yield bundle
+
+
+def _errands(tree: int, crown: _Crown, task_rows: float) -> Iterator[_Errand]:
+    by_size = sorted(crown.handed_over, key=lambda node: node[1])
+    for part, bundle in enumerate(_bundles(by_size, task_rows), start=1):
+        leaves, weights = map(np.array, zip(*bundle))
+        yield _Errand(tree, part, crown.splits.leading_to(leaves), leaves, weights.sum())
+
+
+def _run_errands(
+    blocks: TrainingBlocks, recipe: Recipe, crowns: dict[int, _Crown], errands: list[_Errand]
 ) -> DataFrame:
-    """The splits of the crowns, and of the subtrees under the nodes that they handed over."""
-    errands = []
-    for tree, crown in crowns.items():
-        if crown.handed_over:
-            leaves, weights = map(np.array, zip(*crown.handed_over))
-            top, bundles = Tree.of(crown.splits), (np.cumsum(weights) - weights) // task_rows
-            for bundle in np.unique(bundles):
-                inside = bundles == bundle
-                errands.append(_Errand([tree], top, leaves[inside], weights[inside].sum()))
-    tops = [_split_rows(recipe, tree, crown.splits) for tree, crown in crowns.items()]
-    splits = blocks.spark.createDataFrame(pa.Table.from_batches(tops).combine_chunks()).coalesce(1)
-    return splits.union(_run_errands(blocks, recipe, errands)) if errands else splits
-
-
-def _run_errands(blocks: TrainingBlocks, recipe: Recipe, errands: list[_Errand]) -> DataFrame:
-    """The splits that ``errands`` grow. They are dealt out largest first, which keeps the tasks even."""
+    """The pieces that ``errands`` grow. They are dealt out largest first, which keeps the tasks even."""
     errands = sorted(errands, key=lambda errand: -errand.rows)
-    sharing_a_top = defaultdict(list)
-    for number, errand in enumerate(errands):
-        sharing_a_top[errand.trees[0]].append(number)
+    tops = {tree: Tree.of(crowns[tree].splits) for tree in {errand.tree for errand in errands}}
+    by_tree = sorted(range(len(errands)), key=lambda number: errands[number].tree)
 
     def deliver(rows: Block) -> partials.Keyed:
-        for numbers in sharing_a_top.values():
-            top = errands[numbers[0]].top
-            reached = top.descend(rows.features)
+        for tree, group in itertools.groupby(by_tree, lambda number: errands[number].tree):
+            numbers = list(group)
+            leaves = np.concatenate([errands[number].leaves for number in numbers])
+            present, runs = sort_into(recipe.rows_for(tree, rows), tops[tree], leaves)
+            sizes, start = np.bincount(present, runs.sizes, len(leaves)).astype(int), 0
             for number in numbers:
-                wanted = np.flatnonzero(np.isin(top.node, errands[number].leaves).take(reached))
-                if len(wanted):
-                    yield number, rows.take(wanted)
+                own, sizes = np.split(sizes, [len(errands[number].leaves)])
+                stop = start + own.sum()
+                yield number, (runs.features[:, start:stop], runs.amounts[start:stop], own)
+                start = stop
 
     def grow(batches: partials.Batches) -> Iterator[pa.RecordBatch]:
         for number, deliveries in partials.by_key(batches):
-            errand, rows = errands[number], Block.joined(list(deliveries))
-            for tree in errand.trees:
-                present, runs = sort_into(recipe.rows_for(tree, rows), errand.top, errand.leaves)
-                splits = grow_subtrees(recipe, tree, errand.leaves[present], runs)
-                yield _split_rows(recipe, tree, splits)
+            errand, (features, amounts, sizes) = errands[number], zip(*deliveries)
+            order = np.concatenate([np.arange(len(some)).repeat(some) for some in sizes]).argsort(kind="stable")
+            runs = Runs(np.hstack(features).take(order, axis=1), np.hstack(amounts).take(order), sum(sizes))
+            grown = grow_subtrees(recipe, errand.tree, errand.leaves, runs)
+            piece = Piece.of(recipe.rule.decode(Splits.joined([errand.path.predicting_only(errand.leaves), grown])))
+            yield piece.to_row(errand.tree, errand.part, _gains(recipe, grown))
+
+    tasks = min(len(errands), _BUDGETS_PER_WAVE * blocks.cores)
+    return partials.regroup(blocks.emit(deliver), tasks).mapInArrow(grow, PIECES_SCHEMA)
+
 
-    tasks = min(len(errands), max(blocks.cores, blocks.partitions))
-    return partials.regroup(blocks.emit(deliver), tasks).mapInArrow(grow, SPLITS_SCHEMA)
+def _crown_row(recipe: Recipe, tree: int, crown: _Crown, mean_label: float) -> pa.RecordBatch:
+    final = np.setdiff1d(crown.splits.children(), np.array([node for node, _ in crown.handed_over], np.int64))
+    piece = Piece.of(recipe.rule.decode(crown.splits.predicting_only(final)), mean_label)
+    return piece.to_row(tree, 0, _gains(recipe, crown.splits))
 
 
-def _split_rows(recipe: Recipe, tree: int, splits: Splits) -> pa.RecordBatch:
-    decoded = recipe.rule.decode(splits)
-    columns = {name: getattr(decoded, name) for name in SPLIT_COLUMNS}
-    return pa.record_batch({"tree": np.full(len(splits.node), tree, np.int32), **columns})
+def _gains(recipe: Recipe, splits: Splits) -> np.ndarray:
+    return np.bincount(splits.feature, splits.gain, recipe.rule.features)

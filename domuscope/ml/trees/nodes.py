@@ -39,6 +39,16 @@ class Splits(NamedTuple):
     def children(self) -> np.ndarray:
         return _interleave(2 * self.node, 2 * self.node + 1)
 
+    def leading_to(self, nodes: np.ndarray) -> "Splits":
+        """The splits on the paths from the root to ``nodes``."""
+        on_path = np.isin(self.node, nodes[:, None] >> np.arange(1, DEEPEST + 1))
+        return Splits(*[values[on_path] for values in self])
+
+    def predicting_only(self, children: np.ndarray) -> "Splits":
+        """The same splits, with the mean 0 in every child but the given ones."""
+        left, right = (np.isin(2 * self.node + side, children) for side in (0, 1))
+        return self._replace(left_mean=self.left_mean * left, right_mean=self.right_mean * right)
+
     def child_weights(self) -> np.ndarray:
         return _interleave(self.left_weight, self.right_weight)
 

@@ -13,7 +13,7 @@ import numpy as np
 
 from domuscope.ml.blocks import Block
 from domuscope.ml.trees.chance import uniform_per_feature
-from domuscope.ml.trees.nodes import Splits, tree_input
+from domuscope.ml.trees.nodes import Splits
 
 # Features that part the rows alike tie. A random nudge of this size, far above any rounding noise,
 # picks one of them, and always the same one.
@@ -109,7 +109,7 @@ class RandomCut:
 
     @property
     def row_bytes(self) -> int:
-        return 4 * self.features + 24
+        return 4 * self.features + 16
 
     @property
     def node_bytes(self) -> int:
@@ -169,23 +169,9 @@ class BestCut:
 
     cuts: tuple[np.ndarray, ...]
 
-    @classmethod
-    def from_sample(cls, sample: np.ndarray, bins: int) -> "BestCut":
-        """Thresholds between neighbouring values, at even quantiles where there are too many."""
-        if not 2 <= bins <= 256:
-            raise ValueError(f"bins must be from 2 to 256, not {bins}")
-        cuts = []
-        for feature in tree_input(sample):
-            values, counts = np.unique(feature, return_counts=True)
-            below = np.arange(len(values) - 1)
-            if len(values) > bins:
-                # A very common value needs one bin, not the many that its share would claim.
-                mass = np.cumsum(np.minimum(counts, len(feature) / bins))
-                quantiles = np.searchsorted(mass, mass[-1] * np.arange(1, bins) / bins)
-                below = np.intersect1d(below, quantiles)
-            halfway = values[below] / 2 + values[below + 1] / 2
-            cuts.append(np.where(halfway < values[below + 1], halfway, values[below]))
-        return cls(tuple(cuts))
+    @property
+    def features(self) -> int:
+        return len(self.cuts)
 
     @cached_property
     def _offsets(self) -> np.ndarray:
@@ -193,7 +179,7 @@ class BestCut:
 
     @property
     def row_bytes(self) -> int:
-        return len(self.cuts) + 24
+        return self.features + 16
 
     @property
     def node_bytes(self) -> int:

@@ -49,36 +49,42 @@ def tally(rows: DataFrame, series: Mapping[str, Column], by: Sequence[str] = ())
     """Tally each named expression, within the groups of ``by``. Nulls are left out."""
     keys = [SERIES, *by]
     numbers = {name: value.cast("double") for name, value in series.items()}
-    counts = (
-        long_form(rows, numbers, SERIES, keep=by)
-        .dropna()
-        .groupBy(*keys, "value")
-        .agg(F.count("*").alias("copies"))
-        .repartitionByRange(*keys, "value")
-        .withColumn("slice", F.spark_partition_id())
-    )
+    values = long_form(rows, numbers, SERIES, keep=by).dropna()
+    return Tally(sliced(values.groupBy(*keys, "value").agg(F.count("*").alias("copies")), keys), keys, list(series))
+
+
+def sliced(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store one row per group and ``value`` with its ``slice``, a stretch of that order small enough for a task."""
     # Range bounds come from a sample, so the slices must be written down before anyone reads them.
-    return Tally(materialize(counts), keys, list(series))
+    return materialize(counts.repartitionByRange(*keys, "value").withColumn("slice", F.spark_partition_id()))
 
 
-def ranked(values: Tally) -> DataFrame:
-    """The tally with ``below``, the number of smaller values, and its group's ``n`` and ``mean``.
+def cumulated(counts: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Add to :func:`sliced` rows ``<amount>_below``, the sum over smaller values, and ``<amount>_total``.
 
-    No task sorts a whole group: each ranks one slice and adds the total of the slices before it.
+    No task sorts a whole group: each sums along one slice and adds the total of the slices before it.
     """
-    slice_keys = [*values.keys, "slice"]
-    group = Window.partitionBy(*values.keys)
-    copies, size = F.col("copies"), F.col("size")
+    slice_keys, group = [*keys, "slice"], Window.partitionBy(*keys)
     offsets = (
-        values.counts.groupBy(slice_keys)
-        .agg(F.sum(copies).alias("size"), F.sum(copies * F.col("value")).alias("total"))
+        counts.groupBy(slice_keys)
+        .agg(*[F.sum(name).alias(name) for name in amounts])
         .select(
             *slice_keys,
-            (F.sum(size).over(group.orderBy("slice")) - size).alias("below"),
-            F.sum(size).over(group).alias("n"),
-            (F.sum("total").over(group) / F.sum(size).over(group)).alias("mean"),
+            *[(F.sum(name).over(group.orderBy("slice")) - F.col(name)).alias(f"{name}_below") for name in amounts],
+            *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
         )
     )
     so_far = Window.partitionBy(slice_keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    below = F.col("below") + F.sum(copies).over(so_far) - copies
-    return values.counts.join(offsets, slice_keys).withColumn("below", below).drop("slice")
+    below = {f"{name}_below": F.col(f"{name}_below") + F.sum(name).over(so_far) - F.col(name) for name in amounts}
+    return counts.join(offsets, slice_keys).withColumns(below).drop("slice")
+
+
+def ranked(values: Tally) -> DataFrame:
+    """The tally with ``below``, the number of smaller values, and its group's ``n`` and ``mean``."""
+    weighed = values.counts.withColumn("mass", F.col("copies") * F.col("value"))
+    return cumulated(weighed, values.keys, ["copies", "mass"]).select(
+        *values.counts.drop("slice").columns,
+        F.col("copies_below").alias("below"),
+        F.col("copies_total").alias("n"),
+        (F.col("mass_total") / F.col("copies_total")).alias("mean"),
+    )

@@ -23,14 +23,12 @@ from domuscope.plans.exploration import explore
 from domuscope.plans.features import feature_table
 from domuscope.plans.preparation import prepare_dwellings
 from domuscope.plans.zoning import map_zones
-from domuscope.profiles import STUDY, TREE_DEPTH, Profile
+from domuscope.profiles import STUDY, Profile
 from domuscope.runtime import materialize, run_together, spread, workspace
 from domuscope.sources.tables import store
 
 
-def contenders(
-    features: Sequence[str] = STUDY.features, max_depth: int | None = TREE_DEPTH
-) -> dict[str, Regressor]:
+def contenders(features: Sequence[str] = STUDY.features, max_depth: int | None = None) -> dict[str, Regressor]:
     """The nine kinds of regressor that the study compares, each with its usual settings."""
     return {
         "linear_regression": LinearRegression(features),
@@ -45,9 +43,7 @@ def contenders(
     }
 
 
-def large_forests(
-    features: Sequence[str] = STUDY.features, max_depth: int | None = TREE_DEPTH
-) -> dict[str, Regressor]:
+def large_forests(features: Sequence[str] = STUDY.features, max_depth: int | None = None) -> dict[str, Regressor]:
     """The two forests that the study looks into more closely."""
     return {
         "random_forest": RandomForest(features, trees=950, max_depth=max_depth),

@@ -7,9 +7,6 @@ from domuscope import columns as C
 SEED = 42
 TEST_SHARE = 0.2
 
-# How deep the jobs grow their forests. It bounds a model's size whatever the amount of data.
-TREE_DEPTH = 12
-
 
 @dataclass(frozen=True)
 class Limits:

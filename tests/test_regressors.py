@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
 from domuscope import columns as C
@@ -14,13 +16,16 @@ from domuscope.ml.blocks import Block, TrainingSet
 from domuscope.ml.linear import LinearModel, LinearRegression
 from domuscope.ml.preprocessing import MeanFill
 from domuscope.ml.svr import KernelSVR
+from domuscope.ml.trees import growth
 from domuscope.ml.trees.boosting import AdaBoost, GradientBoosting
 from domuscope.ml.trees.chance import resample
+from domuscope.ml.trees.cuts import candidate_cuts
 from domuscope.ml.trees.forest import DecisionTree, ExtraTrees, ForestModel, RandomForest
+from domuscope.ml.trees.pieces import Piece
 from domuscope.operators.reshaping import small_table
 from domuscope.plans.study import contenders
 from domuscope.runtime import run_together
-from tests.support import frame, r_squared, with_few_trees
+from tests.support import frame, r_squared, rows_moved, with_few_trees
 
 FEATURES = ["a", "b", "c", "flat"]
 
@@ -114,7 +119,7 @@ def test_extra_trees_draw_thresholds_uniformly(spark):
     x = np.zeros((11, 4))
     x[:, 0] = np.linspace(10, 20, 11)
     stumps = ExtraTrees(FEATURES, trees=400, max_depth=1).fit(table_of(spark, x, x[:, 0]))
-    thresholds = np.sort(frame(stumps.splits).threshold)
+    thresholds = np.sort([piece.threshold[0] for piece in Piece.all_in(stumps.pieces.toArrow())])
     np.testing.assert_allclose(thresholds, np.linspace(10, 20, 400), atol=0.8)
 
 
@@ -132,7 +137,65 @@ def test_a_forest_predicts_the_same_when_stored_and_when_sharded(spark, tmp_path
     model = ExtraTrees(FEATURES, trees=6, max_depth=5).fit(table)
     model.save(tmp_path)
     assert np.array_equal(predictions(ForestModel.load(tmp_path), table), predictions(model, table))
-    np.testing.assert_allclose(predictions(replace(model, shard_splits=50), table), predictions(model, table))
+    assert np.array_equal(predictions(replace(model, shard_splits=50), table), predictions(model, table))
+
+
+def test_a_forest_of_many_shards_is_never_collected_and_its_input_is_written_once(spark, monkeypatch):
+    table = table_of(spark, *examples(500))
+    model = ExtraTrees(FEATURES, trees=4).fit(table)
+    asking = table.withColumn("a", F.when(F.col("id") != 99, F.col("a")))
+    expected, found = predictions(model, asking), []
+    monkeypatch.delattr(ForestModel, "_broadcast")
+    monkeypatch.setattr("domuscope.ml.trees.forest._LANE_ROWS", 200)
+    _, written = rows_moved(spark, lambda: found.extend(predictions(replace(model, shard_splits=100), asking)))
+    assert np.array_equal(found, expected, equal_nan=True) and written == [500]
+
+
+@pytest.mark.parametrize("kind", [DecisionTree, RandomForest, ExtraTrees])
+def test_no_task_is_handed_more_than_half_of_the_rows_and_no_shuffle_more_than_its_budget(spark, monkeypatch, kind):
+    waves, run_errands = [], growth._run_errands
+
+    def watched(blocks, recipe, crowns, errands):
+        waves.append([errand.rows for errand in errands])
+        assert blocks.partitions > 1 and sum(waves[-1]) * recipe.rule.row_bytes <= blocks.cores * 9_000
+        return run_errands(blocks, recipe, crowns, errands)
+
+    monkeypatch.setattr(growth, "_run_errands", watched)
+    monkeypatch.setattr(growth, "_BUDGETS_PER_WAVE", 1)
+    forest = kind(FEATURES, trees=4 * spark.sparkContext.defaultParallelism, task_bytes=9_000)
+    forest.fit(table_of(spark, *examples(200)))
+    assert len(waves) > 1 and max(map(max, waves)) <= 100
+
+
+def test_a_flag_on_five_rows_in_400_000_is_split_on_wherever_they_lie(spark):
+    flags = {f"flag_{first}": F.col("id").between(first, first + 4).cast("int") for first in range(0, 400_000, 99_998)}
+    table = spark.range(400_000).withColumns({"noise": F.hash("id") % 100_000, **flags})
+    features = ["noise", *flags]
+    cuts, recut = (candidate_cuts(rows, features, 64) for rows in (table, table.repartition(5)))
+    assert len(cuts[0]) == 63 and [list(own) for own in cuts[1:]] == [[0.5]] * 5
+    assert all(map(np.array_equal, cuts, recut))
+
+    def check(regressor, flag):
+        priced = table.withColumn(C.PRICE, 100_000 + 1_000_000 * F.col(flag))
+        np.testing.assert_allclose(predictions(regressor.fit(priced), priced.where(F.col(flag) == 1)), [1_100_000] * 5)
+
+    kinds = [DecisionTree, partial(GradientBoosting, learning_rate=1), AdaBoost]
+    stumps = [kind(features, trees=1, max_depth=1) for kind in kinds]
+    run_together(spark, {flag: partial(check, regressor, flag) for regressor, flag in zip(stumps, features[1::2])})
+
+
+def test_rare_values_on_both_sides_of_a_common_one_are_cut_off_from_it(spark):
+    table = spark.range(50_000).select(F.when(F.col("id") < 40, F.col("id") - 20).otherwise(0).alias("a"))
+    assert {-0.5, 0.5} <= set(candidate_cuts(table, ["a"], 8)[0])
+
+
+def test_settings_can_be_tuned_with_a_parameter_grid(spark):
+    tree = DecisionTree(FEATURES, max_depth=2)
+    grid = ParamGridBuilder().addGrid(tree.getParam("max_depth"), [1, 3]).build()
+    error = RegressionEvaluator(labelCol=C.PRICE)
+    search = TrainValidationSplit(estimator=tree, estimatorParamMaps=grid, evaluator=error)
+    assert search.fit(table_of(spark, *examples(300))).bestModel.max_depth == 3
+    assert tree.getOrDefault("max_depth") == 2 and "max_depth" in tree.explainParams()
 
 
 def test_importances_are_shares_of_the_decrease_in_error(spark):
@@ -142,7 +205,7 @@ def test_importances_are_shares_of_the_decrease_in_error(spark):
     shares, explained = model.importances(), r_squared(frame(table)[C.PRICE], predictions(model, table))
     assert sum(shares.values()) == pytest.approx(1)
     assert shares["a"] > shares["b"] > shares["c"] >= shares["flat"] == 0
-    assert frame(model.splits).gain.sum() == pytest.approx(explained * y.var() * len(y))
+    assert frame(model.pieces).gains.sum().sum() == pytest.approx(explained * y.var() * len(y))
 
 
 def test_gradient_boosting_equals_its_definition(spark):
