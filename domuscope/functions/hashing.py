@@ -11,10 +11,14 @@ def lottery_ticket(key: Column, seed: int = SEED) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), key))
 
 
+def lottery_number(key: Column, seed: int = SEED) -> Column:
+    """The first eight digits of the key's ticket, as a number below 2 ** 32."""
+    return F.conv(F.substring(lottery_ticket(key, seed), 1, 8), 16, 10).cast("long")
+
+
 def is_held_out(key: Column, share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """True for about ``share`` of all keys, and always for the same ones."""
-    draw = F.conv(F.substring(lottery_ticket(key, seed), 1, 8), 16, 10).cast("long")
-    return draw < share * 2**32
+    return lottery_number(key, seed) < share * 2**32
 
 
 def bucket(buckets: Column | int, *content: Column | str) -> Column:

@@ -9,7 +9,7 @@ from domuscope.operators import market
 from domuscope.operators.dwellings import find_dwellings
 from domuscope.operators.summaries import describe, missing_values
 from domuscope.operators.tallies import SERIES, tally
-from domuscope.plans.exploration import explore
+from domuscope.plans.exploration import chart_points, explore
 from domuscope.plans.preparation import market_dwellings
 from domuscope.profiles import STUDY
 from domuscope.runtime import scratch_path
@@ -25,11 +25,19 @@ def _sold(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dwellings(spark, data_dir).where(in_price_range())
 
 
+def _stored_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    data = DataFolder(spark, data_dir)
+    return explore(find_dwellings(data.lines(), STUDY), data.indicators(), scratch_path(spark, "reports"))
+
+
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every exploration report, and summarise price and land before and after trimming."""
-    data = DataFolder(spark, data_dir)
-    reports = explore(find_dwellings(data.lines(), STUDY), data.indicators(), scratch_path(spark, "reports"))
-    return reports["summary"]
+    return _stored_reports(spark, data_dir)["summary"]
+
+
+def exploration_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every exploration report, and return the Q-Q points of built area and the error bars of price by rooms."""
+    return chart_points(_stored_reports(spark, data_dir))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:

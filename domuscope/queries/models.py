@@ -13,6 +13,7 @@ from domuscope.operators.splits import held_out_rows, training_rows
 from domuscope.plans import study
 from domuscope.plans.features import feature_table
 from domuscope.plans.preparation import prepare
+from domuscope.plans.validation import tune_depth
 from domuscope.profiles import STUDY
 from domuscope.runtime import scratch_path
 from domuscope.sources.datasets import DataFolder
@@ -111,6 +112,12 @@ def forest_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.diagnose(examples, study.large_forests(), scratch_path(spark, "forests"))
 
 
+def tune_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold errors of extra trees of depth 4, 8, 16 and full growth, and the held-out R² of the best."""
+    examples, forest = model_features(spark, data_dir), study.contenders()["extra_trees"]
+    return tune_depth(examples, forest, (4, 8, 16, 0), 3, scratch_path(spark, "tuning"))
+
+
 def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole market study, and return the held-out quality of its eleven models."""
     data = DataFolder(spark, data_dir)

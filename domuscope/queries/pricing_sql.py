@@ -1,7 +1,8 @@
-"""The features of price requests in DuckDB SQL."""
+"""The features of price requests, and their drift, in DuckDB SQL."""
 
+from domuscope.profiles import PRICE_FEATURES
 from domuscope.queries.location_sql import nearest_zone
-from domuscope.queries.preparation_sql import FILLED_INDICATORS, LAND_CLASSES, TAMED_SIZES, date
+from domuscope.queries.preparation_sql import FILLED_INDICATORS, LAND_CLASSES, TAMED_SIZES, TRAINING_TABLE, date
 
 _FINITE_AREAS = ", ".join(
     f"CASE WHEN isfinite({name}) THEN {name} ELSE {0 if name in LAND_CLASSES else 'NULL'} END AS {name}"
@@ -17,3 +18,25 @@ REQUEST_FEATURES = f"""
         {nearest_zone("asked")} AS cluster
     FROM (SELECT DISTINCT * REPLACE ({_FINITE_AREAS}) FROM price_requests) AS asked
     LEFT JOIN {FILLED_INDICATORS} USING (code_commune)"""
+
+_COMPARED = [name for name in PRICE_FEATURES if name != "cluster"]
+_VALUES = ", ".join(f"coalesce({name}, 0)::DOUBLE" if name in LAND_CLASSES else f"{name}::DOUBLE" for name in _COMPARED)
+
+REQUEST_DRIFT = f"""
+    WITH long_form AS (
+        SELECT unnest({_COMPARED}) AS feature, unnest([{_VALUES}]) AS v, true AS sold FROM ({TRAINING_TABLE})
+        UNION ALL
+        SELECT unnest({_COMPARED}), unnest([{_VALUES}]), false FROM ({REQUEST_FEATURES})
+    ), shares AS (
+        SELECT *, min(v) FILTER (sold) OVER whole AS lowest, max(v) FILTER (sold) OVER whole AS highest,
+            count(v) FILTER (sold) OVER so_far / nullif(count(v) FILTER (sold) OVER whole, 0)
+            - count(v) FILTER (NOT sold) OVER so_far / nullif(count(v) FILTER (NOT sold) OVER whole, 0) AS gap
+        FROM long_form
+        WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY v)
+    )
+    SELECT feature, count(v) FILTER (sold) AS n_training, count(*) FILTER (sold AND v IS NULL) AS n_training_null,
+        count(v) FILTER (NOT sold) AS n_requests, count(*) FILTER (NOT sold AND v IS NULL) AS n_requests_null,
+        avg(v) FILTER (sold) AS training_mean, avg(v) FILTER (NOT sold) AS request_mean,
+        count(*) FILTER (v < lowest) AS n_below, count(*) FILTER (v > highest) AS n_above, max(abs(gap)) AS ks_distance
+    FROM (SELECT unnest({_COMPARED}) AS feature) LEFT JOIN shares USING (feature)
+    GROUP BY feature"""

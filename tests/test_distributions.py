@@ -16,7 +16,7 @@ from domuscope.operators.summaries import approximate_quartiles, describe
 from domuscope.operators.tallies import tally
 from domuscope.queries import distributions as queries
 from domuscope.queries import market
-from domuscope.queries.preparation_sql import RESIDENTIAL_LINES
+from domuscope.queries.preparation_sql import ELIGIBLE_DWELLINGS, IN_KNOWN_COMMUNE, RESIDENTIAL_LINES
 from tests.support import frame, sql_result
 
 FIVE = [1, 2, 3, 4, 10]
@@ -157,9 +157,32 @@ def test_bootstrap_agrees_with_plain_resampling_and_repeats(spark, block_values)
 
 
 def test_room_intervals_enclose_their_means(spark, any_dir):
-    for row in queries.rooms_price_bootstrap(spark, any_dir).collect():
-        assert row[C.ROOMS] <= 10 and row[C.ROOMS] != 0
-        assert 1000 < row.ci_low <= row.mean_price <= row.ci_high < 1_300_000
+    lines = frame(sql_result(RESIDENTIAL_LINES, any_dir)).query(f"1000 < {C.PRICE} < 1300000")
+    expected = lines.groupby(lines[C.ROOMS].clip(upper=10).replace(0, 1))[C.PRICE].agg(["size", "mean"])
+    rows = sorted(queries.rooms_price_bootstrap(spark, any_dir).collect())
+    found = [(row[C.ROOMS], row.n, row.mean_price) for row in rows]
+    assert found == list(map(pytest.approx, expected.itertuples(name=None)))
+    assert all(1000 < row.ci_low <= row.mean_price <= row.ci_high < 1_300_000 for row in rows)
+
+
+def test_chart_points_hold_every_area_and_both_kinds_of_room_count(spark, any_dir):
+    points = frame(market.exploration_chart_points(spark, any_dir)).sort_values("point_no")
+    sold = frame(sql_result(f"SELECT * FROM ({ELIGIBLE_DWELLINGS}) WHERE {IN_KNOWN_COMMUNE}", any_dir))
+    sold = sold.query(f"1000 < {C.PRICE} < 1300000")
+    assert (points.groupby("chart").cumcount() + 1 == points.point_no).all()
+
+    for name, rooms in (("rooms_raw", sold[C.ROOMS]), ("rooms_capped", sold[C.ROOMS].clip(upper=10).replace(0, 1))):
+        chart, expected = points[points.chart == name], sold.groupby(rooms)[C.PRICE].agg(["mean", "size"])
+        np.testing.assert_allclose(chart[["x", "y", "n"]], expected.reset_index())
+        assert chart.y.between(chart.ci_low, chart.ci_high).all() and chart.slope.isna().all()
+
+    areas = np.sort(sold[C.BUILT_AREA].dropna())
+    for name, values in (("qq_raw", areas), ("qq_log", np.log1p(areas[areas > -1]))):
+        chart = points[points.chart == name]
+        np.testing.assert_allclose(chart.y, values)
+        assert (chart.n == len(values)).all() and chart.x.is_monotonic_increasing and chart.ci_low.isna().all()
+        if len(values):
+            np.testing.assert_allclose(chart[["slope", "intercept"]].iloc[0], np.polyfit(chart.x, chart.y, 1))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
