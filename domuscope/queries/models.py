@@ -18,6 +18,13 @@ from domuscope.profiles import STUDY
 from domuscope.runtime import scratch_path
 from domuscope.sources.datasets import DataFolder
 
+# The depth that these queries ask for. It keeps a tree under 4,096 leaves whatever the data; jobs have no limit.
+TREE_DEPTH = 12
+
+
+def _contenders() -> dict[str, Regressor]:
+    return study.contenders(max_depth=TREE_DEPTH)
+
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regressors' input: price, 17 filled features with the stored zone, and the split."""
@@ -40,47 +47,47 @@ def _held_out(spark: SparkSession, data_dir: str, regressor: Regressor, keep: bo
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out prices by ordinary least squares. The coefficients are stored by feature name."""
-    return _held_out(spark, data_dir, study.contenders()["linear_regression"], keep=True)
+    return _held_out(spark, data_dir, _contenders()["linear_regression"], keep=True)
 
 
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out prices by one regression tree."""
-    return _held_out(spark, data_dir, study.contenders()["decision_tree"])
+    return _held_out(spark, data_dir, _contenders()["decision_tree"])
 
 
 def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out prices by 100 gradient-boosted trees of depth 3."""
-    return _held_out(spark, data_dir, study.contenders()["gradient_boosting"])
+    return _held_out(spark, data_dir, _contenders()["gradient_boosting"])
 
 
 def adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out prices by the weighted median of up to 50 adaptively boosted trees."""
-    return _held_out(spark, data_dir, study.contenders()["adaboost"])
+    return _held_out(spark, data_dir, _contenders()["adaboost"])
 
 
 def bagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out prices by the mean of ten bootstrapped trees."""
-    return _held_out(spark, data_dir, study.contenders()["bagging"])
+    return _held_out(spark, data_dir, _contenders()["bagging"])
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out prices by a random forest of 100 trees."""
-    return _held_out(spark, data_dir, study.contenders()["random_forest"])
+    return _held_out(spark, data_dir, _contenders()["random_forest"])
 
 
 def extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out prices by 100 extremely randomised trees, stored and reloaded."""
-    return _held_out(spark, data_dir, study.contenders()["extra_trees"], keep=True)
+    return _held_out(spark, data_dir, _contenders()["extra_trees"], keep=True)
 
 
 def kernel_svr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out prices by support-vector regression with a Gaussian kernel."""
-    return _held_out(spark, data_dir, study.contenders()["kernel_svr"])
+    return _held_out(spark, data_dir, _contenders()["kernel_svr"])
 
 
 def knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out prices as the mean of the five exactly nearest training rows."""
-    return _held_out(spark, data_dir, study.contenders()["knn_regression"])
+    return _held_out(spark, data_dir, _contenders()["knn_regression"])
 
 
 def approx_knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +98,7 @@ def approx_knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's held-out bias and error in each commune."""
     examples = model_features(spark, data_dir)
-    model = study.contenders()["linear_regression"].fit(training_rows(examples))
+    model = _contenders()["linear_regression"].fit(training_rows(examples))
     predictions = model.transform(held_out_rows(examples)).dropna(subset=[C.PREDICTION])
     by_code = predictions.withColumn(C.COMMUNE, F.col(C.COMMUNE).cast("long"))
     return evaluation.score(by_code, [C.COMMUNE])
@@ -103,22 +110,23 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     table = prepare(data.lines(), data.indicators(), STUDY)
     zones = KMeans(STUDY.zones).fit(table)
     examples = feature_table(table, zones, STUDY.features, f"{output}/fill_values")
-    return study.compare(examples, study.contenders(), output)
+    return study.compare(examples, _contenders(), output)
 
 
 def forest_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importances and held-out quality of the study's two large forests."""
     examples = model_features(spark, data_dir)
-    return study.diagnose(examples, study.large_forests(), scratch_path(spark, "forests"))
+    return study.diagnose(examples, study.large_forests(max_depth=TREE_DEPTH), scratch_path(spark, "forests"))
 
 
 def tune_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold errors of extra trees of depth 4, 8, 16 and full growth, and the held-out R² of the best."""
-    examples, forest = model_features(spark, data_dir), study.contenders()["extra_trees"]
+    examples, forest = model_features(spark, data_dir), _contenders()["extra_trees"]
     return tune_depth(examples, forest, (4, 8, 16, 0), 3, scratch_path(spark, "tuning"))
 
 
 def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole market study, and return the held-out quality of its eleven models."""
     data = DataFolder(spark, data_dir)
-    return study.run_study(data.lines(), data.indicators(), scratch_path(spark, "study"))
+    models = _contenders(), study.large_forests(max_depth=TREE_DEPTH)
+    return study.run_study(data.lines(), data.indicators(), scratch_path(spark, "study"), STUDY, *models)
