@@ -25,12 +25,20 @@ class _Stretch:
     def home(self) -> Element:
         return max(self.lines, key=_prose_length).block
 
+    def headline(self) -> Element | None:
+        return next((line.block for line in self.lines if line.block.tag == "h1"), None)
+
     def prominence(self) -> tuple[bool, int]:
         """Its amount of prose, which counts for more under a headline or within an article."""
-        signs = [any(line.block.tag == "h1" for line in self.lines), self.home().article is not None]
+        signs = [self.headline(), self.home().article]
         prose = sum(_prose_length(line) for line in self.lines if line.block.tag != "h1")
         return all(signs), prose * (3 if any(signs) else 1)
 
+    def may_have_siblings(self) -> bool:
+        """Whether boxes like its own may hold more of the same text. One that has the headline is complete."""
+        box = self.home().box
+        return not self.headline() and (box.is_named or box.tag == "section" or len(self.lines) == 1)
+
 
 @dataclass(frozen=True)
 class LineBlocks:
@@ -53,20 +61,28 @@ class LineBlocks:
         stretches = self._stretches(self._laid_out(visible_lines(source or "")))
         if not stretches:
             return ""
+        first, last = self._bounds(stretches)
+        return " ".join(line.text for stretch in stretches[first : last + 1] for line in stretch.lines)
+
+    def _bounds(self, stretches: list[_Stretch]) -> tuple[int, int]:
+        """The first surge and the last dive that belong with the most prominent stretch."""
         main = max(stretches, key=_Stretch.prominence)
-        home, surge = main.home(), min(self.surge, main.peak)
+        home, surge, is_open = main.home(), min(self.surge, main.peak), main.may_have_siblings()
+        headline_places = [] if main.headline() else home.outer_boxes(3)
 
-        def continues_article(stretch: _Stretch) -> bool:
+        def belongs(stretch: _Stretch) -> bool:
+            other, headline = stretch.home(), stretch.headline()
             if home.article:
-                return stretch.home().article is home.article
-            shares_box = stretch.home().box is home.box and home.box.tag not in ("html", "body")
-            return shares_box or (stretch.peak >= surge and stretch.home().style == home.style)
+                return other.article is home.article
+            return (
+                stretch is main
+                or other.box in home.outer_boxes(1)
+                or (stretch.peak >= surge and (other.box is home.box or (is_open and other.style == home.style)))
+                or (headline is not None and headline.box in headline_places)
+            )
 
-        parts = [at for at, stretch in enumerate(stretches) if continues_article(stretch)]
-        kept = [line for stretch in stretches[parts[0] : parts[-1] + 1] for line in stretch.lines]
-        if parts[0] and not any(line.block.tag == "h1" for line in kept):
-            kept[:0] = [line for line in stretches[parts[0] - 1].lines if _heads(line.block, home)]
-        return " ".join(line.text for line in kept)
+        parts = [at for at, stretch in enumerate(stretches) if belongs(stretch)]
+        return parts[0], parts[-1]
 
     def _laid_out(self, lines: list[Line]) -> list[Line | None]:
         """The lines, with blank ones before each area of the page."""
@@ -100,10 +116,6 @@ def _same_area(one: Element, other: Element) -> bool:
     return one.box is other.box or (are_paragraphs and one.style == other.style and one.tag != "td")
 
 
-def _heads(block: Element, body: Element) -> bool:
-    return block.tag == "h1" and body.box.parent is not None and block.box is body.box.parent.box
-
-
 def extract_main_text(
     pages: DataFrame, blocks: LineBlocks = LineBlocks(), html_col: str = "html", text_col: str = "text"
 ) -> DataFrame:

@@ -14,8 +14,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" or "tag-social" describe an element, and do not say what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_LONGEST_FORM = 1_000
 
 # Elements that divide a page into areas, that only end a line, and that have no content.
 _BOXES = frozenset("article aside body center dialog div footer form header html main menu nav section td".split())
@@ -51,8 +54,8 @@ class Element:
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role")) if values else ""
-        words = frozenset(map(str.lower, _NAME_PART.findall(names))) | {tag}
-        self.tag, self.parent = tag, parent
+        words = frozenset(map(str.lower, _NAME_PART.findall(_MODIFIER.sub("", names)))) | {tag}
+        self.tag, self.parent, self.is_named = tag, parent, len(words) > 1
         self.box = self if tag in _BOXES else parent.box
         self.block = self if tag in _BLOCKS else parent.block
         self.style = hash((parent and parent.style, words)) if tag in _BOXES else parent.style
@@ -70,6 +73,14 @@ class Element:
         self.has_landmark = tag in ("h1", "main")
         self.size = 0
 
+    def outer_boxes(self, count: int) -> list["Element"]:
+        """Its box and the boxes around that, at most ``count`` in all, short of the page itself."""
+        boxes, box = [], self.box
+        while len(boxes) < count and box.tag not in ("html", "body"):
+            boxes.append(box)
+            box = box.parent.box
+        return boxes
+
 
 @dataclass(frozen=True)
 class Line:
@@ -126,12 +137,13 @@ class _Page:
             self._open_tags[self._open.pop().tag] -= 1
 
     def hide_suspects(self) -> None:
-        """Hide the suspects, except for wrappers that hold the headline and most of the page's text."""
+        """Hide the suspects, except for those that wrap the page: most of its text, with a headline or in one form."""
         for element in reversed(self.elements[1:]):
             element.parent.size += 0 if element.tag == "h1" else element.size
             element.parent.has_landmark |= element.has_landmark
         for element in self.elements[1:]:
-            wraps_page = element.has_landmark and 2 * element.size > self.elements[0].size
+            may_wrap = element.has_landmark or (element.tag == "form" and element.size > _LONGEST_FORM)
+            wraps_page = may_wrap and 2 * element.size > self.elements[0].size
             element.hidden |= element.parent.hidden or (element.suspect and not wraps_page)
 
 
