@@ -27,7 +27,8 @@ def prepare_dwellings(dwellings: DataFrame, indicators: DataFrame, profile: Prof
 
     Cleaning stores its rows on the way, so the indicators are attached only afterwards.
     """
-    table = with_indicators(clean_dwellings(in_known_communes(dwellings, indicators), profile), indicators)
+    known = in_known_communes(dwellings, indicators).select(dwellings.columns)
+    table = with_indicators(clean_dwellings(known, profile), indicators)
     return table.select(sorted(table.columns, key=lambda name: (name == C.STREET, name in profile.calendar)))
 
 
