@@ -20,11 +20,12 @@ def spare_name(rows: DataFrame, stem: str) -> str:
 def attach(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     """``rows`` with the columns of the row of ``facts`` that has their ``key``, or nulls.
 
-    The new columns replace any of the same name.
+    The new columns replace any of the same name. Facts are lists that grow with the corpus, so they are never
+    broadcast, and the plan is the same at every size.
     """
     theirs = spare_name(rows, "key")
     ours = rows.drop(*facts.drop("key").columns)
-    return ours.join(facts.withColumnRenamed("key", theirs), key == F.col(theirs), "left").drop(theirs)
+    return ours.join(facts.withColumnRenamed("key", theirs).hint("merge"), key == F.col(theirs), "left").drop(theirs)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
