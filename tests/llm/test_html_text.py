@@ -26,7 +26,8 @@ LAYOUTS = {
     "nameless": f"""<div><div>{MENU}</div><div><p>{NOISE}</p></div><div><h1>Title</h1>{BODY}</div>
         <div><p>{NOISE}</p><p>{NOISE}</p></div><div>{NOISE}</div></div>""",
     "lead apart": f"""<div class="top">{NOISE}</div><div class="post tag-social"><h1>Title</h1>
-        <div class="lead">{text(1, 20)}</div><div class="rest"><p>{ONE.removeprefix(text(1, 20))}<p>Yes.<p>{TWO}</div></div>""",
+        <div class="lead">{text(1, 20)}</div>
+        <div class="rest"><p>{ONE.removeprefix(text(1, 20))}<p>Yes.<p>{TWO}</div></div>""",
     "in parts": f"""<div class="part"><h2>Title</h2><p>{ONE}</div><div class="quote">Yes.</div>
         <div class="part"><p>{TWO}</div><div class="last"><p>{NOISE}</div>""",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{ONE}<br><br>Yes.<br>{TWO}<td>Buy now</table>",
