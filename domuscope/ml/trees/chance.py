@@ -28,8 +28,9 @@ def _mix(*keys: np.ndarray | int) -> np.ndarray:
     state = np.zeros(1, np.uint64)
     for key in keys:
         state = state + 0x9E3779B97F4A7C15 + np.asarray(key).astype(np.uint64, copy=False)
-        state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
-        state = (state ^ (state >> 27)) * 0x94D049BB133111EB
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            state ^= state >> shift
+            state *= multiplier
         state ^= state >> 31
     return state
 
@@ -46,7 +47,7 @@ def _feature_keys(purpose: tuple[int, ...], features: int) -> np.ndarray:
 
 def uniform_per_feature(purpose: tuple[int, ...], nodes: np.ndarray, features: int) -> np.ndarray:
     """A node-by-feature matrix of :func:`uniform` numbers."""
-    return uniform(_feature_keys(purpose, features) + nodes.astype(np.uint64)[:, None])
+    return uniform(_feature_keys(purpose, features)[:, None] + nodes.astype(np.uint64)).T
 
 
 def resample(rows: Block, seed: int, tree: int) -> Block:

@@ -4,7 +4,7 @@ A split is judged by the weight and the weighted label sum on its two sides. The
 added up together, so they travel as one complex number, an *amount*.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -20,10 +20,16 @@ from domuscope.ml.trees.nodes import Splits
 _NUDGE = 1e-7
 _NUDGES, _THRESHOLDS = 1, 2
 
+# Thresholds of one feature tie if their gains differ by less than this share, and the lowest wins.
+_TIE = 1e-9
+
 # Row r lists which of six yes-or-no answers make up the pattern r.
 _ANSWERS = 6
 _PATTERNS = (np.arange(1 << _ANSWERS)[:, None] >> np.arange(_ANSWERS) & 1).astype(complex)
 
+# Most nodes of a fully grown tree are twigs, of at most this many rows.
+TWIG_ROWS = _ANSWERS
+
 
 def amounts_of(rows: Block) -> np.ndarray:
     """Each row's weight as the real part, and its weighted label as the imaginary part."""
@@ -56,9 +62,24 @@ class Runs:
     def starts(self) -> np.ndarray:
         return np.cumsum(self.sizes) - self.sizes
 
+    @cached_property
+    def twigs(self) -> np.ndarray | None:
+        """If all nodes are twigs of one size, their values by rank in the node, feature and node."""
+        size = self.sizes[0]
+        if size > TWIG_ROWS or (self.sizes != size).any():
+            return None
+        return np.array([self.features[:, rank::size] for rank in range(size)])
+
     def node_of_row(self) -> np.ndarray:
         return np.arange(len(self.sizes)).repeat(self.sizes)
 
+    @staticmethod
+    def joined(parts: Sequence["Runs"]) -> "Runs":
+        if len(parts) == 1:
+            return parts[0]
+        columns = zip(*[(part.features, part.amounts, part.sizes) for part in parts])
+        return Runs(*[np.concatenate(arrays, axis=-1) for arrays in columns])
+
 
 class Step(NamedTuple):
     """One pass: ``measure`` rows by node, ``combine`` the partitions' measures, and ``conclude``.
@@ -72,6 +93,14 @@ class Step(NamedTuple):
     conclude: Callable[[np.ndarray, Nodes], Any]
 
 
+def _pattern(answers: np.ndarray) -> np.ndarray:
+    """The yes-or-no ``answers`` along the first axis as the bits of one number, the first lowest."""
+    pattern = np.zeros(answers.shape[1:], np.uint8)
+    for answer in answers.view(np.uint8)[::-1]:
+        pattern += pattern + answer
+    return pattern
+
+
 def _gains(excess: np.ndarray, left_weight: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """The decrease in squared error if the left labels add up to ``excess`` above the node's mean."""
     balance = left_weight * (weight - left_weight)
@@ -129,6 +158,8 @@ class RandomCut:
 
     @staticmethod
     def _ranges(runs: Runs, _: None) -> np.ndarray:
+        if runs.twigs is not None:
+            return np.array([runs.twigs.min(axis=0), -runs.twigs.max(axis=0)]).T
         low = np.minimum.reduceat(runs.features, runs.starts, axis=1)
         return np.array([low, -np.maximum.reduceat(runs.features, runs.starts, axis=1)]).T
 
@@ -140,18 +171,23 @@ class RandomCut:
     def _left_amounts(self, runs: Runs, thresholds: np.ndarray) -> np.ndarray:
         """Per node, the amount left of each feature's threshold, and last that of all its rows.
 
-        Rows are added up once for every six features, by the pattern of sides that they fall on.
+        Rows are added up once for every six features, by the pattern of sides that they fall on. A twig has
+        fewer rows than that, so there the sums of all subsets of its rows are looked up instead.
         """
+        count = len(thresholds)
+        if runs.twigs is not None:
+            size = len(runs.twigs)
+            by_subset = runs.amounts.reshape(count, size) @ _PATTERNS[: 1 << size, :size].T
+            subsets = _pattern(runs.twigs <= thresholds.T) + (np.arange(count) << size)
+            return np.vstack([by_subset.take(subsets), by_subset[:, -1]]).T
         first_cell, amounts = runs.node_of_row() << _ANSWERS, []
         for first in range(0, self.features, _ANSWERS):
             some = slice(first, first + _ANSWERS)
-            pattern = np.zeros(len(first_cell), np.uint8)
-            for values, cuts in zip(runs.features[some][::-1], thresholds.T[some][::-1]):
-                pattern += pattern + (values <= cuts.repeat(runs.sizes)).view(np.uint8)
-            by_pattern = np.zeros((len(thresholds), len(_PATTERNS)), complex)
-            np.add.at(by_pattern.reshape(-1), first_cell + pattern, runs.amounts)
-            amounts.append(by_pattern @ _PATTERNS[:, : len(runs.features[some])])
-        return np.column_stack([*amounts, by_pattern.sum(axis=1)])
+            goes_left = runs.features[some] <= thresholds.T[some].repeat(runs.sizes, axis=1)
+            by_pattern = np.zeros((count, len(_PATTERNS)), complex)
+            np.add.at(by_pattern.reshape(-1), first_cell + _pattern(goes_left), runs.amounts)
+            amounts.append(_PATTERNS.T[: len(goes_left)] @ by_pattern.T)
+        return np.vstack([*amounts, np.add.reduceat(runs.amounts, runs.starts)]).T
 
     @staticmethod
     def _choose(amounts: np.ndarray, nodes: Nodes) -> Splits:
@@ -217,6 +253,7 @@ class BestCut:
         first_cells = np.arange(count)[:, None] * width + self._offsets[:-1]
         starts = np.searchsorted(cells, first_cells.ravel())
         ends = np.append(starts[1:], len(cells)) - 1
+        lengths = ends - starts + 1
 
         node, left = cells // width, histograms.ravel().take(cells)
         weight = total.real.take(node)
@@ -224,10 +261,12 @@ class BestCut:
         left.imag -= left.real * (total.imag / total.real).take(node)
         left.real[ends] -= weight[ends]
         left = np.cumsum(left)
+        # What rounding leaves of earlier stretches must not decide between the cuts of a small node.
+        left.imag -= np.append(0, left.imag[ends[:-1]]).repeat(lengths)
         left[ends] = 0
 
         gains = _gains(left.imag, left.real, weight)
-        peaks = np.flatnonzero(gains == np.maximum.reduceat(gains, starts).repeat(ends - starts + 1))
+        peaks = np.flatnonzero(gains >= (np.maximum.reduceat(gains, starts) * (1 - _TIE)).repeat(lengths))
         best = peaks[np.searchsorted(peaks, starts)].reshape(first_cells.shape)
         # Empty bins may follow the best one; cut in the middle of that gap.
         bins = (cells[best] + cells.take(best + 1, mode="clip") - 1) // 2 - first_cells

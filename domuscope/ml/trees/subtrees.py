@@ -8,9 +8,13 @@ import numpy as np
 from domuscope.ml.blocks import Block
 from domuscope.ml.trees.chance import resample
 from domuscope.ml.trees.nodes import Splits, Tree
-from domuscope.ml.trees.rules import Nodes, Rule, Runs, amounts_of
+from domuscope.ml.trees.rules import TWIG_ROWS, Nodes, Rule, Runs, amounts_of
 
-_NODES_PER_CALL, _ROWS_PER_CALL = 512, 65_536
+# The rows, and the bytes of measures, that one call works on: about what fits a processor cache.
+_ROWS_PER_CALL, _BYTES_PER_CALL = 65_536, 4 << 20
+
+# Some nodes' numbers, and their rows.
+_Portion = tuple[np.ndarray, Runs]
 
 
 @dataclass(frozen=True)
@@ -25,6 +29,10 @@ class Recipe:
     def rows_for(self, tree: int, rows: Block) -> Block:
         return resample(rows, self.seed, tree) if self.bootstrap else rows
 
+    @property
+    def nodes_per_call(self) -> int:
+        return max(_BYTES_PER_CALL // self.rule.node_bytes, 1)
+
 
 def sort_into(rows: Block, top: Tree, leaves: np.ndarray) -> tuple[np.ndarray, Runs]:
     """Which of ``leaves`` some of the rows reach, and those rows in the order of their leaves."""
@@ -38,24 +46,42 @@ def sort_into(rows: Block, top: Tree, leaves: np.ndarray) -> tuple[np.ndarray, R
 
 
 def grow_subtrees(recipe: Recipe, tree: int, numbers: np.ndarray, runs: Runs) -> Splits:
-    """Run the rule's steps on nodes whose rows are all at hand, until nothing is left to split."""
-    grown, pending = [], [(numbers, runs)] if len(numbers) else []
-    while pending:
-        numbers, runs = pending.pop()
-        nodes = Nodes(recipe.seed, tree, numbers)
-        for step in recipe.rule.steps():
-            nodes = nodes._replace(found=step.conclude(step.measure(runs, nodes.found), nodes))
-        grown.append(nodes.found)
-        pending += _open_children(numbers, runs, nodes.found, recipe.max_depth)
+    """Run the rule's steps on nodes whose rows are all at hand, until nothing is left to split.
+
+    Twigs wait, by size, until all larger nodes are split, so that those of every level are measured together.
+    """
+    grown, waiting = [], {size: [] for size in range(TWIG_ROWS + 1, 1, -1)}
+    if len(numbers):
+        waiting[TWIG_ROWS + 1].append((numbers, runs))
+    for pending in waiting.values():
+        while pending:
+            numbers, runs = _pop_portions(pending, recipe.nodes_per_call)
+            nodes = Nodes(recipe.seed, tree, numbers)
+            for step in recipe.rule.steps():
+                nodes = nodes._replace(found=step.conclude(step.measure(runs, nodes.found), nodes))
+            grown.append(nodes.found)
+            for size, portion in _open_children(recipe, numbers, runs, nodes.found):
+                waiting[size].append(portion)
     return Splits.joined(grown)
 
 
-def _open_children(
-    numbers: np.ndarray, runs: Runs, splits: Splits, max_depth: int
-) -> Iterator[tuple[np.ndarray, Runs]]:
-    """The children that may split again, with their rows, in portions that fit a processor cache."""
+def _pop_portions(pending: list[_Portion], most_nodes: int) -> _Portion:
+    """The last of the ``pending`` portions, joined with as many before it as one call has room for."""
+    taken, rows, nodes = [], 0, 0
+    while pending:
+        numbers, runs = pending[-1]
+        rows, nodes = rows + len(runs.amounts), nodes + len(numbers)
+        if taken and (rows > _ROWS_PER_CALL or nodes > most_nodes):
+            break
+        taken.append(pending.pop())
+    numbers, runs = zip(*taken)
+    return np.concatenate(numbers), Runs.joined(runs)
+
+
+def _open_children(recipe: Recipe, numbers: np.ndarray, runs: Runs, splits: Splits) -> Iterator[tuple[int, _Portion]]:
+    """The children that may split again, in portions: twigs by their size, and all others under the next size."""
     is_split = np.isin(numbers, splits.node, assume_unique=True, kind="sort")
-    continues = is_split & (numbers < 1 << (max_depth - 1))
+    continues = is_split & (numbers < 1 << (recipe.max_depth - 1)) & (runs.sizes > 2)
     if not continues.any():
         return
     feature, threshold = np.zeros(len(numbers), np.intp), np.zeros(len(numbers), runs.features.dtype)
@@ -66,17 +92,18 @@ def _open_children(
 
     # All left children come first and then all right ones, which needs no sorting.
     right_sizes = np.add.reduceat(goes_right, runs.starts, dtype=np.intp)
-    sizes = np.array([runs.sizes - right_sizes, right_sizes])
-    is_open = continues & (sizes > 1)
-    stays = np.array([~goes_right, goes_right]) & is_open.repeat(runs.sizes, axis=1)
-    order = np.concatenate([np.flatnonzero(side) for side in stays])
-    children, sizes = np.array([2 * numbers, 2 * numbers + 1])[is_open], sizes[is_open]
-
-    starts = np.cumsum(sizes) - sizes
-    portions = starts // _ROWS_PER_CALL + np.arange(len(sizes)) // _NODES_PER_CALL
-    for portion in np.unique(portions):
-        part = np.flatnonzero(portions == portion)
-        rows = order[starts[part[0]] :][: sizes[part].sum()]
-        # No row is out of range; wrapping is merely quicker than checking.
-        features = runs.features.take(rows, axis=1, mode="wrap")
-        yield children[part], Runs(features, runs.amounts.take(rows), sizes[part])
+    children = np.concatenate([2 * numbers, 2 * numbers + 1])
+    sizes = np.concatenate([runs.sizes - right_sizes, right_sizes])
+    order, ends = np.concatenate([np.flatnonzero(~goes_right), np.flatnonzero(goes_right)]), sizes.cumsum()
+
+    kinds = np.minimum(sizes, TWIG_ROWS + 1) * np.concatenate([continues, continues])
+    for kind in range(2, TWIG_ROWS + 2):
+        left = np.flatnonzero(kinds == kind)
+        while len(left):
+            filled = sizes[left[: recipe.nodes_per_call]].cumsum()
+            filled = filled[: max(filled.searchsorted(_ROWS_PER_CALL), 1)]
+            part, left = left[: len(filled)], left[len(filled) :]
+            rows = order.take((ends[part] - filled).repeat(sizes[part]) + np.arange(filled[-1]))
+            # No row is out of range; wrapping is merely quicker than checking.
+            features = runs.features.take(rows, axis=1, mode="wrap")
+            yield kind, (children[part], Runs(features, runs.amounts.take(rows), sizes[part]))

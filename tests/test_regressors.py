@@ -16,7 +16,7 @@ from domuscope.ml.blocks import Block, TrainingSet
 from domuscope.ml.linear import LinearModel, LinearRegression
 from domuscope.ml.preprocessing import MeanFill
 from domuscope.ml.svr import KernelSVR
-from domuscope.ml.trees import growth
+from domuscope.ml.trees import growth, rules, subtrees
 from domuscope.ml.trees.boosting import AdaBoost, GradientBoosting
 from domuscope.ml.trees.chance import resample
 from domuscope.ml.trees.cuts import candidate_cuts
@@ -109,6 +109,23 @@ def test_distributed_growth_gives_the_same_trees(spark, kind, task_bytes):
     np.testing.assert_allclose(predictions(spread_out.fit(table), unseen), predictions(forest.fit(table), unseen))
 
 
+@pytest.mark.parametrize("rule", [rules.RandomCut(8), rules.BestCut((np.arange(29.0),) * 8)], ids=["random", "best"])
+def test_subtrees_do_not_depend_on_which_nodes_are_measured_together(rule, monkeypatch):
+    chance = np.random.default_rng(0)
+    # Few different labels make many cuts tie, and a few huge ones leave rounding errors behind.
+    labels = chance.integers(1, 6, 2_000) * chance.choice([0.1, 1e7], 2_000, p=[0.95, 0.05])
+    runs = rules.Runs(rule.encode(chance.integers(0, 30, (8, 2_000))), 1 + 1j * labels, np.array([2_000]))
+
+    def cuts() -> set:
+        splits = subtrees.grow_subtrees(subtrees.Recipe(rule, 62, False, 1), 0, np.array([1]), runs)
+        return set(zip(splits.node, splits.feature, splits.threshold))
+
+    together = cuts()
+    monkeypatch.setattr(subtrees, "_BYTES_PER_CALL", 1)
+    monkeypatch.setattr(rules, "TWIG_ROWS", 0)
+    assert cuts() == together
+
+
 def test_an_empty_bootstrap_sample_is_harmless_in_distributed_growth(spark):
     x, y = examples(1)
     table = table_of(spark, x, y)
