@@ -29,6 +29,7 @@ from domuscope.runtime import materialize
 NEIGHBOURS = "neighbours"
 
 _SAMPLE_PER_CELL = 16
+_LOTS = 256
 _POINTS_PER_PROBE, _QUERIES_PER_PROBE = 128, 512
 
 
@@ -79,13 +80,19 @@ def nearest_neighbours(
     k: int,
     metric: Euclidean,
     sizing: Sizing = Sizing(),
+    recall: float = 1.0,
 ) -> DataFrame:
     """Add to each query its ``k`` nearest points as the array ``neighbours``, nearest first.
 
     A neighbour is a struct of its ``score``, the point's ``carry`` columns, which also break ties
     in ascending order, and its ``squared_distance``. Repeated points count separately. A row
     without finite coordinates is nobody's neighbour and has none: its array is null.
+
+    At least the share ``recall`` of the queries is searched in full. Below 1, the others are those with the most
+    cells in reach, and they keep the ``k`` neighbours that their own cell gave them.
     """
+    if not 0 <= recall <= 1:
+        raise ValueError("recall must lie between 0 and 1")
     located = points.where(is_complete(coordinates)).select(*coordinates, F.struct(*carry).alias("point"))
     spots = located.agg(F.approx_count_distinct(F.xxhash64(*coordinates))).first()[0]
     if spots == 0:
@@ -97,11 +104,21 @@ def nearest_neighbours(
     numbered = materialize(queries.withColumns(numbers))
     asking = numbered.select("_query", vector(coordinates).alias("at"), F.col("_cell").alias("cell"))
     at_home = materialize(search.in_own_cells(asking))
-    found = at_home.select("_query", NEIGHBOURS).union(search.in_other_cells(at_home).select("_query", NEIGHBOURS))
+    elsewhere = search.in_other_cells(at_home if recall == 1 else _cheapest(at_home, recall))
+    found = at_home.select("_query", NEIGHBOURS).union(elsewhere.select("_query", NEIGHBOURS))
     best = F.slice(F.sort_array(F.flatten(F.collect_list(NEIGHBOURS))), 1, k).alias(NEIGHBOURS)
     return numbered.join(found.groupBy("_query").agg(best), "_query", "left").select(*queries.columns, NEIGHBOURS)
 
 
+def _cheapest(at_home: DataFrame, share: float) -> DataFrame:
+    """The queries that still lack neighbours, and as many of those with few cells in reach as make up ``share``."""
+    # Costs double from grade to grade and lots break their ties, so there are a few thousand values at most.
+    grade = F.ceil(F.log2(F.greatest(F.size("in_reach"), F.lit(1))))
+    cost = F.when(F.col("worst") < math.inf, grade * _LOTS + bucket(_LOTS, "at")).otherwise(0)
+    costs, counts = np.array([(0, 0), *sorted(at_home.groupBy(cost).count().collect())]).T
+    return at_home.where(cost <= int(costs[np.searchsorted(counts.cumsum(), share * counts.sum())]))
+
+
 def _neighbours_type(points: DataFrame) -> T.ArrayType:
     score, square = (T.StructField(name, T.DoubleType()) for name in ("score", "squared_distance"))
     return T.ArrayType(T.StructType([score, *points.schema["point"].dataType, square]))

@@ -91,8 +91,8 @@ def knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out prices from five training rows, less than a tenth farther off than the nearest."""
-    return _held_out(spark, data_dir, NearestNeighbours(STUDY.features, slack=0.099))
+    """Held-out prices from five training rows: for over nine rows in ten, within a tenth of the nearest."""
+    return _held_out(spark, data_dir, NearestNeighbours(STUDY.features, slack=0.099, recall=0.91))
 
 
 def error_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
