@@ -31,6 +31,10 @@ class SharedPath:
         listing = self._system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in listing)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def read_bytes(self) -> bytes:
         stream = self._system.open(self._location)
         try:

@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domuscope.operators.joins import drop_superseded
+from domuscope.sources.files import SharedPath
 from domuscope.sources.versions import Version, finished_versions, next_version
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _VERSION, _DELETED = "_version", "_deleted"
 
+# Starts the tag of an upsert that stands for all those from some number on.
+_SINCE = "since"
+
 # A row with a value in this column is written but is no part of the table, so that a load needs only one pass.
 SET_ASIDE = "_set_aside"
 
@@ -19,9 +23,9 @@ class StoredTable:
     """A table kept as its last full copy plus the changes written since.
 
     An upsert writes only the changed keys, so its cost does not depend on the size of the table.
-    Reading applies the changes, and after ``max_upserts`` of them they are folded into a new full
-    copy. Folders older than the last full copy are never read again; they are left for the owner
-    of the storage to expire.
+    Reading applies the changes. Once there are ``max_upserts`` of them the newer ones are merged, and
+    the table itself is rewritten only when its changes outweigh it. Folders older than the last full
+    copy are never read again; they are left for the owner of the storage to expire.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_upserts: int = 32):
@@ -45,9 +49,7 @@ class StoredTable:
         if plain:
             base = _accepted(self.spark.read.parquet(*plain))
             rows = base.withColumns({_VERSION: F.lit(0), _DELETED: F.lit(False)}).unionByName(rows)
-        key = changes.schema[_VERSION].metadata["key"]
-        current = drop_superseded(rows.where(~F.col(_DELETED)), changes, key, _VERSION)
-        return current.drop(_VERSION, _DELETED)
+        return _current(rows.where(~F.col(_DELETED)), changes).drop(_VERSION, _DELETED)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -91,8 +93,19 @@ class StoredTable:
         number = F.lit(version.number).alias(_VERSION, metadata={"key": list(key)})
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         self._write(rows.select("*", number, deleted.alias(_DELETED)), version)
-        if len(self._live_versions()) > self.max_upserts:
+        if len(live := self._live_versions()) > self.max_upserts:
+            self._merge_newest(live)
+
+    def _merge_newest(self, live: list[Version]) -> None:
+        """Merge back to the oldest write that its successors outweigh, which thus at least doubles in size."""
+        sizes = [SharedPath(self.spark, version.path).size() for version in live]
+        merged = live[: 1 + max(at for at, size in enumerate(sizes) if at <= 1 or size <= sum(sizes[:at]))]
+        if merged == live or merged[-1].kind != _UPSERT:
             self.replace(self.read())
+        else:
+            changes = self.spark.read.parquet(*[version.path for version in merged])
+            tag = f"{_SINCE}{_first_number(merged[-1])}"
+            self._write(_current(changes, changes), next_version(self.spark, self.folder, _UPSERT, tag))
 
     def _latest(self) -> Version | None:
         return next(finished_versions(self.spark, self.folder), None)
@@ -100,7 +113,8 @@ class StoredTable:
     def _live_versions(self) -> list[Version]:
         live = []
         for version in finished_versions(self.spark, self.folder):
-            live.append(version)
+            if not live or version.number < _first_number(live[-1]):
+                live.append(version)
             if version.kind == _FULL:
                 break
         return live
@@ -111,6 +125,15 @@ class StoredTable:
         marked.parquet(version.path)
 
 
+def _first_number(version: Version) -> int:
+    """The number of the oldest write that ``version`` stands for."""
+    return int(version.tag.removeprefix(_SINCE)) if version.kind == _UPSERT and version.tag else version.number
+
+
+def _current(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    return drop_superseded(rows, changes, changes.schema[_VERSION].metadata["key"], _VERSION)
+
+
 def _accepted(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(SET_ASIDE).isNull()).drop(SET_ASIDE) if SET_ASIDE in rows.columns else rows
 

@@ -143,6 +143,18 @@ def test_upserts_replace_and_delete_whole_keys_and_are_folded_in(spark, tmp_path
     assert versions(tmp_path)[-1].name.endswith("full")
 
 
+def test_small_upserts_merge_without_rewriting_a_large_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), max_upserts=3)
+    expected = dict(table.replace(spark.range(20_000).select(F.col("id").alias("key"), F.col("id"))).collect())
+    for step in range(6):
+        table.upsert(small_table(spark, key=[step, 100], id=[-1, step]), ["key"], delete_where=F.col("id") < 0)
+        del expected[step]
+        expected[100] = step
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    assert [folder.name for folder in versions(tmp_path) if folder.name.endswith("full")] == ["00000001-full"]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+
+
 def test_a_repeated_append_adds_nothing(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for tag in ("0", "1", "1"):
