@@ -5,25 +5,30 @@ fast Hadamard transform rotate a vector, and its hash is the nearest signed axis
 several such hashes. Besides its own bucket, a vector probes those in which one hash takes its second choice.
 
 Identical vectors collapse first. Candidates are verified by their cosine, in tiles of bounded size, and a tile
-reports only how many links each vector has there and which vectors hang together. To count the links of a dense
-group its pairs must all be looked at, but that work is spread over tiles and no pair becomes a row.
+reports only how many links each vector has there and which vectors hang together, so no pair becomes a row.
+
+In a crowded neighbourhood, the vectors within half the threshold's angle of a leader form a *clique*. By the
+triangle inequality all of them are linked, so one cosine each settles all their pairs. Only the strays outside the
+largest clique are compared with the rest, and the work on a crowd grows with its size times those strays.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domuscope.llm.candidates import block_among, blocks_needed, each_block, neighbourhoods
+from domuscope.llm.candidates import block_among, each_block, neighbourhoods
 from domuscope.llm.components import connected_components, with_root
 from domuscope.llm.execution import prepare_python, stored, stores_result
 
 _FEWEST_AXES = 64
 _VALUES_AT_ONCE = 1 << 16
+_ROUNDING_MARGIN = 1e-9
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,6 +72,11 @@ class CrossPolytope:
         if min(self.tables, self.hashes, self.block_rows) < 1:
             raise ValueError("tables, hashes and block_rows must be positive")
 
+    @property
+    def clique_cosine(self) -> float:
+        """The cosine of half the threshold's angle. Two vectors that are so close to a third are linked."""
+        return math.sqrt((1 + self.threshold) / 2) + _ROUNDING_MARGIN
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For each row the buckets that it visits, table by table, with its own first in each."""
         axes = max(_FEWEST_AXES, 1 << (vectors.shape[1] - 1).bit_length())
@@ -125,7 +135,11 @@ def near_duplicate_vectors(
     entries = visits.select("node", "probe", F.xxhash64("scope", "code").alias("bucket"))
     members = neighbourhoods(entries, resides=F.col("probe") % hashing.probes == 0)
 
-    reports = stored(_verified(members, nodes, hashing))
+    crowded = stored(members.groupBy("leader").count().where(F.col("count") > hashing.block_rows))
+    # A node has at most one leader for each bucket that it visits.
+    candidates = stored(members.groupBy("node").agg(F.collect_list("leader").alias("leaders")).join(nodes, "node"))
+    cliques = stored(_cliques(candidates, crowded, hashing))
+    reports = stored(_verified(candidates, crowded, cliques, hashing).unionByName(_clique_reports(cliques)))
     links = reports.groupBy("digest").agg(F.sum("links").alias("links"))
     classes = with_root(nodes.select("digest", "node", "copies"), connected_components(reports.select("node", "root")))
     own = F.col("id")
@@ -170,21 +184,72 @@ def _visits(nodes: DataFrame, hashing: CrossPolytope) -> DataFrame:
     return nodes.select("node", "scope", "vector").mapInArrow(visit, schema)
 
 
-def _verified(members: DataFrame, nodes: DataFrame, hashing: CrossPolytope) -> DataFrame:
-    """What each tile reports. A tile is a block of a neighbourhood by itself, or two of them against each other."""
-    sizes = members.groupBy("leader").agg(blocks_needed(F.lit(1 / hashing.block_rows)).alias("blocks"))
-    # A node has at most one leader for each bucket that it visits.
-    candidates = members.groupBy("node").agg(F.collect_list("leader").alias("leaders")).join(nodes, "node")
+def _cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
+    lengths = pc.list_value_length(ones).to_numpy()
+    cosines = np.empty(len(lengths))
+    for length in np.unique(lengths):
+        one, other = (_rescaled(_matrix(side.filter(lengths == length))) for side in (ones, others))
+        norms = np.linalg.norm(one, axis=1) * np.linalg.norm(other, axis=1)
+        cosines[lengths == length] = (one * other).sum(axis=1) / norms
+    return pa.array(cosines)
+
+
+def _by_leader(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumn("leader", F.explode("leaders"))
+
+
+def _cliques(candidates: DataFrame, crowded: DataFrame, hashing: CrossPolytope) -> DataFrame:
+    """The candidates that lie close to the leader of a crowd, each in the ``clique`` of the smallest such leader."""
+    centres = candidates.selectExpr("node AS leader", "scope", "vector AS centre", "digest.high AS clique")
+    return (
+        _by_leader(candidates)
+        .join(stored(centres.join(crowded, "leader", "left_semi")), ["leader", "scope"])
+        .where(F.arrow_udf(_cosines, "double")("vector", "centre") >= hashing.clique_cosine)
+        .groupBy("digest", "node", "copies", "leaders")
+        .agg(F.min(F.struct("leader", "clique"))["clique"].alias("clique"))
+    )
+
+
+def _clique_reports(cliques: DataFrame) -> DataFrame:
+    totals = stored(cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("total")))
+    return cliques.join(totals, "clique").selectExpr("digest", "node", "root", "total - copies AS links")
+
+
+def _block_plans(crowded: DataFrame, marked: DataFrame, block_rows: int) -> DataFrame:
+    """Each crowd's ``main`` clique, the ``main_blocks`` that it fills, and the ``stray_blocks`` of all others."""
+
+    def blocks_for(count: Column) -> Column:
+        return F.ceil(count / block_rows).cast("int")
+
+    crowds = _by_leader(marked).join(crowded, "leader", "left_semi")
+    sizes = crowds.groupBy("leader", "clique").agg(F.count("*").alias("size"))
+    return sizes.groupBy("leader").agg(
+        F.max(F.struct("size", "clique"))["clique"].alias("main"),
+        blocks_for(F.max("size")).alias("main_blocks"),
+        blocks_for(F.sum("size") - F.max("size")).alias("stray_blocks"),
+    )
+
+
+def _verified(candidates: DataFrame, crowded: DataFrame, cliques: DataFrame, hashing: CrossPolytope) -> DataFrame:
+    """What each tile reports. A tile is a block of strays by itself, or against another block of the neighbourhood.
+
+    A vector outside all cliques is one of its own, and a neighbourhood that is no crowd is one block of strays.
+    """
+    marked = candidates.join(cliques.select("digest", "clique"), "digest", "left")
+    marked = marked.withColumn("clique", F.coalesce("clique", "digest.high"))
+    in_main, stray_blocks = F.col("clique") == F.col("main"), F.col("stray_blocks")
+    block = F.when(in_main, stray_blocks + block_among("main_blocks")).otherwise(block_among("stray_blocks"))
     tiles = (
-        candidates.withColumn("leader", F.explode("leaders"))
-        .join(stored(sizes.where("blocks > 1")), "leader", "left")
-        .fillna(1, "blocks")
-        .withColumn("block", block_among("blocks"))
-        .withColumn("facing", each_block("blocks"))
+        _by_leader(marked)
+        .join(stored(_block_plans(crowded, marked, hashing.block_rows)), "leader", "left")
+        .fillna({"stray_blocks": 1, "main_blocks": 0})
+        .where(stray_blocks > 0)
+        .withColumns({"block": block, "faced": stray_blocks + F.when(in_main, 0).otherwise(F.col("main_blocks"))})
+        .withColumn("facing", each_block("faced"))
         .withColumns({"tile_row": F.least("block", "facing"), "tile_column": F.greatest("block", "facing")})
         .groupBy("leader", "scope", "tile_row", "tile_column")
     )
-    schema = nodes.select("digest", "node", F.col("node").alias("root"), F.col("copies").alias("links")).schema
+    schema = candidates.selectExpr("digest", "node", "node AS root", "copies AS links").schema
     return tiles.applyInArrow(lambda tile: _link_tile(tile, hashing.threshold), schema)
 
 
@@ -196,6 +261,8 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     linked = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
     if tile["tile_row"][0] == tile["tile_column"][0]:
         linked = np.triu(linked, 1)
+    cliques = tile["clique"].to_numpy()
+    linked &= cliques[left, None] != cliques[right]
     # A pair that shares several neighbourhoods is counted in that of the smallest leader.
     earlier = _earlier_neighbourhoods(tile)
     one, other = np.nonzero(linked & (earlier[left] @ earlier[right].T == 0))

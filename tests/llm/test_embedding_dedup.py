@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from domuscope.llm import embedding_dedup
 from domuscope.llm.embedding_dedup import CrossPolytope, hadamard, near_duplicate_vectors
 from tests.llm.made_up import by_id, roots, with_clashing_columns
 
@@ -35,7 +36,9 @@ def test_links_and_components_equal_those_of_all_pairs(spark, block_rows):
     chance = np.random.default_rng(2)
     centres = unit(chance.normal(size=(40, 24)))
     vectors = centres[np.append(np.zeros(120, int), chance.integers(0, 40, 160))] + 0.03 * chance.normal(size=(280, 24))
-    vectors = np.vstack([vectors, vectors[:30], 5 * vectors[100:130]])
+    # Two overlapping crowds that thin out from a tight clique to strays beyond the threshold.
+    crowds = vectors[:2].repeat(90, axis=0) + chance.uniform(0, 0.045, (180, 1)) * chance.normal(size=(180, 24))
+    vectors = np.vstack([vectors, vectors[:30], 5 * vectors[100:130], crowds, crowds[::9]])
     labels = chance.integers(0, 2, len(vectors))
     linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(vectors), dtype=bool)
     root = roots(range(len(vectors)), np.argwhere(linked).tolist())
@@ -45,6 +48,22 @@ def test_links_and_components_equal_those_of_all_pairs(spark, block_rows):
     assert by_id(found) == [(at, linked[at].sum(), root[at], root[at] == at) for at in range(len(vectors))]
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    verified, compared = embedding_dedup._verified, []
+
+    def counted(*arguments):
+        reports = verified(*arguments)
+        compared.append(reports.count())
+        return reports
+
+    monkeypatch.setattr(embedding_dedup, "_verified", counted)
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=32) + 0.01 * chance.normal(size=(3_000, 32))
+    rows = spark.createDataFrame([(at, vector, 0) for at, vector in enumerate(vectors.tolist())], SCHEMA)
+    assert by_id(near_duplicate_vectors(rows)) == [(at, 2_999, 0, at == 0) for at in range(3_000)]
+    assert compared == [0]
+
+
 def test_odd_rows(spark):
     unlinked = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [
