@@ -7,7 +7,7 @@ several such hashes. Besides its own bucket, a vector probes those in which one
 Identical vectors collapse first. Candidates are verified by their cosine, in tiles of bounded size, and a tile
 reports only how many links each vector has there and which vectors hang together, so no pair becomes a row.
 
-In a crowded neighbourhood, the vectors within half the threshold's angle of a leader form a *clique*. By the
+In a crowded neighbourhood, the vectors within half the threshold's angle of its mean form a *clique*. By the
 triangle inequality all of them are linked, so one cosine each settles all their pairs. Only the strays outside the
 largest clique are compared with the rest, and the work on a crowd grows with its size times those strays.
 """
@@ -28,6 +28,7 @@ from domuscope.llm.execution import prepare_python, stored, stores_result
 
 _FEWEST_AXES = 64
 _VALUES_AT_ONCE = 1 << 16
+_CENTRE_STEPS = 1 << 16
 _ROUNDING_MARGIN = 1e-9
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -190,7 +191,7 @@ def _cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
     for length in np.unique(lengths):
         one, other = (_rescaled(_matrix(side.filter(lengths == length))) for side in (ones, others))
         norms = np.linalg.norm(one, axis=1) * np.linalg.norm(other, axis=1)
-        cosines[lengths == length] = (one * other).sum(axis=1) / norms
+        cosines[lengths == length] = (one * other).sum(axis=1) / np.where(norms > 0, norms, 1)
     return pa.array(cosines)
 
 
@@ -198,15 +199,27 @@ def _by_leader(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("leader", F.explode("leaders"))
 
 
+def _centres(crowds: DataFrame) -> DataFrame:
+    """A ``centre`` in the midst of each crowd: the sum of its rescaled vectors, in whole numbers so that it repeats."""
+    peak = F.greatest(F.array_max("vector"), -F.array_min("vector")).alias("peak")
+    return (
+        crowds.select("leader", "scope", "vector", peak)
+        .select("leader", "scope", "peak", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("leader", "scope", "axis")
+        .agg(F.sum(F.rint(F.col("value") / F.col("peak") * _CENTRE_STEPS).cast("long")).alias("total"))
+        .groupBy("leader", "scope")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "total")))["total"].alias("centre"))
+    )
+
+
 def _cliques(candidates: DataFrame, crowded: DataFrame, hashing: CrossPolytope) -> DataFrame:
-    """The candidates that lie close to the leader of a crowd, each in the ``clique`` of the smallest such leader."""
-    centres = candidates.selectExpr("node AS leader", "scope", "vector AS centre", "digest.high AS clique")
+    """The candidates that lie close to the centre of a crowd, each in the ``clique`` of the largest such crowd."""
+    crowds = _by_leader(candidates).join(crowded, "leader")
     return (
-        _by_leader(candidates)
-        .join(stored(centres.join(crowded, "leader", "left_semi")), ["leader", "scope"])
+        crowds.join(stored(_centres(crowds)), ["leader", "scope"])
         .where(F.arrow_udf(_cosines, "double")("vector", "centre") >= hashing.clique_cosine)
-        .groupBy("digest", "node", "copies", "leaders")
-        .agg(F.min(F.struct("leader", "clique"))["clique"].alias("clique"))
+        .groupBy("digest", "node", "copies")
+        .agg(F.max(F.struct("count", F.xxhash64("leader", "scope").alias("clique")))["clique"].alias("clique"))
     )
 
 
