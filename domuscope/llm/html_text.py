@@ -12,7 +12,8 @@ from itertools import accumulate, groupby
 from pyspark.sql import DataFrame
 
 from domuscope.llm.execution import batched
-from domuscope.llm.markup import Element, Line, visible_lines
+from domuscope.llm.furniture import visible_lines
+from domuscope.llm.markup import Element, Line
 
 
 @dataclass(frozen=True)
@@ -29,15 +30,16 @@ class _Stretch:
         return next((line.block for line in self.lines if line.block.tag == "h1"), None)
 
     def prominence(self) -> tuple[bool, int]:
-        """Its amount of prose, which counts for more under a headline or within an article."""
-        signs = [self.headline(), self.home().article]
-        prose = sum(_prose_length(line) for line in self.lines if line.block.tag != "h1")
-        return all(signs), prose * (3 if any(signs) else 1)
+        """Its amount of prose, which counts for more under a headline or a landmark, and most in the main part."""
+        headline, home = self.headline(), self.home()
+        prose = sum(line.prose_size for line in self.lines if line.block.tag != "h1")
+        weight = (3 if headline or home.article or home.box.landmark else 1) * (5 if home.in_main else 1)
+        return bool(headline and home.article), prose * weight
 
     def may_have_siblings(self) -> bool:
         """Whether boxes like its own may hold more of the same text. One that has the headline is complete."""
         box = self.home().box
-        return not self.headline() and (box.is_named or box.tag == "section" or len(self.lines) == 1)
+        return not self.headline() and (len(box.words) > 1 or box.tag == "section" or len(self.lines) == 1)
 
 
 @dataclass(frozen=True)
@@ -69,14 +71,16 @@ class LineBlocks:
         main = max(stretches, key=_Stretch.prominence)
         home, surge, is_open = main.home(), min(self.surge, main.peak), main.may_have_siblings()
         headline_places = [] if main.headline() else home.outer_boxes(3)
+        frame = _frame(home, stretches)
 
         def belongs(stretch: _Stretch) -> bool:
             other, headline = stretch.home(), stretch.headline()
-            if home.article:
-                return other.article is home.article
-            return (
+            if frame and frame.holds(other):
+                return True
+            place = other.box.parent.box if other.box.tag == "td" and other.box is not home.box else other.box
+            return not home.article and (
                 stretch is main
-                or other.box in home.outer_boxes(1)
+                or place in home.outer_boxes(1)
                 or (stretch.peak >= surge and (other.box is home.box or (is_open and other.style == home.style)))
                 or (headline is not None and headline.box in headline_places)
             )
@@ -88,7 +92,7 @@ class LineBlocks:
         """The lines, with blank ones before each area of the page."""
         page: list[Line | None] = []
         for line in lines:
-            if not page or not _same_area(page[-1].block, line.block):
+            if not page or page[-1].rules != line.rules or not _same_area(page[-1].block, line.block):
                 page += [None] * self.window
             page.append(line)
         return page
@@ -107,7 +111,14 @@ class LineBlocks:
 
 
 def _prose_length(line: Line | None) -> int:
-    return line.plain_size if line and 4 * line.plain_size >= len(line.text) else 0
+    return line.prose_size if line else 0
+
+
+def _frame(home: Element, stretches: list[_Stretch]) -> Element | None:
+    """What the page marks as the whole article around ``home``: the least box that has its headline too."""
+    headlines = [headline for stretch in stretches if (headline := stretch.headline())]
+    box = next((box for box in home.outer_boxes(3) if any(map(box.holds, headlines))), home.box)
+    return home.article or (box if box.landmark else None)
 
 
 def _same_area(one: Element, other: Element) -> bool:

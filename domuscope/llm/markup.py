@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
-    | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])(?:[^<>]*/>|.*?(?:</(?P=raw)\b[^>]*>?|\Z))
+    | <(?P<raw>script|style|title|textarea|noscript|noframes|iframe)(?=[\s/>])
+      (?:[^<>]*/>|.*?(?:</(?P=raw)\b[^>]*>?|\Z))
     | <(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
     | <[!?/][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
@@ -16,9 +17,13 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "tag-social" describe an element, and do not say what it is.
 _MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*", re.IGNORECASE)
+# What names such as "mainmenu" or "adbox" glue to the word that matters.
+_AFFIXES = re.compile(
+    r"^(?:bottom|global|left|main|page|right|site|sub|top|user)(?=..)"
+    r"|(?<=..)(?:area|bar|block|box|container|links|list|section|slot|unit|wrap|wrapper)$"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_LONGEST_FORM = 1_000
 
 # Elements that divide a page into areas, that only end a line, and that have no content.
 _BOXES = frozenset("article aside body center dialog div footer form header html main menu nav section td".split())
@@ -26,52 +31,88 @@ _BLOCKS = _BOXES | frozenset(
     "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
     "summary table tbody tfoot th thead tr ul".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_THEIR_LIKE = frozenset("a dd dt li option p td th tr".split())
 
-# Elements, and words in a class, id or role, by which a page marks what surrounds its article.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer label menu nav select svg template video".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot "
-    "footer form gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
+# Elements, and words in their names, by which a page marks what surrounds its article.
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+)
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs byline comment comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disclaimer disqus foot footer form gdpr login masthead menu modal nav navigation newsletter "
+    "notice pager pagination popup recommended related replies reply respond search share sharing side signup social "
     "subscribe toolbar topbar widget".split()
 )
+# Words by which it marks the article, and the running text of something.
+_STORY_WORDS = frozenset("article entry post story".split())
+_TEXT_WORDS = frozenset("body content text".split())
+
+
+def _name_words(tag: str, values: dict[str, str]) -> frozenset[str]:
+    """The tag and the words in an element's names. A heading's id is left out, as it only repeats its text."""
+    naming = ("class", "role", "rel", "itemprop") if tag in HEADINGS else ("class", "id", "role", "rel", "itemprop")
+    names = " ".join(values[name] for name in naming if name in values)
+    words = [word.lower() for word in _NAME_PART.findall(_MODIFIER.sub("", names))]
+    return frozenset([tag, *words, *(_AFFIXES.sub("", word) for word in words)])
 
 
 class Element:
     """An element of the page, with what it inherits from those around it.
 
     Attributes:
+        number: Its place in the page. Its descendants follow, up to the number ``last``.
         box: The nearest layout element, such as a ``div``; possibly this one.
         article: The outermost ``article`` that holds it, if any.
         style: Equal for boxes that are reached through the same tags and names.
-        suspect: Whether its name or role suggests page furniture.
+        suspect: Whether its name, role or place suggests page furniture.
+        landmark: How it points to the article, if it does: as ``h1``, ``main``, ``article`` or, by name, ``content``.
         hidden: Whether it is, or lies within, something that is certainly no part of an article.
     """
 
-    def __init__(self, tag: str, attributes: str, parent: "Element | None"):
+    def __init__(self, tag: str, attributes: str, parent: "Element | None", number: int):
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role")) if values else ""
-        words = frozenset(map(str.lower, _NAME_PART.findall(_MODIFIER.sub("", names)))) | {tag}
-        self.tag, self.parent, self.is_named = tag, parent, len(words) > 1
+        self.tag, self.parent, self.number, self.last = tag, parent, number, number
+        self.words = _name_words(tag, values) if values else frozenset([tag])
         self.box = self if tag in _BOXES else parent.box
         self.block = self if tag in _BLOCKS else parent.block
-        self.style = hash((parent and parent.style, words)) if tag in _BOXES else parent.style
+        self.style = hash((parent and parent.style, self.words)) if tag in _BOXES else parent.style
         self.article = (parent and parent.article) or (self if tag == "article" else None)
         self.is_link = (tag == "a" and "href" in values) or bool(parent and parent.is_link)
         self.hidden = (
-            tag in _FURNITURE_TAGS
+            bool(parent and parent.hidden)
+            or tag in _FURNITURE_TAGS
+            or (tag not in _BLOCKS and not _ADVERT_WORDS.isdisjoint(self.words))
             or "hidden" in values
             or values.get("aria-hidden") == "true"
             or ("style" in values and bool(_INVISIBLE.search(values["style"])))
         )
-        is_page_header = "header" in words and not self.article
-        names_an_area = tag in _BLOCKS and tag not in ("html", "body", "main", "h1", "h2", "h3")
-        self.suspect = names_an_area and (is_page_header or not _FURNITURE_WORDS.isdisjoint(words))
-        self.has_landmark = tag in ("h1", "main")
-        self.size = 0
+        self.suspect = tag in _BLOCKS and tag not in ("html", "body", "main", "h1") and self._seems_furniture()
+        self.landmark = "main" if values.get("role") == "main" else self._landmark()
+        self.in_main = self.landmark == "main" or bool(parent and parent.in_main)
+
+    def _seems_furniture(self) -> bool:
+        if not _FURNITURE_WORDS.isdisjoint(self.words):
+            return True
+        if "header" in self.words:
+            return not (self.article or self.parent.in_main or _STORY_WORDS & (self.words | self.parent.box.words))
+        # An article within another is a comment on it, or a teaser.
+        return self.tag == "article" and self.article is not self
+
+    def _landmark(self) -> str | None:
+        if self.tag in ("h1", "main", "article"):
+            return self.tag
+        if self.suspect or self.box is not self or self.tag in ("html", "body"):
+            return None
+        if _STORY_WORDS & self.words:
+            return "main" if _TEXT_WORDS & self.words else "content"
+        return "content" if "content" in self.words else None
+
+    def holds(self, other: "Element") -> bool:
+        """Whether ``other`` is this element or lies within it."""
+        return self.number <= other.number <= self.last
 
     def outer_boxes(self, count: int) -> list["Element"]:
         """Its box and the boxes around that, at most ``count`` in all, short of the page itself."""
@@ -84,23 +125,31 @@ class Element:
 
 @dataclass(frozen=True)
 class Line:
-    """The ``text`` of a block, and how many of its characters are not in links."""
+    """The ``text`` of a block, how many of its characters are not in links, and the horizontal ``rules`` above it."""
 
     text: str
     plain_size: int
     block: Element
+    rules: int
+
+    @property
+    def prose_size(self) -> int:
+        """Its characters outside links, or 0 for a line of links. An article's headline may well be a link."""
+        if self.block.tag == "h1" and (self.block.article or self.block.box.landmark):
+            return len(self.text)
+        return self.plain_size if 4 * self.plain_size >= len(self.text) else 0
 
 
 class _Page:
     """The elements and lines of a page as they come, with missing end tags made up for."""
 
     def __init__(self):
-        self.elements = [Element("html", "", None)]
+        self.elements = [Element("html", "", None, 0)]
         self.lines: list[Line] = []
         self._open = self.elements[:]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._plain_size = 0
+        self._plain_size = self._rules = 0
 
     def add_text(self, source: str) -> None:
         if source and not self._open[-1].hidden:
@@ -110,11 +159,11 @@ class _Page:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, min(self._plain_size, len(text)), self._open[-1].block))
-            self._open[-1].block.size += len(text)
+            self.lines.append(Line(text, min(self._plain_size, len(text)), self._open[-1].block, self._rules))
         self._pieces, self._plain_size = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
+        self._rules += tag == "hr"
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
         block = self._open[-1].block.tag
@@ -122,8 +171,7 @@ class _Page:
             self.end("p")
         if tag in _ENDED_BY_THEIR_LIKE and tag in (self._open[-1].tag, self._open[-1].block.tag):
             self.end(tag)
-        element = Element(tag, attributes, self._open[-1])
-        element.hidden |= element.parent.hidden
+        element = Element(tag, attributes, self._open[-1], len(self.elements))
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -136,19 +184,9 @@ class _Page:
                 return
             self._open_tags[self._open.pop().tag] -= 1
 
-    def hide_suspects(self) -> None:
-        """Hide the suspects, except for those that wrap the page: most of its text, with a headline or in one form."""
-        for element in reversed(self.elements[1:]):
-            element.parent.size += 0 if element.tag == "h1" else element.size
-            element.parent.has_landmark |= element.has_landmark
-        for element in self.elements[1:]:
-            may_wrap = element.has_landmark or (element.tag == "form" and element.size > _LONGEST_FORM)
-            wraps_page = may_wrap and 2 * element.size > self.elements[0].size
-            element.hidden |= element.parent.hidden or (element.suspect and not wraps_page)
-
 
-def visible_lines(source: str) -> list[Line]:
-    """The lines of a page in order, without scripts, styles and whatever the page marks as furniture."""
+def parse(source: str) -> tuple[list[Element], list[Line]]:
+    """A page's elements, the page itself first, and its lines in order, without scripts, styles and hidden text."""
     page, position = _Page(), 0
     for markup in _MARKUP.finditer(source):
         page.add_text(source[position : markup.start()])
@@ -163,5 +201,6 @@ def visible_lines(source: str) -> list[Line]:
                 page.start(tag, markup["attributes"])
     page.add_text(source[position:])
     page.end_line()
-    page.hide_suspects()
-    return [line for line in page.lines if not line.block.hidden]
+    for element in reversed(page.elements[1:]):
+        element.parent.last = max(element.parent.last, element.last)
+    return page.elements, page.lines

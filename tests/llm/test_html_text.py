@@ -13,6 +13,7 @@ main_text = LineBlocks().main_text
 ONE, TWO, NOISE = text(1, 70), text(2, 40), text(3, 30)
 MENU = "<ul>" + "".join(f'<li><a href="/{at}">Section {at}</a>' for at in range(6)) + "</ul>"
 BODY = f"<p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
+CHATTER = f"<p>{NOISE}</p>" * 30
 LAYOUTS = {
     "semantic": f"""<!DOCTYPE html><head><title>Site</title><style>p {{}}</style><script>var a = "</p>";</script></head>
         <header><h1>Site</h1>{NOISE}</header><nav>{MENU}</nav><main><article><header><h1>Title</h1></header>{BODY}
@@ -36,6 +37,36 @@ LAYOUTS = {
     "sections": f"<article><h1>Title</h1><section><p>{ONE}</section>{MENU}<section>Yes.<p>{TWO}</section></article>",
     "one form": f"<form><div>{MENU}</div><div><h1>Title</h1>{BODY}<p hidden>{NOISE}</p></div></form>",
     "flat": f"{MENU}<h1>Title</h1>{BODY}{MENU}<p>All rights reserved.</p>",
+    "flat with rules": f"<a href=/>Home</a> | <a href=/a>About</a><hr><h1>Title</h1>{BODY}<hr><p>&copy; Site",
+    "header in main": f"<header>{NOISE}</header><main><header><h1>Title</h1></header>{BODY}</main>",
+    "header of a post": f"""<div class=header>{NOISE}</div><div class=post><div class=entry-header><h1>Title</h1></div>
+        <div class=entry-content>{BODY}</div></div><div>{NOISE}</div>""",
+    "site name as h1": f"<div class=a><h1>Site</h1><p>Motto</div>{MENU}<div class=q><h2>Title</h2>{BODY}</div>",
+    "linked headline": f"{MENU}<article><h1><a href=/x>Title</a></h1>{BODY}</article>",
+    "nested articles": f"<article><h1>Title</h1>{BODY}<div><article>{CHATTER}</article></div></article>",
+    "comments by heading": f"<div><h1>Title</h1>{BODY}<h3>30 Comments</h3>{CHATTER}</div>",
+    "comments by label": f"<div><h2>Title</h2>{BODY}</div><div><b>Comments (30)</b>{CHATTER}</div>",
+    "named heading": f"<article><h1>Title</h1>{BODY}<h3 class=comments-title>Readers say</h3></article>",
+    "list of teasers": f"<article><h1>Title</h1>{BODY}<div><h3>More stories</h3>{MENU}</div></article>",
+    "teaser first": f"<div><article><h2>Other</h2><p>{NOISE}</article></div><div class=post><h1>Title</h1>{BODY}</div>",
+    "more prose outside main": f"<main><h2>Title</h2>{BODY}</main><div class=y>{CHATTER}</div>",
+    "more prose outside the body": f"<div itemprop=articleBody><h2>Title</h2>{BODY}</div><div class=y>{CHATTER}</div>",
+    "inline adverts": f"""<article><h1>Title</h1><p>{ONE}</p><span class=ad>{NOISE}</span><p>Yes.</p>
+        <p><a rel=sponsored href=/buy>{NOISE}</a></p><p>- Advertisement -</p><p>{TWO}</p></article>""",
+    "labelled advert": f"<div><h1>Title</h1><p>{ONE}<div><small>Sponsored</small><p>{NOISE}</div><p>Yes.<p>{TWO}</div>",
+    "glued names": f"""<article><h1>Title</h1><p>{ONE}</p><div class=adbox>{NOISE}</div><p>Yes.<p>{TWO}
+        <div id=usercomments><p>{NOISE}</div><p class=sharebar>{NOISE}</p></article>""",
+    "wrapper named for its sidebar": f"""<div class=content-sidebar-wrap><div class=content><h2>Title</h2>{BODY}</div>
+        <div class=sidebar>{CHATTER}</div></div>""",
+    "wrapper beside comments": f"""<div class=nav-closed><div class=sidebar-right><h1>Title</h1>{BODY}</div></div>
+        <div class=comments><article>{CHATTER}</article></div>""",
+    "article open to comments": f"{MENU}<article class='post comments-open'><h2>Title</h2>{BODY}</article>",
+    "articles as comments": f"<div><h2>Title</h2>{BODY}</div><div class=comments><article>{CHATTER}</article></div>",
+    "table at the end": f"<div><h1>Title</h1><p>{ONE}<table><tr><td>Yes.<td>{TWO}</table></div><div>Bye</div>",
+    "box at the end": f"<div class=post><h1>Title</h1><p>{ONE}<div class=more><p>Yes.<p>{TWO}</div></div><div>Bye",
+    "unlike parts": f"""<div role=main><h1>Title</h1><div class=a><p>{ONE}</div><div class=b><p>Yes.</div>
+        <div class=c>{TWO}</div></div><div>Bye</div>""",
+    "fallbacks": f"<article><h1>Title</h1><object data=x>{NOISE}</object>{BODY}<noframes>{NOISE}</noframes></article>",
 }
 
 
@@ -53,6 +84,10 @@ def test_only_the_article_is_kept_however_the_source_is_wrapped(layout):
         ("<p>1 < 2 <!-- <p>no</p> --> and 3 > 2<script>never closed <p>no", "1 < 2 and 3 > 2"),
         ("<p>icon<svg><path d='M0'/><text>no</text></svg> <button>no</button>done</span></div>", "icon done"),
         ("no markup", "no markup"),
+        ("<h1>Comments</h1><p>on<h2 id=related-work>Related work</h2><p>exist", "Comments on Related work exist"),
+        ("<p>before<h2>Related posts</h2><p>no<h3>no</h3><h2>Next</h2><p>after", "before Next after"),
+        (f"<header><h1>Site</h1>{NOISE}</header><div><p>Short.</div>", "Short."),
+        (f"<article></article><div class=comments><article>{NOISE}</article></div>", ""),
         (f"<nav>{MENU}</nav><footer>{NOISE}</footer>", ""),
         ("&#" + "9" * 5_000 + ";", "�"),
     ],
@@ -67,7 +102,9 @@ def test_any_tag_soup_gives_tidy_text(parts):
     assert found == " ".join(found.split())
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<b>x", "<!--", '<a x="', "<script ", "<b><div></b>", "<p>word</p>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>", "<b>x", "<!--", '<a x="', "<script ", "<b><div></b>", "<p>word</p>", "<div class=ad><h1>x", "- "]
+)
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
     main_text(unit * 50_000)
