@@ -9,11 +9,13 @@ joined with the corpus: the rarest, by their counts in all documents. A match fi
 It is dropped if the document is too short for that, or the window would reach beyond either end, and otherwise
 verified on the words themselves.
 
-Only the benchmark travels. It is broadcast in blocks of bounded size, and texts are never shuffled to search them.
+Only the benchmark travels. It is broadcast in blocks of bounded size, one after another, and texts are never shuffled
+to search them.
 """
 
 import math
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -115,8 +117,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: Containment, id_col:
     texts = docs.select(row_key(id_col, text_col).alias("key"), words(F.col(text_col)).alias("words"))
     corpus = _document_shingles(texts, widths or [rule.shingle_words])
 
-    candidates = _join_in_blocks(corpus, stored(_prefixes(shingles, corpus, rule)), rule.block_rows)
-    hits = stored(_verified(candidates, rule))
+    prefixes = stored(_prefixes(shingles, corpus, rule))
+    hits = _join_in_blocks(corpus, prefixes, rule.block_rows, lambda candidates: _verified(candidates, rule))
     items = hits.select("key", "window").distinct().join(item_windows, "window").groupBy("key")
     items = items.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     return merge_spans(hits.drop("window")).join(items, "key")
@@ -162,19 +164,25 @@ def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
     return positions.withColumn("shingle", F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0])
 
 
-def _join_in_blocks(corpus: DataFrame, shingles: DataFrame, block_rows: int) -> DataFrame:
+def _join_in_blocks(
+    corpus: DataFrame, shingles: DataFrame, block_rows: int, condense: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``condense`` makes of the matches with each block of ``shingles``.
+
+    Each block is a job of its own. In a single plan, all blocks would be built and held in memory together.
+    """
     blocks = max(math.ceil(shingles.count() / block_rows), 1)
     block = F.pmod(F.xxhash64(*shingles.columns), F.lit(blocks))
-    joins = [corpus.join(F.broadcast(shingles.where(block == number)), "shingle") for number in range(blocks)]
-    return reduce(DataFrame.union, joins)
+    joins = (corpus.join(F.broadcast(shingles.where(block == number)), "shingle") for number in range(blocks))
+    return reduce(DataFrame.union, [stored(condense(matches)) for matches in joins])
 
 
 def _prefixes(shingles: DataFrame, corpus: DataFrame, rule: Containment) -> DataFrame:
     """The rarest shingles of each window, of which one is necessary. Those that no document has need no join."""
     distinct = stored(shingles.select("shingle").distinct())
-    counts = _join_in_blocks(corpus.select("shingle"), distinct, rule.block_rows).groupBy("shingle").count()
+    counts = _join_in_blocks(corpus, distinct, rule.block_rows, lambda matches: matches.groupBy("shingle").count())
     by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "place")
-    ranked = shingles.join(stored(counts), "shingle", "left").withColumn("rank", F.row_number().over(by_rarity))
+    ranked = shingles.join(counts, "shingle", "left").withColumn("rank", F.row_number().over(by_rarity))
     in_prefix = F.col("rank") <= _shingle_count(rule) - _shingles_needed(rule) + 1
     return ranked.where(in_prefix & F.col("count").isNotNull()).select("shingle", "window", "place")
 

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from domuscope.llm import decontamination
 from domuscope.llm.decontamination import Containment, contamination, drop_contaminated
+from domuscope.llm.execution import stored
 from tests.llm.made_up import by_id, has_clashing_columns, numbered, odd_documents, prose, text
 
 
@@ -48,6 +50,20 @@ def test_hits_equal_trying_every_window_everywhere(spark, rule):
         assert (row.n_words, hit, row.n_hit, row.items, row.contaminated) == exhaustive(content, items, rule)
 
 
+def test_no_job_holds_more_than_one_block_of_a_large_benchmark(spark, monkeypatch):
+    broadcasts = []
+
+    def spy(rows):
+        broadcasts.append(rows._jdf.queryExecution().analyzed().toString().count("strategy=broadcast"))
+        return stored(rows)
+
+    monkeypatch.setattr(decontamination, "stored", spy)
+    texts = [text(seed, 12) for seed in range(6)]
+    rows = by_id(contamination(numbered(spark, texts), benchmark(spark, texts), Containment(block_rows=15)))
+    assert [(row.n_hit, row.items) for row in rows] == [(12, [at]) for at in range(6)]
+    assert max(broadcasts) == 1 and sum(broadcasts) == 6
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     items = [(1, text(0, 12)), (1, text(0, 12)), (None, text(6, 10)), (2, text(10_099, 10)), (3, None)]
