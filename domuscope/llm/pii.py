@@ -9,6 +9,8 @@ email          ``local@domain.tld``
 ip             Four dotted numbers of at most 255
 card           14 to 19 digits, single spaces or hyphens between them, with a right Luhn check digit
 phone          A plus sign, then 10 to 15 digits with spaces, brackets, dots or hyphens
+run_on_card    A card number with another number right beside it, such as its expiry date
+run_on_phone   A phone number that runs on into the next number, so that together they are too long
 spelled_email  An address with ``[at]`` or ``(at)``, and dots that may be spelled likewise
 ipv6           An IPv6 address with at least three groups
 login          The user, and password if any, of a URL
@@ -39,6 +41,7 @@ _MAILBOX = string.ascii_lowercase + string.digits + "._%+-"
 _LABEL = r"\b(?:[ _]?(?:number|num|no|nr|id)\b)?[ .:#=]{0,4}"
 _SPELLED_DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
 _GROUPS_OF_FOUR = r" [a-z0-9]{4}(?: (?=[a-z]{0,3}[0-9])[a-z0-9]{1,4}){2,7}"
+_CARD_LAYOUT = r"(?:[0-9]{14,19}|[3-6][0-9]{3}(?:[ -][0-9]{4}){3})"
 
 
 def _digits(value: str) -> list[int]:
@@ -113,6 +116,12 @@ _PARSERS = {
     "ip": _Parser([f".{digit}" for digit in string.digits], re.compile(r"(?:\.[0-9]+){3}"), string.digits, _is_ipv4),
     "card": _Parser(string.digits, re.compile(r"[0-9](?:[ -]?[0-9])++"), valid=_is_card),
     "phone": _Parser(["+"], re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), valid=_has_digits(10, 15)),
+    "run_on_card": _Parser(
+        string.digits,
+        re.compile(rf"(?<=[0-9][ -]){_CARD_LAYOUT}(?![0-9])|(?<![0-9]){_CARD_LAYOUT}(?=[ -][0-9])"),
+        valid=_is_card,
+    ),
+    "run_on_phone": _Parser(["+"], re.compile(r"\+(?=(?:[ ().-]*+[0-9]){16})[0-9](?:[ ().-]{0,2}[0-9]){9,14}(?=\.? )")),
     "spelled_email": _Parser(
         ["[at]", "(at)", " [at]", " (at)"],
         re.compile(rf" ?[\[(]at[\])] ?[a-z0-9-]+(?:{_SPELLED_DOT}[a-z0-9-]+)+"),

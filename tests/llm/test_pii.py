@@ -55,6 +55,10 @@ def test_anchor_expansion_equals_searching_for_patterns(parts):
         ("10.0.0.1.20.0.0.2 and 300.1.2.3.4", [("ip", "10.0.0.1"), ("ip", "20.0.0.2")]),
         ("4111-1111-1111-1111, 4111 1111 1111 1112", [("card", "4111-1111-1111-1111")]),
         ("call +1 (202) 555-0100.", [("phone", "+1 (202) 555-0100")]),
+        ("+1 (202) 555-0100 192.0.2.18", [("run_on_phone", "+1 (202) 555-0100"), ("ip", "192.0.2.18")]),
+        ("+12025550100 4111111111111111", [("run_on_phone", "+12025550100"), ("run_on_card", "4111111111111111")]),
+        ("card 4111 1111 1111 1111 12/29", [("run_on_card", "4111 1111 1111 1111")]),
+        ("4111111111111112 12/29 in 1990 1991 1992 1993 1994, +12345678901234567890", []),
         ("ask jo [at] example [dot] org now", [("spelled_email", "jo [at] example [dot] org")]),
         ("ask jo(at)example.org", [("spelled_email", "jo(at)example.org")]),
         ("from 2001:db8::8a2e:7334 at 12:30:45", [("ipv6", "2001:db8::8a2e:7334")]),
@@ -71,7 +75,7 @@ def test_values_are_found_with_their_boundaries(content, expected):
     assert [(kind, content[start:end]) for kind, start, end in scan(content)] == expected
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "1 ", "a@", "+1", "+1(", "a:", "://", "token=", "tel (", "a(at)"])
+@pytest.mark.parametrize("unit", ["1", "1.", "1 ", "4111 ", "a@", "+1", "+1(", "a:", "://", "token=", "tel (", "a(at)"])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     scan(unit * 100_000)
