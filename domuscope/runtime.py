@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The usual size of a Parquet row group, which is the least that one task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -138,9 +141,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spread(stored_rows: DataFrame) -> DataFrame:
-    """Deal rows that lie in only a few files out to all cores, ahead of costly per-row work."""
-    cores = stored_rows.sparkSession.sparkContext.defaultParallelism
-    return stored_rows.repartition(cores) if len(stored_rows.inputFiles()) < cores else stored_rows
+    """Deal rows that lie in only a few small files out to all cores, ahead of costly per-row work.
+
+    Files with a row group for every second core are left alone, however few they are: Spark splits them as it
+    reads, and a shuffle would only copy them.
+    """
+    spark, files = stored_rows.sparkSession, stored_rows.inputFiles()
+    cores, row_groups = spark.sparkContext.defaultParallelism, 0.0
+    if len(files) >= cores:
+        return stored_rows
+    for file in files:
+        row_groups += SharedPath(spark, unquote(file)).size() / _ROW_GROUP_BYTES
+        if 2 * row_groups >= cores:
+            return stored_rows
+    return stored_rows.repartition(cores)
 
 
 def _package_archive(package: Path) -> bytes:

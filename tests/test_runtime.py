@@ -35,6 +35,16 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
         runtime.materialize(spark.range(3))
 
 
+def test_only_small_tables_are_shuffled_to_spread_them(spark, tmp_path, monkeypatch):
+    path = f"{tmp_path}/50% of a+b"
+    spark.range(1_000, numPartitions=1).write.parquet(path)
+    rows = spark.read.parquet(path)
+    tasks = runtime.spread(rows).selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(runtime, "_ROW_GROUP_BYTES", 1)
+    assert runtime.spread(rows) is rows
+
+
 def test_a_failure_among_parallel_jobs_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.run_together(spark, {"sound": lambda: 1, "faulty": lambda: 1 / 0})
