@@ -7,6 +7,9 @@ A fingerprint may recur in millions of places, so matches are not extended pair
 over the lines before and after it, into the stretches that selected it, and is matched with the earliest
 position that extends alike. Fingerprints lie at most ``min_lines`` apart, so these extensions overlap and join
 up into the whole run.
+
+A line may be a whole paragraph, so a run that fills no window can still be a long repeat. Such runs are compared
+directly if they have many words, or are all that a text has.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,40 +19,49 @@ from domuscope.llm.execution import stored, stores_result
 from domuscope.llm.rows import attach, row_key
 from domuscope.llm.sequences import merge_spans, spans_or_none, total_length
 
+# Thai, Lao, kana and Han, which are written without spaces.
+_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50
 ) -> DataFrame:
-    """``docs`` without the runs of ``min_lines`` or more that start earlier too: under a smaller id, or higher up.
+    """``docs`` without the runs of lines that start earlier too: under a smaller id, or higher up.
+
+    A run counts if it has ``min_lines`` lines or ``min_words`` words; in a script without spaces, each character
+    is a word. A text of fewer lines also goes if an earlier text has just the same lines. Other short repeats,
+    such as headings and greetings, stay.
 
     Lines end at line feeds and are compared without outer spaces, tabs and carriage returns. Blank lines do not
     count, and go only from within a run. Every row stays. It gains ``removed``, the spans of line numbers (from
     0, end exclusive), and ``n_removed_lines``; these replace columns of the same name.
 
-    A null text stays null, and one of fewer lines is left as it is, like any row without an id. Texts of any
+    A null text stays null, and one without lines is left as it is, like any row without an id. Texts of any
     length are processed whole. Repeated rows count as one and get the same result; different texts under one
     id take turns in the order of their hashes. No rows give no rows.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("min_lines and min_words must be at least 1")
     key, text = row_key(id_col, text_col), F.col(text_col)
     hashed = docs.where(F.col(id_col).isNotNull()).select(key.alias("key"), _hashed_lines(text).alias("lines"))
-    marked = attach(docs, key, _later_runs(hashed, min_lines).withColumnRenamed("spans", "removed"))
+    marked = attach(docs, key, _later_runs(hashed, min_lines, min_words).withColumnRenamed("spans", "removed"))
     shortened = F.when(F.col("removed").isNull(), text).otherwise(_without(text, F.col("removed")))
     result = marked.withColumns({text_col: shortened, "removed": spans_or_none("removed")})
     return result.withColumn("n_removed_lines", total_length("removed"))
 
 
 def _hashed_lines(text: Column) -> Column:
-    """The ``number`` and ``hash`` of each line that is not blank."""
+    """The ``number``, ``hash`` and count of ``words`` of each line that is not blank."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("number"), F.xxhash64(F.btrim(line, F.lit(" \t\r"))).alias("hash"))
+        content, words = F.btrim(line, F.lit(" \t\r")), F.regexp_count(line, F.lit(_WORD))
+        return F.struct(number.alias("number"), F.xxhash64(content).alias("hash"), words.alias("words"))
 
     return F.filter(F.transform(F.split(text, "\n"), hashed), lambda line: line["hash"] != F.xxhash64(F.lit("")))
 
 
-def _window_starts(lines: Column, width: int) -> Column:
+def _window_starts(lines: Column, width: Column | int) -> Column:
     return F.sequence(F.lit(1), F.size(lines) - width + 1)
 
 
@@ -86,15 +98,41 @@ def _extend(positions: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _short_runs(hashed: DataFrame, width: int, min_words: int) -> DataFrame:
+    """The stretches of fewer than ``width`` lines that have ``min_words`` words, or are a whole text."""
+    lines = F.col("lines")
+
+    def of_length(length: Column) -> Column:
+        return F.transform(_window_starts(lines, length), lambda start: F.slice(lines, start, length))
+
+    def counts(run: Column) -> Column:
+        words = F.aggregate(run["words"], F.lit(0), lambda total, more: total + more)
+        return (words >= min_words) | (F.size(run) == F.size(lines))
+
+    def placed(run: Column) -> Column:
+        end = F.element_at(run, -1)["number"] + 1
+        return F.struct(run["hash"].alias("hashes"), run[0]["number"].alias("start"), end.alias("end"))
+
+    longest = F.least(F.size(lines), F.lit(width - 1))
+    runs = F.flatten(F.transform(F.sequence(F.lit(1), longest), of_length))
+    return hashed.where(longest > 0).select("key", F.inline(F.transform(F.filter(runs, counts), placed)))
+
+
 @stores_result
-def _later_runs(hashed: DataFrame, width: int) -> DataFrame:
-    positions = _winnow(stored(hashed), width)
+def _later_runs(hashed: DataFrame, width: int, min_words: int) -> DataFrame:
+    hashed = stored(hashed)
+    positions = _winnow(hashed, width)
     recurring = stored(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
     stretches = stored(_extend(positions.join(recurring, "fingerprint"), width))
+    short_runs = stored(_short_runs(hashed, width, min_words))
+    return merge_spans(_later_copies(stretches).unionByName(_later_copies(short_runs)))
+
+
+def _later_copies(stretches: DataFrame) -> DataFrame:
     place = F.struct("key", "start")
     origins = stretches.groupBy("hashes").agg(F.min(place).alias("origin"), F.count("*").alias("copies"))
     later = stretches.join(stored(origins.where("copies > 1")), "hashes").where(place > F.col("origin"))
-    return merge_spans(later.select("key", "start", "end"))
+    return later.select("key", "start", "end")
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -79,7 +79,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that came before, and where they stood."""
+    """Every document without the runs that came before (three lines, 50 words or a whole text), and their places."""
     shortened = remove_repeated_lines(corpus_table(spark, data_dir, "documents"))
     return shortened.select("doc_id", "text", "n_removed_lines", "removed")
 

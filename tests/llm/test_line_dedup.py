@@ -3,7 +3,7 @@ import random
 import pytest
 
 from domuscope.llm.line_dedup import remove_repeated_lines
-from tests.llm.made_up import by_id, has_clashing_columns, numbered, odd_documents
+from tests.llm.made_up import by_id, has_clashing_columns, numbered, odd_documents, prose
 
 
 def exhaustive(texts: list[str], width: int) -> list[str]:
@@ -12,11 +12,13 @@ def exhaustive(texts: list[str], width: int) -> list[str]:
     for text in texts:
         lines, gone = text.split("\n"), set()
         content = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
-        for start in range(len(content) - width + 1):
-            numbers, run = zip(*content[start : start + width])
-            if run in seen:
-                gone.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for length in range(1, width + 1):
+            for start in range(len(content) - length + 1):
+                numbers, run = zip(*content[start : start + length])
+                if length in (width, len(content)) or len(" ".join(run).split()) >= 50:
+                    if run in seen:
+                        gone.update(range(numbers[0], numbers[-1] + 1))
+                    seen.add(run)
         results.append("\n".join(line for number, line in enumerate(lines) if number not in gone))
     return results
 
@@ -37,6 +39,25 @@ def test_a_run_goes_whole_and_single_common_lines_stay(spark):
     assert [(row.removed, row.n_removed_lines) for row in rows] == [([], 0), ([(1, 6)], 5), ([], 0)]
 
 
+def test_one_or_two_lines_go_if_they_have_many_words(spark):
+    long, short, left, right = (" ".join(prose(seed, count)) for seed, count in enumerate([50, 49, 25, 25]))
+    unspaced = "漢字仮名文" * 10
+    texts = [
+        f"a\n{long}\nb\n{short}\nc\n{left}\n{right}\n{unspaced}",
+        f"d\n {long}\r\ne\n{short}\nf",
+        f"g\n{left}\n\n{right}\nh\n{left}",
+        f"{unspaced}\ni",
+        long,
+    ]
+    rows = by_id(remove_repeated_lines(numbered(spark, texts)))
+    assert [row.text for row in rows] == [texts[0], f"d\ne\n{short}\nf", f"g\nh\n{left}", "i", ""]
+
+
+def test_later_copies_of_a_text_shorter_than_the_window_go(spark):
+    rows = by_id(remove_repeated_lines(numbered(spark, ["a", "b\nc", "a", "b\n\nc", "b\nd"])))
+    assert [row.text for row in rows] == ["a", "b\nc", "", "", "b\nd"]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     given_rows, rows = by_id(docs), by_id(remove_repeated_lines(docs.withColumn("removed", docs.lang)))
