@@ -6,6 +6,9 @@ leaves all others, so a passage is cut alike wherever it stands. Chunks are then
 
 Chunks are short, so that little of a passage is missed at its ends, and any short string recurs by chance in a
 large corpus. A digest therefore covers its chunk and as many following ones as make up ``min_bytes``.
+
+A passage of short words may hold no such run between cuts that its copies share. The same hash therefore also
+picks runs that are measured in words, at least one inside any ``min_words`` words and by their bytes alone.
 """
 
 import re
@@ -23,6 +26,7 @@ from domuscope.llm.sequences import SPANS, total_length
 # The hash has 16 bits and shifts by one for each byte, so it sees the last 16 bytes.
 _GEAR = np.array([xxh3_64_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
 _WHITE_SPACE = re.compile(rb"\s")
+_IN_WORD = np.array([not _WHITE_SPACE.match(bytes([byte])) for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -32,15 +36,17 @@ class Chunker:
     Attributes:
         radius: Chunks are longer than this, about twice as long on average, and eight times at most.
         min_bytes: The shortest run of chunks that counts as a repeat. About ``5 * radius`` bytes at the ends of
-            a passage are cut differently in each copy, so the defaults find passages from about 40 words on.
+            a passage are cut differently in each copy, so the defaults find most passages from 200 bytes on.
+        min_words: A passage of so many words is always found, however few bytes they have.
     """
 
     radius: int = 16
     min_bytes: int = 128
+    min_words: int = 50
 
     def __post_init__(self):
-        if self.radius < 4 or self.min_bytes < 1:
-            raise ValueError("radius must be at least 4 and min_bytes at least 1")
+        if self.radius < 4 or self.min_bytes < 1 or self.min_words < 15:
+            raise ValueError("radius must be at least 4, min_bytes at least 1 and min_words at least 15")
 
     def cuts(self, text: bytes) -> np.ndarray:
         """The offsets at which chunks start, then the length of ``text``."""
@@ -59,13 +65,29 @@ class Chunker:
                 forced.append(position)
         return np.sort(np.append(cuts, forced)) if forced else cuts
 
+    def word_runs(self, text: bytes) -> list[tuple[int, int]]:
+        """Within every ``min_words`` words, the start and end of the two thirds that end on the lowest hash.
+
+        A run has more than the 16 bytes that the hash sees, so nothing outside those words affects the choice.
+        """
+        in_word = _IN_WORD.take(np.frombuffer(b" " + text + b" ", np.uint8))
+        starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+        if len(starts) < self.min_words:
+            return []
+        length = 2 * self.min_words // 3
+        ends = ends[length - 1 :]
+        ranks = gear_hashes(text)[ends - 1].astype(np.int64) << 32 | np.arange(len(ends))
+        chosen = np.unique(_sliding_minimum(ranks, self.min_words - length + 1) & 0xFFFFFFFF)
+        return list(zip(starts[chosen].tolist(), ends[chosen].tolist()))
+
     def digests(self, text: bytes) -> list[tuple[int, int, int]]:
-        """Start, end and signed 64-bit digest of the run of chunks from each cut, and of the run that ends the text."""
+        """Start, end and signed 64-bit digest of each run, in order: from each cut, to the text's end, and of words."""
         cuts = self.cuts(text)
         last = np.searchsorted(cuts, cuts + self.min_bytes)
         bounds = list(zip(cuts.tolist(), cuts[last[last < len(cuts)]].tolist()))
         if bounds and bounds[-1][1] < len(text):
             bounds.append((bounds[-1][0], len(text)))
+        bounds = sorted({*bounds, *self.word_runs(text)})
         return [(start, end, xxh3_64_intdigest(text[start:end]) - (1 << 63)) for start, end in bounds]
 
 
@@ -94,7 +116,7 @@ def remove_repeated_passages(
     Every row stays. It gains ``removed``, the spans taken out (code points of the original text, end exclusive),
     and ``n_removed_chars``; these replace columns of the same name. Spans are narrowed to whole words.
 
-    A null text stays null, and one shorter than ``min_bytes`` is left as it is. Texts of any length are
+    A null text stays null, and one under both ``min_bytes`` and ``min_words`` is left alone. Texts of any length are
     processed whole. Rows that share an id are not compared with each other, so repeated rows get the same
     result, and a row without an id is compared only with itself. No rows give no rows.
     """
@@ -128,7 +150,7 @@ def _repeated_spans(runs: list[tuple[int, int, int]], seen: set[int]) -> list[li
         if digest not in seen:
             seen.add(digest)
         elif spans and start <= spans[-1][1]:
-            spans[-1][1] = end
+            spans[-1][1] = max(spans[-1][1], end)
         else:
             spans.append([start, end])
     return spans

@@ -1,3 +1,6 @@
+import random
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -54,6 +57,18 @@ def test_later_copies_of_passages_go_and_nothing_else(spark, many_partitions):
             assert original[start:end] in "\0".join([*texts[: row.doc_id], original[:start]])
 
 
+def test_fifty_words_are_found_however_short_they_are(spark):
+    chance = random.Random(0)
+    sizes = [1, 2, 3] * 30
+    passages = [" ".join("".join(chance.choices(ascii_lowercase, k=size)) for _ in range(50)) for size in sizes]
+    texts = [f"{text(at, 20)} {passage} {text(500 + at, 20)}" for at, passage in enumerate(passages * 2)]
+    rows = by_id(remove_repeated_passages(numbered(spark, texts)))
+    assert [row.text for row in rows[: len(sizes)]] == texts[: len(sizes)]
+    for row in rows[len(sizes) :]:
+        assert row.text.startswith(text(row.doc_id, 20)) and row.text.endswith(text(500 + row.doc_id, 20))
+        assert len(row.text.split()) <= 90 - 32
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     given_rows, rows = by_id(docs), by_id(remove_repeated_passages(docs.withColumn("removed", docs.lang)))
