@@ -19,6 +19,16 @@ _APPENDIX_LABEL = re.compile(
     r"|related (?:articles|posts|stories)|share this):?",
     re.IGNORECASE,
 )
+_SOURCES_LABEL = re.compile(
+    r"(?:r[eé]f[eé]rences|referencias|sources|quellen|fuentes|(?:foot)?notes|bibliogra(?:phy|phie|fía)|literatur"
+    r"|works cited|cited works|citations|further reading):?",
+    re.IGNORECASE,
+)
+
+
+def announces_sources(line: Line) -> bool:
+    """Whether the line heads the works that an article cites, which are part of it."""
+    return bool(_SOURCES_LABEL.fullmatch(line.text))
 
 
 def visible_lines(source: str) -> list[Line]:
@@ -50,10 +60,10 @@ def _is_plain_box(box: Element) -> bool:
 
 
 def _link_lists(elements: list[Element], lines: list[Line], totals: Counter[Element]) -> set[Element]:
-    """The boxes that hold only a minor heading and lines of links."""
+    """The boxes that hold only a minor heading and lines of links, other than cited works."""
     links = _with_descendants(elements, Counter(line.block for line in lines if not line.prose_size))
     headed = {line.block.box for line in lines if line.block.tag in HEADINGS}
-    headed -= {line.block.box for line in lines if line.block.tag == "h1"}
+    headed -= {line.block.box for line in lines if line.block.tag == "h1" or announces_sources(line)}
     return {box for box in headed if _is_plain_box(box) and not totals[box] and links[box] >= _FEWEST_LINKS}
 
 

@@ -3,7 +3,8 @@
 A page is stripped to lines, one per block. Lines of links count as blank, and blank lines stand where one area
 of the layout gives way to another, so it does not matter how the source was wrapped. The text lengths are summed
 over a sliding window of lines. That sum surges where prose begins and dives to zero where it ends, and the
-article is what lies between its first surge and its last dive.
+article is what lies between its first surge and its last dive, lines of links included. Where the page marks its
+article as an element, that element sets the bounds instead. Only menus are left out from within them.
 """
 
 from dataclasses import dataclass
@@ -12,16 +13,19 @@ from itertools import accumulate, groupby
 from pyspark.sql import DataFrame
 
 from domuscope.llm.execution import batched
-from domuscope.llm.furniture import visible_lines
-from domuscope.llm.markup import Element, Line
+from domuscope.llm.furniture import announces_sources, visible_lines
+from domuscope.llm.markup import HEADINGS, Element, Line
+
+_SHORTEST_MENU, _LONGEST_MENU_ENTRY = 3, 20
 
 
 @dataclass(frozen=True)
 class _Stretch:
-    """The ``lines`` from the foot of a rise to the next dive, and the highest sum on the way."""
+    """The ``lines`` from the foot of a rise to the next dive, the highest sum on the way, and where they ``start``."""
 
     lines: list[Line]
     peak: int
+    start: int
 
     def home(self) -> Element:
         return max(self.lines, key=_prose_length).block
@@ -60,14 +64,15 @@ class LineBlocks:
 
     def main_text(self, source: str | None) -> str:
         """The article of one page, with its blocks joined by single spaces."""
-        stretches = self._stretches(self._laid_out(visible_lines(source or "")))
+        page = self._laid_out(visible_lines(source or ""))
+        stretches = self._stretches(page)
         if not stretches:
             return ""
-        first, last = self._bounds(stretches)
-        return " ".join(line.text for stretch in stretches[first : last + 1] for line in stretch.lines)
+        start, end = self._bounds(page, stretches)
+        return " ".join(line.text for line in _without_menus([line for line in page[start:end] if line]))
 
-    def _bounds(self, stretches: list[_Stretch]) -> tuple[int, int]:
-        """The first surge and the last dive that belong with the most prominent stretch."""
+    def _bounds(self, page: list[Line | None], stretches: list[_Stretch]) -> tuple[int, int]:
+        """The first surge and the last dive that belong with the most prominent stretch, with their outer links."""
         main = max(stretches, key=_Stretch.prominence)
         home, surge, is_open = main.home(), min(self.surge, main.peak), main.may_have_siblings()
         headline_places = [] if main.headline() else home.outer_boxes(3)
@@ -85,8 +90,9 @@ class LineBlocks:
                 or (headline is not None and headline.box in headline_places)
             )
 
-        parts = [at for at, stretch in enumerate(stretches) if belongs(stretch)]
-        return parts[0], parts[-1]
+        parts = list(filter(belongs, stretches))
+        first, last = parts[0].start, parts[-1].start + len(parts[-1].lines) - 1
+        return _over_links(page, first, -1, frame), _over_links(page, last, 1, frame) + 1
 
     def _laid_out(self, lines: list[Line]) -> list[Line | None]:
         """The lines, with blank ones before each area of the page."""
@@ -105,7 +111,8 @@ class LineBlocks:
             sums = list(run)
             if has_text:
                 # The sum rises as soon as the last line of the window has text.
-                stretches.append(_Stretch(page[start + self.window - 1 : start + len(sums)], max(sums)))
+                foot = start + self.window - 1
+                stretches.append(_Stretch(page[foot : start + len(sums)], max(sums), foot))
             start += len(sums)
         return stretches
 
@@ -121,6 +128,33 @@ def _frame(home: Element, stretches: list[_Stretch]) -> Element | None:
     return home.article or (box if box.landmark else None)
 
 
+def _over_links(page: list[Line | None], edge: int, step: int, frame: Element | None) -> int:
+    """Move ``edge`` outwards over the lines of links that open or close its box, or the article's ``frame``."""
+    boxes = [frame] if frame else page[edge].block.outer_boxes(1)
+    for at in range(edge + step, len(page) if step > 0 else -1, step):
+        if line := page[at]:
+            is_ruled_off = not frame and line.rules != page[edge].rules
+            if line.prose_size or is_ruled_off or not any(box.holds(line.block) for box in boxes):
+                break
+            edge = at
+    return edge
+
+
+def _without_menus(lines: list[Line]) -> list[Line]:
+    """The lines without runs of bare, short links that no minor heading, label or colon introduces."""
+    kept: list[Line] = []
+    for are_links, group in groupby(lines, lambda line: not line.prose_size and line.block.tag not in HEADINGS):
+        run = list(group)
+        are_entries = are_links and all(not line.plain_size and len(line.text) <= _LONGEST_MENU_ENTRY for line in run)
+        if not are_entries or len(run) < _SHORTEST_MENU or (kept and _introduces(kept[-1])):
+            kept += run
+    return kept
+
+
+def _introduces(line: Line) -> bool:
+    return line.block.tag in HEADINGS[1:] or line.text.endswith(":") or announces_sources(line)
+
+
 def _same_area(one: Element, other: Element) -> bool:
     """Whether two blocks share a box, or are like boxes side by side that serve as paragraphs."""
     are_paragraphs = one.box is one and other.box is other and one.parent is other.parent

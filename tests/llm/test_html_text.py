@@ -76,6 +76,20 @@ def test_only_the_article_is_kept_however_the_source_is_wrapped(layout):
     assert main_text(LAYOUTS[layout]) == main_text(LAYOUTS[layout].replace("><", ">\n\n\n<")) == expected
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_links_stay_where_they_open_close_or_interrupt_the_article(box):
+    works = [text(seed, 8) for seed in range(10, 14)]
+    listed, cited = "<ul>" + "".join(f"<li><a href=/w>{work}</a>" for work in works) + "</ul>", " ".join(works)
+    page = f"{MENU}<{box}><h2><a href=#a>Title</a></h2><p>{ONE}</p>{listed}<p>{TWO}</p>{listed}</{box}>{listed}"
+    assert main_text(page) == f"Title {ONE} {cited} {TWO} {cited}"
+
+
+def test_a_section_of_cited_works_stays_even_if_their_names_are_short():
+    listed = "".join(f"<li><a href=/w>Work {at}</a>" for at in range(3))
+    page = f"<article><h1>Title</h1><p>{ONE}</p><section><h2>References</h2><ol>{listed}</ol></section></article>"
+    assert main_text(page) == f"Title {ONE} References Work 0 Work 1 Work 2"
+
+
 @pytest.mark.parametrize(
     ("source", "expected"),
     [
