@@ -1,6 +1,6 @@
 """Identifies languages by compression: a text is in the language whose context tree codes it in fewest bits."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,50 +10,137 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from domuscope.llm.execution import prepare_python, stored
-from domuscope.llm.ppm import MAX_ORDER, ContextTree, gram_slabs, last_bytes
-from domuscope.llm.rows import spare_name, with_fields
-from domuscope.runtime import workspace
+from domuscope.llm.execution import prepare_python, stored, stores_result
+from domuscope.llm.ppm import MAX_ORDER, SYMBOL_BITS, ContextTree, CostTerms, gram_slabs, last_bytes
+from domuscope.llm.rows import attach, spare_name, with_fields
+from domuscope.runtime import working_path, workspace
 
 UNDETERMINED = "und"
+_VERDICT = "struct<lang_pred: string, score: double, bits_per_byte: double>"
+# Terms are whole multiples of this many bits, so that they add up alike in any order and ties stay ties.
+_GRAIN = 2.0**-26
+
+
+@dataclass(frozen=True)
+class CostTable:
+    """Statistics too large for memory, as stored ``terms`` of the code lengths, to be applied block by block."""
+
+    terms: DataFrame
+    languages: list[str]
+    blocks: int
+    order: int
+
+    @classmethod
+    def of(cls, counts: DataFrame, sizes: dict[str, int], order: int, block_grams: int, path: str) -> "CostTable":
+        """Lay the languages end to end by their ``sizes`` in grams, so that a block holds few of them."""
+        languages = sorted(sizes)
+        ends = np.cumsum([sizes[language] for language in languages]).tolist()
+        places = [(language, end - sizes[language], sizes[language]) for language, end in zip(languages, ends)]
+        ranges = counts.sparkSession.createDataFrame(places, "language string, offset long, size long")
+        block = F.floor((F.col("offset") + F.pmod(F.xxhash64("context"), "size")) / block_grams).alias("block")
+        terms = _cost_terms(counts, order).join(F.broadcast(ranges), "language")
+        terms = terms.select(block, "language", "gram", "change", "escape").sortWithinPartitions("block")
+        return cls(stored(terms, path), languages, (ends[-1] - 1) // block_grams + 1, order)
+
+    def with_verdict(self, docs: DataFrame, text_col: str, name: str) -> DataFrame:
+        """``docs`` with their verdict in the column ``name``. Each block takes one scan of the texts."""
+        key = F.unhex(F.sha2(F.coalesce(text_col, F.lit("")), 256))
+        texts = docs.select(key.alias("key"), _judged_bytes(text_col).alias("text"))
+        return attach(docs, key, stores_result(self._verdicts)(texts).withColumnRenamed("verdict", name))
+
+    def _verdicts(self, texts: DataFrame) -> DataFrame:
+        languages, folder = self.languages, working_path(texts.sparkSession)
+
+        @F.arrow_udf(_VERDICT)
+        def verdict(terms: pa.Array, sizes: pa.Array) -> pa.Array:
+            bits = terms.flatten().to_numpy().reshape(-1, len(languages)) + 8.0 * sizes.to_numpy()[:, None]
+            return _judge(languages, bits, sizes.to_numpy())
+
+        paths = [f"{folder}-{block}" for block in range(self.blocks)]
+        for block, path in enumerate(paths):
+            self._apply_block(texts, block, path)
+        return (
+            texts.sparkSession.read.parquet(*paths)
+            .distinct()
+            .groupBy("key", "size", "language")
+            .agg(F.sum("bits").alias("bits"))
+            .groupBy("key", "size")
+            .agg(F.sort_array(F.collect_list(F.struct("language", "bits")))["bits"].alias("terms"))
+            .select("key", verdict("terms", "size").alias("verdict"))
+        )
+
+    def _apply_block(self, texts: DataFrame, block: int, path: str) -> None:
+        """Store the ``bits`` that one block adds for each text and each ``language`` in it, which goes by number."""
+        parts = {
+            self.languages.index(language): CostTerms(*(column.to_numpy() for column in own.columns), self.order)
+            for language, own in _by_language(self.terms.where(F.col("block") == block).drop("block").toArrow())
+        }
+        shared = texts.sparkSession.sparkContext.broadcast(parts)
+
+        @F.arrow_udf("array<struct<language: int, bits: double>>")
+        def added(some: pa.Array) -> pa.Array:
+            numbers = np.array(list(shared.value), np.int32)
+            bits = _code_lengths(some, list(shared.value.values()), order)
+            entries = pa.StructArray.from_arrays([np.tile(numbers, len(some)), bits.ravel()], ["language", "bits"])
+            return pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * len(numbers), entries)
+
+        order, size = self.order, F.coalesce(F.length("text"), F.lit(0)).alias("size")
+        stored(texts.select("key", size, added("text").alias("added")).select("key", "size", F.inline("added")), path)
+        shared.destroy()
+
+
+def _cost_terms(counts: DataFrame, order: int) -> DataFrame:
+    """Each gram with its ``context``, ``escape`` and ``change``, as :class:`CostTerms` takes them."""
+    gram, mass, shorter_mass = F.col("gram"), F.col("mass"), F.col("shorter_mass")
+    endings = [F.when(gram > last_bytes(size), gram.bitwiseAND(last_bytes(size))) for size in range(order, -1, -1)]
+    siblings = Window.partitionBy("language", "context")
+    grams = counts.withColumns({"context": F.shiftright(gram, SYMBOL_BITS), "parent": F.coalesce(*endings)})
+    grams = grams.withColumn("mass", F.sum(F.col("count") + 1).over(siblings))
+    parents = grams.selectExpr("language", "gram AS parent", "count AS parent_count", "mass AS shorter_mass")
+    # Below the empty context, each of the 256 bytes counts once.
+    linked = grams.join(parents, ["language", "parent"], "left").fillna({"parent_count": 1, "shorter_mass": 256})
+    left = F.greatest(shorter_mass - F.sum("parent_count").over(siblings), F.lit(1))
+    escape = F.log2(mass / F.count("*").over(siblings) * left / shorter_mass)
+    change = F.log2(mass / F.col("count")) - escape - F.log2(shorter_mass / F.col("parent_count"))
+    return linked.withColumns({"escape": F.rint(escape / _GRAIN) * _GRAIN, "change": F.rint(change / _GRAIN) * _GRAIN})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in the order of their names, with contexts of up to ``order`` bytes."""
+    """A context tree for each language, in the order of their names, with contexts of up to ``order`` bytes.
+
+    If the statistics outgrow memory, the ``trees`` are only an excerpt, and documents are judged by the ``table``.
+    """
 
     trees: dict[str, ContextTree]
     order: int
+    table: CostTable | None = None
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, order: int, max_grams: int = 4_000_000) -> "LanguageModel":
+    def from_counts(
+        cls, counts: DataFrame, order: int, max_grams: int = 4_000_000, path: str | None = None
+    ) -> "LanguageModel":
         """The model of a table that :func:`count_grams` made, which may have been stored in between.
 
-        At most ``max_grams`` grams reach the model, whatever the corpus. Each language has an equal share, and
-        if it has more grams than that, its rarest are pruned and coded through shorter contexts.
+        ``max_grams`` bounds the grams in memory and has no effect on verdicts. If there are more, all are stored
+        in the new folder ``path``, in blocks of about that many, and each tree has an equal share of the commonest.
         """
-        share = max_grams // max(counts.select("language").distinct().count(), 1)
+        sizes = dict(counts.groupBy("language").count().collect())
+        if sum(sizes.values()) <= max_grams:
+            return cls(_trees(counts, order), order)
+        table = CostTable.of(counts, sizes, order, max_grams, path or working_path(counts.sparkSession))
+        share = max_grams // len(sizes)
         # No gram is more frequent than its parent, so a cut by count leaves a whole tree.
         graded = counts.withColumn("grade", F.floor(4 * F.log2("count")))
         from_the_top = Window.partitionBy("language").orderBy(F.desc("grade"))
         grades = graded.groupBy("language", "grade").count().withColumn("grams", F.sum("count").over(from_the_top))
         lowest = grades.where(F.col("grams") <= share).groupBy("language").agg(F.min("grade").alias("lowest"))
-        kept = graded.join(stored(lowest), "language").where("grade >= lowest").select(*counts.columns).toArrow()
-        trees = {}
-        for language in sorted(kept["language"].unique().to_pylist()):
-            own = kept.filter(pc.field("language") == language).sort_by("gram")
-            trees[language] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-        return cls(trees, order)
+        kept = graded.join(stored(lowest), "language").where("grade >= lowest").select(*counts.columns)
+        return cls(_trees(kept, order), order, table)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each whole text (rows) in each language (columns)."""
-        bits = np.zeros((len(texts), len(self.trees)))
-        for grams, rows in gram_slabs(texts, self.order):
-            which, distinct = pd.factorize(grams, sort=True, size_hint=1 << 16)
-            starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            for column, tree in enumerate(self.trees.values()):
-                bits[rows[starts], column] += np.add.reduceat(tree.bits(distinct)[which], starts)
-        return bits
+        """The bits of each whole text (rows) under each of the ``trees`` in memory (columns)."""
+        return _code_lengths(texts, list(self.trees.values()), self.order)
 
     def identify(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """``docs`` with ``lang_pred``, ``score`` and ``bits_per_byte``, which replace columns of those names.
@@ -61,44 +148,75 @@ class LanguageModel:
         The score is the posterior probability of the predicted language, among the languages and the rival guess
         that the bytes are random; it is near 0 for a script that no language knows. Ties go to the first name.
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
-        Only the text is looked at, whole and row by row, so repeated rows agree. Nothing is shuffled.
+        Only the text is looked at, whole and row by row, so repeated rows agree. Nothing is shuffled unless the
+        model has a ``table``, whose verdicts are joined back to the rows.
         """
-        return with_fields(docs, self._verdict(docs, text_col))
+        name = spare_name(docs, "verdict")
+        return with_fields(self._with_verdict(docs, text_col, name), F.col(name)).drop(name)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
         """The rows, unchanged, that :meth:`identify` gives a language with at least ``min_score``.
 
         A model without languages cannot judge, and rejects only the texts that have no letter.
         """
-        if not self.trees:
+        if not self.trees and not self.table:
             return docs.where(_has_letter(text_col))
         name = spare_name(docs, "verdict")
         accepted = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)
-        return docs.withColumn(name, self._verdict(docs, text_col)).where(accepted).drop(name)
+        return self._with_verdict(docs, text_col, name).where(accepted).drop(name)
 
-    def _verdict(self, docs: DataFrame, text_col: str) -> Column:
+    def _with_verdict(self, docs: DataFrame, text_col: str, name: str) -> DataFrame:
         prepare_python(docs.sparkSession)
+        if self.table:
+            return self.table.with_verdict(docs, text_col, name)
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
-        @F.arrow_udf("struct<lang_pred: string, score: double, bits_per_byte: double>")
+        @F.arrow_udf(_VERDICT)
         def verdict(texts: pa.Array) -> pa.Array:
-            return shared.value._judge(texts)
-
-        return verdict(F.when(_has_letter(text_col), F.col(text_col).cast("binary")))
-
-    def _judge(self, texts: pa.Array) -> pa.StructArray:
-        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-        undetermined = (sizes == 0) | (not self.trees)
-        bits = np.column_stack([self.code_lengths(texts), 8.0 * sizes])
-        best = np.where(undetermined, -1, bits[:, : max(len(self.trees), 1)].argmin(axis=1))
-        odds = np.exp2(bits.min(axis=1, keepdims=True) - bits)
-        rows = np.arange(len(texts))
-        fields = {
-            "lang_pred": pa.array(np.array([*self.trees, UNDETERMINED], object)[best], pa.string()),
-            "score": pa.array(np.where(undetermined, 0.0, odds[rows, best] / odds.sum(axis=1))),
-            "bits_per_byte": pa.array(bits[rows, best] / np.maximum(sizes, 1), mask=undetermined),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+            return _judge(list(shared.value.trees), shared.value.code_lengths(texts), sizes)
+
+        return docs.withColumn(name, verdict(_judged_bytes(text_col)))
+
+
+def _by_language(grams: pa.Table) -> Iterator[tuple[str, pa.Table]]:
+    for language in sorted(grams["language"].unique().to_pylist()):
+        yield language, grams.filter(pc.field("language") == language).drop_columns("language").sort_by("gram")
+
+
+def _trees(counts: DataFrame, order: int) -> dict[str, ContextTree]:
+    return {
+        language: ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
+        for language, own in _by_language(counts.toArrow())
+    }
+
+
+def _code_lengths(texts: pa.Array, coders: Sequence[ContextTree | CostTerms], order: int) -> np.ndarray:
+    bits = np.zeros((len(texts), len(coders)))
+    for grams, rows in gram_slabs(texts, order):
+        which, distinct = pd.factorize(grams, sort=True, size_hint=1 << 16)
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        for column, coder in enumerate(coders):
+            bits[rows[starts], column] += np.add.reduceat(coder.bits(distinct)[which], starts)
+    return bits
+
+
+def _judge(languages: list[str], code_lengths: np.ndarray, sizes: np.ndarray) -> pa.StructArray:
+    undetermined = (sizes == 0) | (not languages)
+    bits = np.column_stack([code_lengths, 8.0 * sizes])
+    best = np.where(undetermined, -1, bits[:, : max(len(languages), 1)].argmin(axis=1))
+    odds = np.exp2(bits.min(axis=1, keepdims=True) - bits)
+    rows = np.arange(len(sizes))
+    fields = {
+        "lang_pred": pa.array(np.array([*languages, UNDETERMINED], object)[best], pa.string()),
+        "score": pa.array(np.where(undetermined, 0.0, odds[rows, best] / odds.sum(axis=1))),
+        "bits_per_byte": pa.array(bits[rows, best] / np.maximum(sizes, 1), mask=undetermined),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _judged_bytes(text_col: str) -> Column:
+    return F.when(_has_letter(text_col), F.col(text_col).cast("binary"))
 
 
 def _has_letter(text_col: str) -> Column:
@@ -141,5 +259,7 @@ def learn_languages(
     labelled: DataFrame, order: int = 3, max_grams: int = 4_000_000, text_col: str = "text", label_col: str = "lang"
 ) -> LanguageModel:
     """The model of all labelled rows. Without any, it has no languages."""
+    path = working_path(labelled.sparkSession)
     with workspace(labelled.sparkSession):
-        return LanguageModel.from_counts(stored(count_grams(labelled, order, text_col, label_col)), order, max_grams)
+        counts = stored(count_grams(labelled, order, text_col, label_col))
+        return LanguageModel.from_counts(counts, order, max_grams, path)

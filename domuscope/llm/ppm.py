@@ -81,6 +81,30 @@ class ContextTree:
         return bits + 8 * uncoded
 
 
+class CostTerms:
+    """Some contexts of one language, as terms that add up to the code lengths of its whole :class:`ContextTree`.
+
+    A byte costs 8 bits, plus the ``escape`` of each known context before it, plus the ``change`` of each known gram
+    that it ends. A change replaces the cost of escaping and coding the gram's parent by the gram's own.
+    """
+
+    def __init__(self, grams: np.ndarray, changes: np.ndarray, escapes: np.ndarray, order: int):
+        """All ``grams`` of those contexts in ascending order, each with its change and its context's escape."""
+        self.order, self._grams, self._changes = order, grams, changes
+        self._contexts, first = np.unique(grams >> SYMBOL_BITS, return_index=True)
+        self._escapes = escapes[first]
+
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """What these contexts add to the code length of the last byte of each gram."""
+        bits = np.zeros(len(grams))
+        for length in range(1, self.order + 2):
+            asking = np.flatnonzero(grams > last_bytes(length - 1))
+            wanted = grams[asking] & last_bytes(length)
+            bits[asking] += _look_up(self._grams, self._changes, wanted)[1]
+            bits[asking] += _look_up(self._contexts, self._escapes, wanted >> SYMBOL_BITS)[1]
+        return bits
+
+
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     found = keys[at] == wanted

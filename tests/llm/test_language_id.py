@@ -7,7 +7,7 @@ import pytest
 
 from domuscope.llm import ppm
 from domuscope.llm.language_id import learn_languages
-from tests.llm.made_up import by_id, has_clashing_columns, numbered, odd_documents, text
+from tests.llm.made_up import by_id, has_clashing_columns, numbered, odd_documents, text, with_clashing_columns
 
 ALPHABETS = {"north": "aeiklmnst", "south": "aeiobdgrsé"}
 LABELLED = [(text(seed, 60, letters), name) for name, letters in ALPHABETS.items() for seed in range(8)]
@@ -72,6 +72,18 @@ def test_a_pruned_model_is_bounded_and_still_a_code(spark):
     np.testing.assert_allclose(np.exp2(bits[0] - bits[1:]).sum(axis=0), 1)
 
 
+def test_statistics_that_outgrow_memory_give_the_same_verdicts(spark, model):
+    large = learn_languages(spark.createDataFrame(LABELLED, "text string, lang string"), max_grams=2_000)
+    texts = [text(seed, seed % 9 + 1, letters) for seed in range(70, 80) for letters in [*ALPHABETS.values(), "aeis"]]
+    docs = with_clashing_columns(numbered(spark, [*texts, texts[0], None, "", "12 + 3!", "漢字仮名"]))
+    rows, expected = by_id(large.identify(docs)), by_id(model.identify(docs))
+    for name in ("bits_per_byte", "score", "lang_pred"):
+        assert [row[name] for row in rows] == pytest.approx([row[name] for row in expected], abs=1e-6)
+    assert has_clashing_columns(rows) and large.table.blocks > 1
+    assert by_id(large.keep_identified(docs)) == by_id(model.keep_identified(docs))
+    assert large.identify(docs.limit(0)).count() == 0
+
+
 def test_ties_go_to_the_first_name(spark):
     twins = spark.createDataFrame([(text(1, 50), "b"), (text(1, 50), "a")], "text string, lang string")
     assert learn_languages(twins).identify(twins).select("lang_pred", "score").collect() == [("a", 0.5)] * 2
