@@ -168,6 +168,21 @@ def test_a_forest_of_many_shards_is_never_collected_and_its_input_is_written_onc
     assert np.array_equal(found, expected, equal_nan=True) and written == [500]
 
 
+@pytest.mark.parametrize("kind", [RandomForest, ExtraTrees])
+def test_many_rows_visit_their_own_pieces_instead_of_meeting_every_shard(spark, monkeypatch, kind):
+    model = kind(FEATURES, trees=5).fit(table_of(spark, *examples(500)))
+    asking = table_of(spark, *examples(400, seed=1)).withColumn("a", F.when(F.col("id") != 99, F.col("a")))
+    expected, large = predictions(model, asking), replace(model, shard_splits=100)
+    monkeypatch.delattr(ForestModel, "_broadcast")
+    monkeypatch.setattr("domuscope.ml.trees.forest._SHUFFLE_BYTES", 64_000 // spark.sparkContext.defaultParallelism)
+    without_routes = replace(large, pieces=large.pieces.withColumn("onward", F.lit(None).cast("array<int>")))
+    assert np.array_equal(predictions(without_routes, asking), expected, equal_nan=True)
+    monkeypatch.delattr(ForestModel, "_sum_in_tiles")
+    assert np.array_equal(predictions(large, asking), expected, equal_nan=True)
+    monkeypatch.setattr("domuscope.ml.trees.forest._SHUFFLE_BYTES", 1)
+    assert large.transform(asking.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("kind", [DecisionTree, RandomForest, ExtraTrees])
 def test_no_task_is_handed_more_than_half_of_the_rows_and_no_shuffle_more_than_its_budget(spark, monkeypatch, kind):
     waves, run_errands = [], growth._run_errands
