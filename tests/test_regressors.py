@@ -24,7 +24,9 @@ from domuscope.ml.trees.forest import DecisionTree, ExtraTrees, ForestModel, Ran
 from domuscope.ml.trees.pieces import Piece
 from domuscope.operators.reshaping import small_table
 from domuscope.plans.study import contenders
+from domuscope.plans.validation import tune_depth
 from domuscope.runtime import run_together
+from domuscope.sources.files import SharedPath
 from tests.support import frame, r_squared, rows_moved, with_few_trees
 
 FEATURES = ["a", "b", "c", "flat"]
@@ -230,6 +232,33 @@ def test_settings_can_be_tuned_with_a_parameter_grid(spark):
     assert tree.getOrDefault("max_depth") == 2 and "max_depth" in tree.explainParams()
 
 
+@pytest.mark.parametrize("kind", [RandomForest, ExtraTrees])
+def test_forests_of_several_depths_grown_as_one_equal_those_grown_apart(spark, kind):
+    table, unseen = table_of(spark, *examples(600)), table_of(spark, *examples(200, seed=1))
+    forest, depths = kind(FEATURES, trees=4), [5, 1, None, 2]
+
+    def check(depth, shared):
+        apart = replace(forest, max_depth=depth).fit(table)
+        assert shared.max_depth == depth and shared.importances() == pytest.approx(apart.importances())
+        np.testing.assert_allclose(predictions(shared, unseen), predictions(apart, unseen), rtol=1e-12)
+
+    together = zip(depths, forest.fit_depths(table, depths))
+    run_together(spark, {depth: partial(check, depth, model) for depth, model in together})
+
+
+def test_tuning_grows_each_fold_once_and_keeps_one_folds_trees_at_a_time(spark, tmp_path, monkeypatch):
+    def watched(blocks, recipe, trees, mean_label, folder, task_bytes):
+        assert not any(SharedPath(spark, earlier).exists() for earlier in folders)
+        folders.append(folder)
+        return growth.grow_trees(blocks, recipe, trees, mean_label, folder, task_bytes)
+
+    folders, sales = [], {C.SALE: F.col("id").cast("string"), C.IS_TEST: F.col("id") % 5 == 0}
+    monkeypatch.setattr("domuscope.ml.trees.forest.grow_trees", watched)
+    table = table_of(spark, *examples(200)).withColumns(sales)
+    assert tune_depth(table, ExtraTrees(FEATURES, trees=4), (1, 2, 3), 2, str(tmp_path)).count() == 6
+    assert len(folders) == 3 and folders[-1].startswith(f"{tmp_path}/model")
+
+
 def test_importances_are_shares_of_the_decrease_in_error(spark):
     x, y = examples(500)
     table = table_of(spark, x, y)
