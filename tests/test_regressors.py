@@ -1,5 +1,6 @@
 """The regressors, against plain single-machine versions of their definitions and held-out rows."""
 
+import pickle
 from dataclasses import replace
 from functools import partial
 
@@ -16,7 +17,7 @@ from domuscope.ml.blocks import Block, TrainingSet
 from domuscope.ml.linear import LinearModel, LinearRegression
 from domuscope.ml.preprocessing import MeanFill
 from domuscope.ml.svr import KernelSVR
-from domuscope.ml.trees import growth, rules, subtrees
+from domuscope.ml.trees import boosting, growth, nodes, rules, subtrees
 from domuscope.ml.trees.boosting import AdaBoost, GradientBoosting
 from domuscope.ml.trees.chance import resample
 from domuscope.ml.trees.cuts import candidate_cuts
@@ -279,6 +280,27 @@ def test_gradient_boosting_equals_its_definition(spark):
     np.testing.assert_allclose(predictions(model, table), expected)
 
 
+@pytest.mark.parametrize("most_copies", [3, 300])
+def test_boosting_passes_read_slimmer_rows_that_count_the_same(most_copies):
+    copies = np.linspace(1, most_copies, 5_000).round()
+    rows = Block(np.zeros((17, 5_000), np.uint8), np.linspace(-1, 1, 5_000), copies, np.arange(5_000, dtype="u8"))
+    slim = boosting._slim(rows)
+    assert np.array_equal(rules.amounts_of(slim), rules.amounts_of(rows))
+    assert len(pickle.dumps(slim)) < 0.7 * len(pickle.dumps(rows))
+
+
+@pytest.mark.parametrize("rule", [rules.RandomCut(4), rules.BestCut((np.arange(29.0),) * 4)], ids=["random", "best"])
+def test_a_small_tree_routes_many_rows_at_once_as_it_routes_a_few(rule):
+    x, y = examples(20_000)
+    features = rule.encode(np.ascontiguousarray(x.T))
+    runs = rules.Runs(features, 1 + 1j * y, np.array([len(y)]))
+    tree = nodes.Tree.of(subtrees.grow_subtrees(subtrees.Recipe(rule, 7, False, 1), 0, nodes.ROOT, runs))
+    few = np.array_split(features, 100, axis=1)
+    assert tree._is_small_for(features) and not tree._is_small_for(few[0])
+    for follow in (tree.predict, partial(tree.route, leaves=tree.node[:-9:-1])):
+        assert np.array_equal(follow(features), np.concatenate(list(map(follow, few))))
+
+
 def test_adaboost_equals_its_definition(spark):
     x, y = examples(200)
     weights, guesses, says = np.ones(len(y)), [], []
