@@ -90,7 +90,7 @@ def _grow_crowns(
         growing = {tree: crown for tree, crown in crowns.items() if len(crown.open)}
         if not growing:
             break
-        tops = {tree: Tree.of(crown.splits) for tree, crown in growing.items()}
+        tops = {tree: Tree.of(crown.splits.leading_to(crown.open)) for tree, crown in growing.items()}
         nodes = {tree: Nodes(recipe.seed, tree, crown.open) for tree, crown in growing.items()}
         for step in recipe.rule.steps():
             found = _run_step(blocks, recipe, step, tops, nodes)

@@ -44,10 +44,11 @@ def sort_into(rows: Block, top: Tree, leaves: np.ndarray) -> tuple[np.ndarray, R
     if len(top.node) == 1 and len(rows):
         return np.arange(1), Runs(rows.features, amounts_of(rows), np.array([len(rows)]))
     leaf = top.route(rows.features, leaves)
-    sizes = np.bincount(leaf, minlength=len(leaves) + 1)[:-1]
-    order = np.argsort(leaf.astype(np.min_scalar_type(len(leaves))), kind="stable")[: sizes.sum()]
-    present = np.flatnonzero(sizes)
-    return present, Runs(rows.features.take(order, axis=1), amounts_of(rows).take(order), sizes[present])
+    wanted = np.flatnonzero(leaf < len(leaves))
+    leaf = leaf.take(wanted).astype(np.min_scalar_type(len(leaves)))
+    sizes = np.bincount(leaf, minlength=len(leaves))
+    present, arrived = np.flatnonzero(sizes), rows.take(wanted.take(leaf.argsort(kind="stable")))
+    return present, Runs(arrived.features, amounts_of(arrived), sizes[present])
 
 
 def grow_subtrees(recipe: Recipe, tree: int, numbers: np.ndarray, runs: Runs) -> Splits:

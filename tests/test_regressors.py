@@ -129,6 +129,17 @@ def test_subtrees_do_not_depend_on_which_nodes_are_measured_together(rule, monke
     assert cuts() == together
 
 
+def test_a_pass_weighs_only_the_rows_of_its_open_nodes(monkeypatch):
+    x, y = examples(20_000)
+    rows = Block(nodes.tree_input(x), y, np.ones(len(y)), np.arange(len(y), dtype="u8"))
+    whole, weighed = rules.Runs(rows.features, rules.amounts_of(rows), np.array([len(y)])), []
+    top = nodes.Tree.of(subtrees.grow_subtrees(subtrees.Recipe(rules.RandomCut(4), 2, False, 1), 0, nodes.ROOT, whole))
+    monkeypatch.setattr(subtrees, "amounts_of", lambda some: weighed.append(len(some)) or rules.amounts_of(some))
+    _, runs = subtrees.sort_into(rows, top, top.node[-2:])
+    expected = np.concatenate([y[top.node[top.descend(rows.features)] == leaf] for leaf in top.node[-2:]])
+    assert np.array_equal(runs.amounts.imag, expected) and weighed == [len(expected)] != [len(y)]
+
+
 def test_an_empty_bootstrap_sample_is_harmless_in_distributed_growth(spark):
     x, y = examples(1)
     table = table_of(spark, x, y)
