@@ -1,6 +1,7 @@
 """The regressors, against plain single-machine versions of their definitions and held-out rows."""
 
 import pickle
+import tracemalloc
 from dataclasses import replace
 from functools import partial
 
@@ -213,6 +214,20 @@ def test_no_task_is_handed_more_than_half_of_the_rows_and_no_shuffle_more_than_i
     assert len(waves) > 1 and max(map(max, waves)) <= 100
 
 
+@pytest.mark.parametrize("rule", [rules.RandomCut(17), rules.BestCut((np.arange(63.0),) * 17)], ids=["random", "best"])
+def test_the_largest_hand_over_is_grown_within_64_megabytes(rule):
+    chance, count = np.random.default_rng(0), growth.TASK_BYTES // rule.row_bytes // 16
+    delivery = rule.encode(chance.integers(0, 64, (17, count))), 1 + 1j * chance.random(count), np.array([count])
+    tracemalloc.start()
+    try:
+        runs = growth._by_leaf(pickle.loads(pickle.dumps(delivery)) for _ in range(16))
+        splits = subtrees.grow_subtrees(subtrees.Recipe(rule, 3, False, 1), 0, nodes.ROOT, runs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert splits.child_weights()[:2].sum() == 16 * count and peak < 64 << 20
+
+
 def test_a_flag_on_five_rows_in_400_000_is_split_on_wherever_they_lie(spark):
     flags = {f"flag_{first}": F.col("id").between(first, first + 4).cast("int") for first in range(0, 400_000, 99_998)}
     table = spark.range(400_000).withColumns({"noise": F.hash("id") % 100_000, **flags})
