@@ -18,6 +18,8 @@ def spark():
         "spark.sql.crossJoin.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Tests count rows by stage, and past this number Spark forgets skipped stages first, however recent.
+        "spark.ui.retainedStages": "100000",
     }
     # A task gets a second attempt, so that tests can make the first one fail.
     session = build_session("local[*,2]", settings)
