@@ -4,6 +4,7 @@ import pickle
 import tracemalloc
 from dataclasses import replace
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -141,6 +142,41 @@ def test_a_pass_weighs_only_the_rows_of_its_open_nodes(monkeypatch):
     assert np.array_equal(runs.amounts.imag, expected) and weighed == [len(expected)] != [len(y)]
 
 
+@pytest.mark.parametrize("rule", [rules.RandomCut(8), rules.BestCut((np.arange(9.0),) * 8)], ids=["random", "best"])
+def test_a_pass_over_most_rows_copies_none_and_measures_as_if_they_were_sorted(rule, monkeypatch):
+    chance, count = np.random.default_rng(0), 60_000
+    x = chance.exponential(3, (8, count))
+    rows = Block(rule.encode(x), x.sum(axis=0), chance.integers(1, 4, count) * 1.0, np.arange(count, dtype="u8"))
+    whole = rules.Runs(rows.features, rules.amounts_of(rows), np.array([count]))
+    slabs = [rows.take(some) for some in np.array_split(np.arange(count), 3)]
+    blocks = SimpleNamespace(total_by_key=lambda measure, *_: dict(measure(slabs)))
+    for depth in (3, 9):
+        recipe = subtrees.Recipe(rule, depth, False, 1)
+        top = nodes.Tree.of(splits := subtrees.grow_subtrees(recipe, 0, nodes.ROOT, whole))
+        level = rules.Nodes(1, 0, np.setdiff1d(splits.children(), splits.node)[:-1])
+        _, runs = subtrees.sort_into(rows, top, level.numbers)
+        weights = dict(zip(splits.children(), splits.child_weights()))
+        assert list(np.add.reduceat(runs.amounts.real, runs.starts)) == [weights[leaf] for leaf in level.numbers]
+        with monkeypatch.context() as patch:
+            patch.delattr(Block, "take")
+            for step in rule.steps():
+                expected = step.measure(runs, level.found)
+                found = growth._run_step(blocks, recipe, step, {0: top}, {0: level})[0]
+                np.testing.assert_allclose(found, expected, rtol=1e-12)
+                level = level._replace(found=step.conclude(expected, level))
+
+
+def test_histograms_of_many_rows_equal_plain_counts():
+    chance, widths = np.random.default_rng(0), (256, 1, 7, 30, 2)
+    bins = np.array([chance.integers(0, width, 50_000) for width in widths], np.uint8)
+    node, labels = chance.integers(0, 3, 50_000).astype(np.uint8), chance.random(50_000)
+    rule = rules.BestCut(tuple(np.arange(width - 1.0) for width in widths))
+    for number, found in enumerate(rule.histograms(bins, 1 + 1j * labels, node, 3)):
+        own = node == number
+        assert np.array_equal(found.real, np.concatenate([np.bincount(some[own]) for some in bins]))
+        np.testing.assert_allclose(found.imag, np.concatenate([np.bincount(some[own], labels[own]) for some in bins]))
+
+
 def test_an_empty_bootstrap_sample_is_harmless_in_distributed_growth(spark):
     x, y = examples(1)
     table = table_of(spark, x, y)
