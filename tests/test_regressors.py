@@ -21,10 +21,10 @@ from domuscope.ml.preprocessing import MeanFill
 from domuscope.ml.svr import KernelSVR
 from domuscope.ml.trees import boosting, growth, nodes, rules, subtrees
 from domuscope.ml.trees.boosting import AdaBoost, GradientBoosting
-from domuscope.ml.trees.chance import resample
+from domuscope.ml.trees.chance import resample, uniform
 from domuscope.ml.trees.cuts import candidate_cuts
 from domuscope.ml.trees.forest import DecisionTree, ExtraTrees, ForestModel, RandomForest
-from domuscope.ml.trees.pieces import Piece
+from domuscope.ml.trees.pieces import Piece, sum_of_pieces
 from domuscope.operators.reshaping import small_table
 from domuscope.plans.study import contenders
 from domuscope.plans.validation import tune_depth
@@ -166,6 +166,53 @@ def test_a_pass_over_most_rows_copies_none_and_measures_as_if_they_were_sorted(r
                 level = level._replace(found=step.conclude(expected, level))
 
 
+@pytest.mark.parametrize("width", [1, 16, 17, 18, 40])
+@pytest.mark.parametrize("count", [2, 50])
+@pytest.mark.parametrize("kind", [np.float32, np.uint16])
+def test_sweeps_measure_any_number_of_features_as_plain_sums_do(width, count, kind):
+    chance, (ranges, sums) = np.random.default_rng(0), rules.RandomCut(width).steps()
+    x, cuts = (chance.integers(0, 65_535, shape).astype(kind) for shape in [(width, 10_000), (count, width)])
+    y, node = chance.random(10_000), chance.integers(0, count + 1, 10_000)
+    slab = rules.Slab(Block(x, y, np.ones(len(y)), np.arange(len(y), dtype="u8")))
+    measures = zip(ranges.sweep(slab, node, count, None, None), sums.sweep(slab, node, count, cuts, None))
+    for number, (extremes, amounts) in enumerate(measures):
+        own, given = x[:, node == number].astype(float), 1 + 1j * y[node == number]
+        assert np.array_equal(extremes.T, [own.min(axis=1), -own.max(axis=1)])
+        np.testing.assert_allclose(amounts, [*(own <= cuts[number, :, None]) @ given, given.sum()], rtol=1e-12)
+
+
+def test_a_bootstrap_pass_draws_only_for_the_rows_of_its_open_nodes(monkeypatch):
+    (x, y), rule, draws = examples(70_000), rules.BestCut((np.arange(29.0),) * 4), []
+    copies = np.random.default_rng(0).choice([1.0, 3.0, 500.0], len(y), p=[0.9, 0.09, 0.01])
+    rows, recipe = Block(rule.encode(x.T), y, copies, np.arange(len(y), dtype="u8")), subtrees.Recipe(rule, 2, True, 1)
+    whole, (step,) = rules.Runs(rows.features, rules.amounts_of(rows), np.array([len(y)])), rule.steps()
+    top = nodes.Tree.of(subtrees.grow_subtrees(recipe, 0, nodes.ROOT, whole))
+    level = rules.Nodes(1, 0, top.node[-2:])
+    expected = step.measure(subtrees.sort_into(resample(rows, 1, 0), top, level.numbers)[1], None)
+    blocks = SimpleNamespace(total_by_key=lambda measure, *_: dict(measure([rows])))
+    monkeypatch.setattr("domuscope.ml.trees.chance.uniform", lambda *keys: draws.extend(keys[2]) or uniform(*keys))
+    np.testing.assert_allclose(growth._run_step(blocks, recipe, step, {0: top}, {0: level})[0], expected, rtol=1e-12)
+    assert set(draws) == set(rows.keys[top.route(rows.features, level.numbers) < 2])
+
+
+@pytest.mark.parametrize("task_bytes", [1, 8_000], ids=["never_handed_over", "handed_over_when_small"])
+def test_extra_trees_are_the_same_from_two_byte_ranks_as_from_values(spark, monkeypatch, task_bytes):
+    def watched(blocks, *settings):
+        widths.append(blocks.total(lambda rows: rows.features.itemsize, max))
+        return growth.grow_trees(blocks, *settings)
+
+    (x, y), widths = examples(900), []
+    x[:, 1], x[:, 2] = -(x[:, 1] - 12) / 7, np.random.default_rng(1).normal(0, 1e6, len(y))
+    table, unseen = table_of(spark, x, y), table_of(spark, x * 1.01 + 0.3, y)
+    forest = ExtraTrees(FEATURES, trees=3, max_depth=5, task_bytes=task_bytes)
+    monkeypatch.setattr("domuscope.ml.trees.forest.grow_trees", watched)
+    from_ranks = predictions(forest.fit(table), unseen)
+    assert widths == [2]
+    monkeypatch.setattr("domuscope.ml.trees.ranks._MOST_VALUES", 100)
+    np.testing.assert_allclose(predictions(forest.fit(table), unseen), from_ranks, rtol=1e-12)
+    assert widths == [2, 4]
+
+
 def test_histograms_of_many_rows_equal_plain_counts():
     chance, widths = np.random.default_rng(0), (256, 1, 7, 30, 2)
     bins = np.array([chance.integers(0, width, 50_000) for width in widths], np.uint8)
@@ -208,6 +255,14 @@ def test_a_forest_predicts_the_same_when_stored_and_when_sharded(spark, tmp_path
     assert np.array_equal(predictions(replace(model, shard_splits=50), table), predictions(model, table))
 
 
+@pytest.mark.parametrize("kind", [RandomForest, ExtraTrees])
+def test_a_small_forest_is_broadcast_as_whole_trees_that_predict_as_their_pieces(spark, kind):
+    model, (unseen, _) = kind(FEATURES, trees=3).fit(table_of(spark, *examples(300))), examples(500, seed=1)
+    whole, pieces = model._broadcast.value, Piece.all_in(model.pieces.toArrow())
+    assert len(whole) == 3 < len(pieces)
+    assert np.array_equal(sum_of_pieces(whole, unseen, 40), sum_of_pieces(pieces, unseen, 40))
+
+
 def test_a_forest_of_many_shards_is_never_collected_and_its_input_is_written_once(spark, monkeypatch):
     table = table_of(spark, *examples(500))
     model = ExtraTrees(FEATURES, trees=4).fit(table)
