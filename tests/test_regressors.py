@@ -131,6 +131,22 @@ def test_subtrees_do_not_depend_on_which_nodes_are_measured_together(rule, monke
     assert cuts() == together
 
 
+def test_small_nodes_are_measured_exactly_in_under_a_kilobyte_each():
+    chance, (ranges, sums), count = np.random.default_rng(0), rules.RandomCut(18).steps(), 2_000
+    x, y = chance.normal(np.arange(-9, 9), 1, (count, 8, 18)).astype(np.float32), 1 + 1j * chance.random((count, 8))
+    runs = rules.Runs(nodes.tree_input(x.reshape(-1, 18)), y.ravel(), np.full(count, 8))
+    assert np.array_equal(ranges.measure(runs, None), np.dstack([x.min(axis=1), -x.max(axis=1)]))
+    tracemalloc.start()
+    try:
+        amounts = sums.measure(runs, x[:, 0])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    left = ((x <= x[:, :1]) * y[..., None]).sum(axis=1)
+    np.testing.assert_allclose(amounts, np.column_stack([left, y.sum(axis=1)]), rtol=1e-12)
+    assert peak < 1_000 * count
+
+
 def test_a_pass_weighs_only_the_rows_of_its_open_nodes(monkeypatch):
     x, y = examples(20_000)
     rows = Block(nodes.tree_input(x), y, np.ones(len(y)), np.arange(len(y), dtype="u8"))
