@@ -279,6 +279,16 @@ def test_a_small_forest_is_broadcast_as_whole_trees_that_predict_as_their_pieces
     assert np.array_equal(sum_of_pieces(whole, unseen, 40), sum_of_pieces(pieces, unseen, 40))
 
 
+def test_a_few_rows_are_predicted_by_a_large_forest_without_shuffling_it(spark, monkeypatch):
+    model = ExtraTrees(FEATURES, trees=4).fit(table_of(spark, *examples(500)))
+    asking = table_of(spark, *examples(200, seed=1)).withColumn("a", F.when(F.col("id") != 99, F.col("a")))
+    expected, large = predictions(model, asking), replace(model, shard_splits=100)
+    for way in ("ForestModel._broadcast", "ForestModel._sum_in_tiles", "sum_by_visits"):
+        monkeypatch.delattr(f"domuscope.ml.trees.forest.{way}")
+    assert np.array_equal(predictions(large, asking), expected, equal_nan=True)
+    assert np.isnan(predictions(large, asking.where(F.col("id") == 99))).tolist() == [True]
+
+
 def test_a_forest_of_many_shards_is_never_collected_and_its_input_is_written_once(spark, monkeypatch):
     table = table_of(spark, *examples(500))
     model = ExtraTrees(FEATURES, trees=4).fit(table)
