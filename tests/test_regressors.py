@@ -15,11 +15,12 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
 from domuscope import columns as C
+from domuscope.functions.vectors import vector
 from domuscope.ml.blocks import Block, TrainingSet
 from domuscope.ml.linear import LinearModel, LinearRegression
 from domuscope.ml.preprocessing import MeanFill
 from domuscope.ml.svr import KernelSVR
-from domuscope.ml.trees import boosting, growth, nodes, rules, subtrees
+from domuscope.ml.trees import boosting, growth, nodes, rules, subtrees, visits
 from domuscope.ml.trees.boosting import AdaBoost, GradientBoosting
 from domuscope.ml.trees.chance import resample, uniform
 from domuscope.ml.trees.cuts import candidate_cuts
@@ -315,6 +316,39 @@ def test_many_rows_visit_their_own_pieces_instead_of_meeting_every_shard(spark,
     assert large.transform(asking.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize(("most_values", "feature_bytes"), [(100, 2), (10, 4)], ids=["ranks", "too_many_values"])
+def test_visiting_rows_are_packed_once_for_all_joins(spark, monkeypatch, most_values, feature_bytes):
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def weighed(*given):
+        for batch in visits_of(*given):
+            bytes_sent.add(batch.nbytes)
+            yield batch
+
+    model, (x, y) = ExtraTrees(FEATURES, trees=3).fit(table_of(spark, *examples(300))), examples(3_000, seed=1)
+    pieces, visits_of = Piece.all_in(model.pieces.toArrow()), visits._visits
+    cut = pieces[0].threshold[0]
+    x[:6, pieces[0].feature[0]] = cut, np.nextafter(cut, np.inf), -0.0, 1e-300, 1e300, -1e300
+    rows_read, bytes_sent = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    rows = table_of(spark, x, y).select(F.col("id").alias("_serial"), vector(FEATURES).alias("at"))
+    monkeypatch.setattr("domuscope.ml.trees.ranks._MOST_VALUES", most_values)
+    monkeypatch.setattr(visits, "_visits", weighed)
+    # With room for the top of one tree only, each tree has a join of its own.
+    totals = visits.sum_by_visits(rows.mapInArrow(counted, rows.schema), len(FEATURES), model.pieces, 40, 1 << 20, 1)
+    assert np.array_equal(frame(totals).sort_values("_serial").total, sum_of_pieces(pieces, x, 40))
+    bytes_per_visit = bytes_sent.value // (len(x) * model.trees)
+    assert (rows_read.value, bytes_per_visit) == (2 * len(x), 8 + feature_bytes * len(FEATURES))
+
+
+def test_many_rows_reach_the_leaves_of_a_piece_that_its_splits_lead_to():
+    piece = Piece(np.int16([2, -1, 1, -1, -1]), np.float32([10, 20]), np.array([1.0, 2.0, 3.0]))
+    x, _ = examples(40_000)
+    assert np.array_equal(sum_of_pieces([piece], x, 0), np.select([x[:, 2] <= 10, x[:, 1] <= 20], [1, 2], 3))
+
+
 @pytest.mark.parametrize("kind", [DecisionTree, RandomForest, ExtraTrees])
 def test_no_task_is_handed_more_than_half_of_the_rows_and_no_shuffle_more_than_its_budget(spark, monkeypatch, kind):
     waves, run_errands = [], growth._run_errands
